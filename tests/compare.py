@@ -20,8 +20,10 @@ def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -32,9 +34,14 @@ def _norm(v):
         return v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
-            return v.item()
+            return _norm(v.item())
         except (ValueError, AttributeError):
             return v
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
@@ -46,8 +53,8 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x) if x is not None else (True, "", 0)
-                 for x in row)
+    return tuple((False, "n", round(x, 4)) if isinstance(x, float) and not isinstance(x, bool)
+                 else ((True, "", 0) if x is None else (False, type(x).__name__, x)) for x in row)
 
 
 def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9, abs_: float = 1e-6) -> tuple[bool, str]:
