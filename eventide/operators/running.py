@@ -78,9 +78,10 @@ def running_aggregate(df: DataFrame, value: Column | None, how: str | None, orde
     one in ``order`` (and this one when ``inclusive``).
 
     Either give one ``value`` / ``how`` / ``out`` or a list ``aggs`` of such triples;
-    ``how`` is sum, count, max or last (last non-NULL value). ``position`` must be a number
+    ``how`` is sum, count, max or last (last non-NULL value; "first" in a descending
+    order gives the next value). ``position`` must be a number
     that never decreases along ``order`` (e.g. the arrival number, or epoch micros of the
-    time leading the order). ``keys`` must be non-NULL.
+    time leading the order). A NULL key is a group of its own.
     """
     keys = list(keys or [])
     specs = list(aggs or [(value, how, out)])
@@ -104,8 +105,9 @@ def running_aggregate(df: DataFrame, value: Column | None, how: str | None, orde
         t = F.col(f"_total{i}")
         b = {"sum": F.sum(t), "count": F.sum(t), "max": F.max(t), "last": F.last(t, ignorenulls=True)}[h]
         before.append(b.over(ws).alias(f"_before{i}"))
-    summary = d.where("_first").select(*part, *before)
-    j = d.join(summary, on=part, how="inner")
+    summary = d.where("_first").select(*[F.col(c).alias("_s" + c) for c in part], *before)
+    cond = [F.col(c).eqNullSafe(F.col("_s" + c)) if c in keys else F.col(c) == F.col("_s" + c) for c in part]
+    j = d.join(summary, cond, how="inner").drop(*["_s" + c for c in part])
     j = j.withColumns({o: _combine(h, F.col(f"_before{i}"), F.col(f"_local{i}"))
                        for i, (_, h, o) in enumerate(specs)})
     tmp = ["_chunk", "_first"] + [f"_{p}{i}" for i in range(len(specs)) for p in ("val", "local", "total", "before")]
