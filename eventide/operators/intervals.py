@@ -46,9 +46,10 @@ def stab_top_n(intervals: DataFrame, points: DataFrame, group: list[str], start:
     Returns ``query_id``, ``rn`` and ``payload`` columns (``payload`` and ``order`` refer to
     interval columns). ``group`` values are matched null-safely.
     """
-    blocks = canonical_blocks(intervals.select(*group, start, end, *payload), start, end, levels)
+    cols = list(dict.fromkeys([*group, start, end, *payload]))
+    blocks = canonical_blocks(intervals.select(*cols), start, end, levels)
     wb = Window.partitionBy(*group, "_lvl", "_blk").orderBy(*order)
-    best = blocks.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= n).drop("_r", start, end)
+    best = blocks.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= n)
     best = best.select(*[F.col(g).alias("_b_" + g) for g in group], F.col("_lvl").alias("_b_lvl"),
                        F.col("_blk").alias("_b_blk"), *payload)
     q = points.select(*query_id, *[F.col(g).alias("_q_" + g) for g in group], point)
