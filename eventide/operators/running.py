@@ -42,9 +42,14 @@ def position_bounds(df: DataFrame, position: Column) -> Bounds:
     return Bounds(int(r["lo"]), int(r["hi"]), int(r["n"]))
 
 
+def chunk_count(bounds: Bounds, rows_per_chunk: int) -> int:
+    """Number of chunks for about ``rows_per_chunk`` rows each."""
+    return max(1, math.ceil(bounds.rows / max(1, rows_per_chunk)))
+
+
 def chunk_of(position: Column, bounds: Bounds, rows_per_chunk: int) -> Column:
     """Chunk number of a position: equal-width ranges, about ``rows_per_chunk`` rows each."""
-    chunks = max(1, math.ceil(bounds.rows / max(1, rows_per_chunk)))
+    chunks = chunk_count(bounds, rows_per_chunk)
     width = max(1, math.ceil((bounds.hi - bounds.lo + 1) / chunks))
     return F.floor((position - F.lit(bounds.lo)) / F.lit(width)).cast("long")
 
@@ -93,10 +98,16 @@ def running_aggregate(df: DataFrame, value: Column | None, how: str | None, orde
     w = Window.partitionBy(*part).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = {f"_local{i}": _AGG[h](F.col(f"_val{i}")).over(frame) for i, (_, h, _) in enumerate(specs)}
+    d = d.withColumns(local)
     cols = {"_first": F.row_number().over(w) == 1}
     for i, (_, h, _) in enumerate(specs):
-        cols[f"_local{i}"] = _AGG[h](F.col(f"_val{i}")).over(frame)
         cols[f"_total{i}"] = _AGG[h](F.col(f"_val{i}")).over(whole)
+    if chunk_count(bounds, rows_per_chunk) == 1:
+        # Everything is one chunk: the in-chunk values are already the running values.
+        d = d.withColumns({o: F.col(f"_local{i}") for i, (_, _, o) in enumerate(specs)})
+        return d.drop("_chunk", *[f"_val{i}" for i in range(len(specs))],
+                      *[f"_local{i}" for i in range(len(specs))])
     d = d.withColumns(cols)
     ws = Window.partitionBy(*keys).orderBy("_chunk") if keys else Window.orderBy("_chunk")
     ws = ws.rowsBetween(Window.unboundedPreceding, -1)

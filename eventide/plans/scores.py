@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.operators.intervals import levels_for, stab_top_n
 from eventide.operators.ranking import top_n
 from eventide.operators.running import Bounds, position_bounds, running_aggregate
-from eventide.session import read_table
+from eventide.session import cut_lineage, read_table
 from eventide.sources.changelog import change_rows, once_per_lsn, row_key, snapshot
 
 FIELDS = ["id", "name", "gender", "score"]
@@ -126,24 +126,28 @@ def score_top2_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = bounds.lo
     span = bounds.hi - lo + 2
     levels = levels_for(span)
-    versions = group_total_versions(changes, bounds)
+    # The group versions feed both the intervals and the query points: materialise once.
+    versions = cut_lineage(group_total_versions(changes, bounds))
     intervals = versions.where(F.col("cnt") > 0).select(
         "gender", "name",
         (F.col("lsn") - F.lit(lo)).alias("_start"),
         F.coalesce(F.col("next_lsn") - F.lit(lo), F.lit(span)).alias("_end"),
         F.when(F.col("nn") > 0, F.col("amt")).alias("score_amt"))
     touched = versions.select("gender", "lsn").distinct()
+    # Each touched (record, gender) asks for the top two just after and just before it.
     points = touched.select("gender", F.col("lsn").alias("_seq"),
-                            (F.col("lsn") - F.lit(lo)).alias("_after"),
-                            (F.col("lsn") - F.lit(lo) - 1).alias("_before"))
-    kw = dict(group=["gender"], start="_start", end="_end", order=top_two_order(), n=2, levels=levels,
-              payload=["name", "score_amt"], query_id=["_seq", "gender"])
-    after = stab_top_n(intervals, points.withColumnRenamed("_after", "_pt"), point="_pt", **kw)
-    before = stab_top_n(intervals, points.withColumnRenamed("_before", "_pt"), point="_pt", **kw)
-    a = after.select("_seq", "gender", "rn", F.col("name").alias("a_name"), F.col("score_amt").alias("a_amt"),
-                     F.lit(True).alias("a_has"))
-    b = before.select(F.col("_seq").alias("b_seq"), F.col("gender").alias("b_gender"), F.col("rn").alias("b_rn"),
-                      F.col("name").alias("b_name"), F.col("score_amt").alias("b_amt"), F.lit(True).alias("b_has"))
+                            F.explode(F.array(F.struct(F.lit("a").alias("side"), (F.col("lsn") - F.lit(lo)).alias("pt")),
+                                              F.struct(F.lit("b").alias("side"),
+                                                       (F.col("lsn") - F.lit(lo) - 1).alias("pt")))).alias("q"))
+    points = points.select("gender", "_seq", F.col("q.side").alias("_side"), F.col("q.pt").alias("_pt"))
+    top = stab_top_n(intervals, points, group=["gender"], start="_start", end="_end", order=top_two_order(), n=2,
+                     levels=levels, payload=["name", "score_amt"], query_id=["_seq", "gender", "_side"],
+                     point="_pt")
+    a = top.where(F.col("_side") == "a").select("_seq", "gender", "rn", F.col("name").alias("a_name"),
+                                                F.col("score_amt").alias("a_amt"), F.lit(True).alias("a_has"))
+    b = top.where(F.col("_side") == "b").select(
+        F.col("_seq").alias("b_seq"), F.col("gender").alias("b_gender"), F.col("rn").alias("b_rn"),
+        F.col("name").alias("b_name"), F.col("score_amt").alias("b_amt"), F.lit(True).alias("b_has"))
     j = a.join(b, (F.col("_seq") == F.col("b_seq")) & (F.col("gender") == F.col("b_gender"))
                & (F.col("rn") == F.col("b_rn")), "full")
     j = j.select(F.coalesce("_seq", "b_seq").alias("_seq"), F.coalesce("gender", "b_gender").alias("gender"),
