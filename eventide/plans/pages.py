@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from eventide.operators.ranking import top_n
 from eventide.operators.running import Bounds, position_bounds, running_aggregate
 from eventide.operators.windows import add_tumble, drop_late, hop_from_steps, micros
-from eventide.session import read_table
-from eventide.sources.topic import once_per_record, page_events, page_quarantine
+from eventide.session import read_table, run_dir
+from eventide.sources.topic import page_events, page_quarantine
 
 
 def arrival_order() -> list[Column]:
@@ -84,10 +84,13 @@ def page_event_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_event_raw_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record's value as text with its record time (batch form of the resumable read)."""
-    e = once_per_record(_envelope(spark, data_dir))
-    return e.select("partition", "offset", F.col("timestamp").alias("rec_ts"),
-                    F.col("value").cast("string").alias("value_text"))
+    """Every distinct record's value as text with its record time, copied by a checkpointed
+    stream that starts at the committed position (else the earliest) and read back."""
+    from eventide.streaming.loads import load_raw_page_values, read_raw_page_values
+
+    target = run_dir(spark, "page_raw_values")
+    load_raw_page_values(spark, data_dir, target, target + "_checkpoint")
+    return read_raw_page_values(spark, target)
 
 
 def event_type_minute_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.plans import bids, feeds, persons, words
 from eventide.sinks import upsert
 from eventide.sources.lines import bids as parse_bids
+from eventide.sources.topic import person_msgs
 from eventide.streaming import joins as sjoins
 from eventide.streaming import loads, upserts, windows
 from eventide.streaming.words import word_count_stream
@@ -151,5 +152,6 @@ def test_upsert_stream_survives_restart_and_replay(spark, tmp_path):
     run()
     got = upsert.read_table(spark, target, "nick string", "user_cnt bigint", "json")
     cols = ["nick", "user_cnt"]
-    ok, msg = same_rows(spark_rows(got, cols), spark_rows(persons.nick_distinct_users_upsert(spark, ODD), cols))
+    batch = persons.nick_distinct_users(person_msgs(spark.read.parquet(os.path.join(ODD, "person_msgs.parquet"))))
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(batch, cols))
     assert ok, msg
