@@ -155,3 +155,24 @@ def test_upsert_stream_survives_restart_and_replay(spark, tmp_path):
     batch = persons.nick_distinct_users(person_msgs(spark.read.parquet(os.path.join(ODD, "person_msgs.parquet"))))
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(batch, cols))
     assert ok, msg
+
+
+def test_top_n_stream_keeps_the_batch_ranking(spark, tmp_path):
+    from eventide.plans.persons import oldest_order, person_top3_oldest
+    from eventide.streaming.ranking import current_top_n, start_top_n_stream
+
+    src = str(tmp_path / "src")
+    schema = _split(spark, "person_msgs", ODD, src, 3, "offset")
+    rows = person_msgs(_file_stream(spark, schema, src))
+    cols = ["gender", "id", "name", "age", "record_ts", "partition", "offset"]
+    start_top_n_stream(rows, ["gender"], oldest_order(), 3, cols, ["partition", "offset"],
+                       str(tmp_path / "state"), str(tmp_path / "changes"), str(tmp_path / "ck")).awaitTermination()
+    got = current_top_n(spark, str(tmp_path / "state")).withColumn("rn", F.col("rn").cast("long"))
+    want_cols = ["gender", "rn", "id", "name", "age", "partition", "offset"]
+    ok, msg = same_rows(spark_rows(got, want_cols), spark_rows(person_top3_oldest(spark, ODD), want_cols))
+    assert ok, msg
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    # Replaying the change log from empty ends at the same table.
+    last = changes.groupBy("gender", "rn").agg(F.max_by(F.struct("_op", "offset"), F.struct("_seq", F.col("_op")
+                                                                                          .isin("+I", "+U"))).alias("l"))
+    assert last.where(F.col("l._op").isin("+I", "+U")).count() == got.count()
