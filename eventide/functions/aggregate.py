@@ -4,7 +4,8 @@ An aggregate supplies ``partial`` (rows of one batch -> one state row per key),
 ``combine`` (state rows -> one state row per key) and ``emit`` (final state rows -> output
 rows, one or more per key, which makes table-valued aggregates possible). The plan is:
 
-1. ``mapInPandas``: every task folds its own rows into one state row per key;
+1. ``mapInArrow`` (or ``mapInPandas``): every task folds its own rows into one state row
+   per key, vectorised over Arrow batches;
 2. a shuffle by key of those state rows only (at most one per key per task);
 3. ``applyInPandas``: merge the states of a key and emit its result rows.
 
@@ -18,6 +19,7 @@ import decimal
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -33,9 +35,15 @@ class PandasAggregate:
     state_schema: str = ""
     output_schema: str = ""
 
+    # Set by aggregates whose partial step works on Arrow tables (no pandas conversion).
+    arrow_partial = False
+
     def partial(self, pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         raise NotImplementedError
 
+    def partial_arrow(self, table: pa.Table, keys: list[str]) -> pa.Table:
+        raise NotImplementedError
+
     def combine(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         raise NotImplementedError
 
@@ -63,7 +71,15 @@ def aggregate_by(df: DataFrame, keys: list[str], agg: PandasAggregate) -> DataFr
     def finish(states: pd.DataFrame) -> pd.DataFrame:
         return _null_keys(agg.emit(agg.combine(states, keys), keys), keys)
 
-    partial = inp.mapInPandas(fold, state_ddl)
+    def fold_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [agg.partial_arrow(pa.Table.from_batches([b]), keys) for b in batches if b.num_rows]
+        if parts:
+            yield from agg.partial_arrow_merge(pa.concat_tables(parts), keys).to_batches()
+
+    if agg.arrow_partial:
+        partial = inp.mapInArrow(fold_arrow, state_ddl)
+    else:
+        partial = inp.mapInPandas(fold, state_ddl)
     return partial.groupBy(*keys).applyInPandas(finish, out_ddl)
 
 
@@ -85,12 +101,24 @@ def _exact_sum(values: pd.Series):
 class MeanAggregate(PandasAggregate):
     """Mean of a decimal column from a running count and exact sum (NULLs skipped)."""
 
+    arrow_partial = True
+
     def __init__(self, column: str, scale: int = 9):
         self.inputs = [column]
         self.column = column
         self.state_schema = f"cnt bigint, total decimal(38,{scale})"
         self.output_schema = "avg double"
 
+    def partial_arrow(self, table, keys):
+        # Exact decimal sums and non-NULL counts per key, computed by Arrow.
+        g = table.group_by(keys, use_threads=False).aggregate([(self.column, "sum"), (self.column, "count")])
+        total = g[f"{self.column}_sum"].fill_null(pa.scalar(decimal.Decimal(0), g[f"{self.column}_sum"].type))
+        return pa.table([*[g[k] for k in keys], g[f"{self.column}_count"], total], names=[*keys, "cnt", "total"])
+
+    def partial_arrow_merge(self, table, keys):
+        g = table.group_by(keys, use_threads=False).aggregate([("cnt", "sum"), ("total", "sum")])
+        return pa.table([*[g[k] for k in keys], g["cnt_sum"], g["total_sum"]], names=[*keys, "cnt", "total"])
+
     def partial(self, pdf, keys):
         g = pdf.groupby(keys, dropna=False, sort=False)[self.column]
         out = g.agg(cnt="count", total=_exact_sum).reset_index()
@@ -123,11 +151,13 @@ class TopTwoAggregate(PandasAggregate):
         return tuple(vals)
 
     def partial(self, pdf, keys):
-        rows = []
-        for key, grp in pdf.groupby(keys, dropna=False, sort=False):
-            key = key if isinstance(key, tuple) else (key,)
-            rows.append((*key, *self._best_two(grp[self.column].tolist())))
-        return pd.DataFrame(rows, columns=[*keys, "top1", "top2"])
+        # Vectorised: sort by value, keep the first two rows of each key, spread into columns.
+        d = pdf[[*keys, self.column]].dropna(subset=[self.column])
+        d = d.sort_values(self.column, ascending=False, kind="stable")
+        d = d.assign(_r=d.groupby(keys, dropna=False, sort=False).cumcount())
+        first = d[d["_r"] == 0].drop(columns="_r").rename(columns={self.column: "top1"})
+        second = d[d["_r"] == 1].drop(columns="_r").rename(columns={self.column: "top2"})
+        return first.merge(second, on=keys, how="left")
 
     def combine(self, states, keys):
         rows = []
