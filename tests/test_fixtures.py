@@ -169,3 +169,13 @@ def test_tokenizer_rule(spark):
     from pyspark.sql import functions as F
     got = [r.w for r in df.select(words.line_words(F.col("line")).alias("w")).collect()]
     assert got == [["", "a", "b"], [""], [], ["x", "y"], [" z"]]
+
+
+def test_name_upper_uses_full_unicode_mapping(spark, tables):
+    from eventide.plans import students
+    # Made-up names: a sharp s becomes two letters, CJK has no case, spaces are kept.
+    names = [(1, "straße "), (2, "zoë"), (3, "石远兰"), (4, None), (5, " ǆemal")]
+    d = tables(student_dim=spark.createDataFrame([(i, n, "male") for i, n in names], "id bigint, name string, gender string"))
+    got = {r.id: r.name_upper for r in students.student_name_upper_udf(spark, d).collect()}
+    assert got == {i: (n.upper() if n is not None else None) for i, n in names}
+    assert got[1] == "STRASSE "

@@ -176,3 +176,16 @@ def test_top_n_stream_keeps_the_batch_ranking(spark, tmp_path):
     last = changes.groupBy("gender", "rn").agg(F.max_by(F.struct("_op", "offset"), F.struct("_seq", F.col("_op")
                                                                                           .isin("+I", "+U"))).alias("l"))
     assert last.where(F.col("l._op").isin("+I", "+U")).count() == got.count()
+
+
+def test_retention_join_stream_equals_batch(spark, tmp_path):
+    ls = _split(spark, "left_feed", ODD, str(tmp_path / "l"), 2, "f2")
+    rs = _split(spark, "right_feed", ODD, str(tmp_path / "r"), 2, "f2")
+    hour = 3_600_000
+    j = sjoins.time_bounded_join(_file_stream(spark, ls, str(tmp_path / "l")),
+                                 _file_stream(spark, rs, str(tmp_path / "r")), -hour, hour, "3650 days", strict=True)
+    _run_to_parquet(j, str(tmp_path / "out"), str(tmp_path / "ck"))
+    cols = ["l_f0", "l_f1", "l_f2", "r_f0", "r_f1", "r_f2"]
+    got = spark.read.parquet(str(tmp_path / "out")).select(*cols)
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(feeds.feed_join_with_retention(spark, ODD), cols))
+    assert ok, msg
