@@ -121,3 +121,23 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     net = changes.groupBy(*cols).agg(F.sum(F.when(F.col("_op") == "+I", 1).otherwise(-1)).alias("_n"))
     return net.where(F.col("_n") > 0).select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
                                              .alias("_one")).drop("_one")
+
+
+def window_join_stream(left: DataFrame, right: DataFrame, size: str, delay: str, how: str) -> DataFrame:
+    """Join rows of equal f0 in the same tumbling window of f2 as a stream.
+
+    Both sides are watermarked on event time and joined on key and window, so buffered rows
+    are evicted once the watermark passes their window; padded rows of an outer join are
+    emitted then. ``how`` is inner, left, right or full.
+    """
+    def side(df: DataFrame, p: str) -> DataFrame:
+        t = df.withColumn(p + "t", F.timestamp_millis("f2")).withWatermark(p + "t", delay)
+        return t.select(F.window(p + "t", size).alias(p + "w"), F.col(p + "t"),
+                        *[F.col(c).alias(p + c) for c in ("f0", "f1", "f2")])
+
+    lw, rw = side(left, "l_"), side(right, "r_")
+    kind = {"inner": "inner", "left": "left_outer", "right": "right_outer", "full": "full_outer"}[how]
+    j = lw.join(rw, (F.col("l_w") == F.col("r_w")) & (F.col("l_f0") == F.col("r_f0")), kind)
+    w = F.coalesce(F.col("l_w"), F.col("r_w"))
+    return j.select(w["start"].alias("window_start"), w["end"].alias("window_end"),
+                    "l_f0", "l_f1", "l_f2", "r_f0", "r_f1", "r_f2")

@@ -189,3 +189,22 @@ def test_retention_join_stream_equals_batch(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).select(*cols)
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(feeds.feed_join_with_retention(spark, ODD), cols))
     assert ok, msg
+
+
+def test_window_join_streams_equal_batch(spark, tmp_path):
+    cols = ["window_start", "window_end", "l_f0", "l_f1", "l_f2", "r_f0", "r_f1", "r_f2"]
+    for how, batch_job in (("inner", feeds.feed_window_inner_join), ("left", feeds.feed_window_left_join)):
+        base = tmp_path / how
+        ls = _split(spark, "left_feed", ODD, str(base / "l"), 2, "f2")
+        rs = _split(spark, "right_feed", ODD, str(base / "r"), 2, "f2")
+        # A far-future row on each side moves the watermark past every real window (made-up rows).
+        far = spark.createDataFrame([("zz-end", "x", 4_102_444_800_000)], "f0 string, f1 string, f2 bigint")
+        far.write.parquet(str(base / "l" / "end"))
+        far.write.parquet(str(base / "r" / "end"))
+        j = sjoins.window_join_stream(_file_stream(spark, ls, str(base / "l")), _file_stream(spark, rs, str(base / "r")),
+                                      "10 seconds", "1 millisecond" if how == "inner" else "0 seconds", how)
+        _run_to_parquet(j, str(base / "out"), str(base / "ck"))
+        got = spark.read.parquet(str(base / "out")).select(*cols).where("coalesce(l_f0, r_f0) IS NULL "
+                                                                         "OR coalesce(l_f0, r_f0) <> 'zz-end'")
+        ok, msg = same_rows(spark_rows(got, cols), spark_rows(batch_job(spark, ODD), cols))
+        assert ok, (how, msg)
