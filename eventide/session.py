@@ -9,15 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, adaptive execution with
-# skew-join splitting so a hot join key is split across tasks at run time, and shuffle
-# partitions sized by bytes (128 MB) rather than by a fixed count.
+# skew-join splitting so a hot join key is split across tasks at run time, and coalescing
+# of small shuffle partitions. (On a large cluster also set
+# spark.sql.adaptive.coalescePartitions.parallelismFirst=false so partitions are sized by
+# spark.sql.adaptive.advisoryPartitionSizeInBytes rather than by core count.)
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
