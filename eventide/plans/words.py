@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import read_table
+from eventide.session import read_table, spread
 
 _WS = "[ \\t\\n\\u000B\\f\\r]"
 
@@ -36,7 +36,7 @@ def word_counts(words: DataFrame) -> DataFrame:
 
 def word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's total count over all document lines."""
-    return word_counts(words_of(read_table(spark, data_dir, "documents").select("text")))
+    return word_counts(words_of(spread(read_table(spark, data_dir, "documents").select("text"))))
 
 
 # Reference SQL (DuckDB dialect): the same tokenisation with list functions.
