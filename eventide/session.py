@@ -82,7 +82,12 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``."""
+    """Read one landed table ``<data_dir>/<name>.parquet``.
+
+    Event times in these tables are UTC, and the jobs render and bucket them in UTC, so the
+    session zone is set to UTC here.
+    """
+    ensure_utc(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
