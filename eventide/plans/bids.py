@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.operators.running import position_bounds, running_aggregate
-from eventide.operators.windows import add_tumble, cumulate_from_steps, drop_late, hop_from_steps, micros, shift
+from eventide.operators.windows import add_tumble, cumulate_from_steps, drop_late, hop_from_steps, micros
 from eventide.session import read_table
 from eventide.sources.lines import bid_quarantine, bids
 

@@ -208,3 +208,25 @@ def test_window_join_streams_equal_batch(spark, tmp_path):
                                                                          "OR coalesce(l_f0, r_f0) <> 'zz-end'")
         ok, msg = same_rows(spark_rows(got, cols), spark_rows(batch_job(spark, ODD), cols))
         assert ok, (how, msg)
+
+
+def test_partition_commit_waits_for_the_delay(spark, tmp_path):
+    import datetime as dt
+
+    from eventide.plans.spend import PARTITIONS, partition_report
+    from eventide.streaming.sinks import start_partitioned_sink
+
+    src = str(tmp_path / "src")
+    schema = _split(spark, "spend_lines", ODD, src, 2, "recv_seq")
+    rows = loads.spend(_file_stream(spark, schema, src)).select("userid", "order_amount", "dt", "hour")
+    t0 = dt.datetime(2026, 3, 5, 12, 0)
+    ticks = iter([t0, t0, t0 + dt.timedelta(minutes=61), t0 + dt.timedelta(minutes=61)])
+    path = str(tmp_path / "sink")
+    start_partitioned_sink(rows, path, PARTITIONS, str(tmp_path / "ck"), dt.timedelta(hours=1), None,
+                           available_now=True, clock=lambda: next(ticks)).awaitTermination()
+    report = {(r.dt, r.hour): r for r in partition_report(spark, path).collect()}
+    first = spark.read.parquet(os.path.join(src, "part1"))
+    first_parts = {(r.dt, r.hour) for r in loads.spend(first).select("dt", "hour").distinct().collect()}
+    assert report and all(report[p].committed == (p in first_parts) for p in report)
+    want = loads.spend(spark.read.parquet(os.path.join(ODD, "spend_lines.parquet")))
+    assert sum(r.rows for r in report.values()) == want.count()
