@@ -34,6 +34,17 @@ def batch_folder_writer(target: str, fmt: str = "parquet"):
     return write
 
 
+def stored_batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=<n>`` folders under ``path`` (folder names only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("batch_id="))
+
+
 def start_load(rows: DataFrame, target: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None) -> StreamingQuery:
     """Start a checkpointed load of a streaming DataFrame into ``target``."""

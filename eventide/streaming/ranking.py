@@ -21,20 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ranking import top_n
-
-
-def _stored_batches(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from eventide.streaming.loads import stored_batch_ids
 
 
 def rank_changes(prev: DataFrame, new: DataFrame, group: list[str], identity: list[str],
@@ -74,7 +61,7 @@ def start_top_n_stream(rows: DataFrame, group: list[str], order: list[Column], n
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [b for b in _stored_batches(spark, state_path) if b < batch_id]
+        earlier = [b for b in stored_batch_ids(spark, state_path) if b < batch_id]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.select(*columns).schema.fields)
         if earlier:
             prev = spark.read.parquet(os.path.join(state_path, f"batch_id={earlier[-1]}"))
@@ -94,5 +81,5 @@ def start_top_n_stream(rows: DataFrame, group: list[str], order: list[Column], n
 
 def current_top_n(spark: SparkSession, state_path: str) -> DataFrame:
     """The latest stored top-N table."""
-    batches = _stored_batches(spark, state_path)
+    batches = stored_batch_ids(spark, state_path)
     return spark.read.parquet(os.path.join(state_path, f"batch_id={batches[-1]}"))

@@ -230,3 +230,28 @@ def test_partition_commit_waits_for_the_delay(spark, tmp_path):
     assert report and all(report[p].committed == (p in first_parts) for p in report)
     want = loads.spend(spark.read.parquet(os.path.join(ODD, "spend_lines.parquet")))
     assert sum(r.rows for r in report.values()) == want.count()
+
+
+def test_temporal_join_stream_equals_batch(spark, tmp_path):
+    import datetime as dt
+
+    from eventide.plans.orders import order_rate_temporal_join
+    from eventide.streaming.temporal import order_rate_stream_inputs, rate_of, start_temporal_join
+
+    osch = _split(spark, "fx_orders", ODD, str(tmp_path / "o"), 3, "order_time")
+    rates = spark.read.parquet(os.path.join(ODD, "rate_changes.parquet"))
+    rsch = rates.schema
+    rdir = str(tmp_path / "r")
+    rt = rates.withColumn("_b", F.ntile(3).over(Window.orderBy("op_ts", "lsn")))
+    for b in range(1, 4):
+        rt.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(rdir, f"part{b}"))
+    # A made-up heartbeat record far in the future releases every held order at the end.
+    hb = spark.createDataFrame([(10**15, "r", dt.datetime(2099, 1, 1), None, ("ZZZ-HEARTBEAT", 1.0))], rsch)
+    hb.write.parquet(os.path.join(rdir, "part9"))
+    f, v = order_rate_stream_inputs(_file_stream(spark, osch, str(tmp_path / "o")), _file_stream(spark, rsch, rdir))
+    start_temporal_join(f, v, "currency", "t", "op_ts", "lsn", ["deleted", "rate"], str(tmp_path / "state"),
+                        str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "out")).withColumn("rate", rate_of(F.col("deleted"), F.col("rate")))
+    cols = ["order_id", "currency", "price", "order_time", "rate"]
+    ok, msg = same_rows(spark_rows(out, cols), spark_rows(order_rate_temporal_join(spark, ODD), cols))
+    assert ok, msg
