@@ -3,9 +3,9 @@
 Spark has no streaming as-of join, so each micro-batch (``foreachBatch``) does it in batch:
 
 1. new version records are appended to a versions table (under the batch id);
-2. the versions' progress is the largest version time seen so far; facts at or before it
-   can be priced, because later version records can only start later versions (a version
-   stream that falls quiet should send heartbeat records to keep facts flowing);
+2. the versions' progress is the largest version time seen so far; facts strictly before
+   it can be priced, because later version records start versions at or after it (a
+   version stream that falls quiet should send heartbeat records to keep facts flowing);
 3. those facts, plus facts held from earlier batches, are joined with
    ``operators.joins.asof_join`` against every version so far and written out; the rest
    are held as pending state.
@@ -58,7 +58,7 @@ def start_temporal_join(facts: DataFrame, versions: DataFrame, key: str, fact_ti
         progress = all_v.agg(F.max(version_time)).first()[0]
         held = _latest_before(spark, pdir, batch_id)
         cand = new_f if held is None else new_f.unionByName(spark.read.schema(fact_schema).parquet(held))
-        ready = F.lit(False) if progress is None else F.col(fact_time) <= F.lit(progress)
+        ready = F.lit(False) if progress is None else F.col(fact_time) < F.lit(progress)
         cand.where(~ready).write.mode("overwrite").parquet(os.path.join(pdir, f"batch_id={batch_id}"))
         joined = asof_join(cand.where(ready), all_v, key, F.col(fact_time), F.col(version_time),
                            F.col(version_order), F.struct(*payload), out="_v")
