@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from eventide.operators.intervals import levels_for, stab_top_n
 from eventide.operators.ranking import top_n
 from eventide.operators.running import Bounds, position_bounds, running_aggregate
-from eventide.session import cut_lineage, read_table
+from eventide.session import cut_lineage, read_table, run_dir
+from eventide.sinks import upsert
 from eventide.sources.changelog import change_rows, once_per_lsn, row_key, snapshot
 
 FIELDS = ["id", "name", "gender", "score"]
@@ -44,8 +45,15 @@ def score_cdc_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_snapshot_db_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a mirrored database table holds after merging the whole log."""
-    return current_scores(_changes(spark, data_dir)).select(*FIELDS)
+    """The score table mirrored by a checkpointed stream that merges each batch's last change
+    per id (inserts, updates, deletes) into an id-keyed upsert log, read back."""
+    from eventide.streaming.loads import table_stream
+    from eventide.streaming.mirror import read_mirror, start_snapshot_mirror
+
+    target = run_dir(spark, "score_mirror")
+    start_snapshot_mirror(table_stream(spark, data_dir, "score_changes"), "id", FIELDS, target,
+                          target + "_checkpoint").awaitTermination()
+    return read_mirror(spark, target, "id bigint", "name string, gender string, score double").select(*FIELDS)
 
 
 def score_gender_name_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +83,29 @@ def top_two_order() -> list[Column]:
     return [F.col("score_amt").desc_nulls_last(), F.col("name").asc_nulls_last()]
 
 
-def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two names with the highest total score per gender, keyed by (gender, rn)."""
-    s = current_scores(_changes(spark, data_dir)).where(F.col("gender").isNotNull())
+def top_two_per_gender(scores_table: DataFrame) -> DataFrame:
+    """The two (gender, name) groups with the highest exact score totals per gender."""
+    s = scores_table.where(F.col("gender").isNotNull())
     g = s.groupBy("gender", "name").agg(F.sum(F.col("score").cast(EXACT)).alias("score_amt"))
     r = top_n(g, ["gender"], top_two_order(), 2)
     return r.select("gender", F.col("rn").cast("long").alias("rn"), "name",
                     F.col("score_amt").cast("double").alias("score_amt"))
 
 
+def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two names with the highest total score per gender, kept by a checkpointed stream
+    in a (gender, rn)-keyed upsert table that deletes vacated ranks, read back."""
+    from eventide.streaming.loads import table_stream
+    from eventide.streaming.mirror import start_ranked_mirror
+
+    base = run_dir(spark, "score_top2")
+    start_ranked_mirror(table_stream(spark, data_dir, "score_changes"), "id", FIELDS, "id bigint",
+                        "name string, gender string, score double", top_two_per_gender, ["gender", "rn"],
+                        ["name", "score_amt"], "gender string, rn bigint", "name string, score_amt double",
+                        base + "_mirror", base + "_ranked", base + "_checkpoint").awaitTermination()
+    return upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
+
+
 def group_total_versions(changes: DataFrame, bounds: Bounds) -> DataFrame:
     """Per (gender, name) group, its state after each log position that changes it.
 

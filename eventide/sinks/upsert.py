@@ -56,12 +56,20 @@ def write_batch(records: DataFrame, path: str, batch_id: int) -> None:
      .save(os.path.join(path, f"batch_id={batch_id}")))
 
 
-def read_table(spark: SparkSession, path: str, key_schema: str, value_schema: str, fmt: str = "csv") -> DataFrame:
-    """The keyed table an upsert log stands for: latest value per key, deletes applied."""
+def read_table(spark: SparkSession, path: str, key_schema: str, value_schema: str, fmt: str = "csv",
+               order: str = "batch", before_batch: int | None = None) -> DataFrame:
+    """The keyed table an upsert log stands for: latest value per key, deletes applied.
+
+    ``order="batch"`` takes the record of the latest batch (then ``_seq``); ``order="seq"``
+    takes the highest ``_seq`` whatever the batch, for logs whose ``_seq`` is a global
+    position (e.g. a change log's lsn), so a late redelivered old change cannot win.
+    ``before_batch`` reads the table as it stood before that batch.
+    """
     log = spark.read.schema("key string, value string, _seq long, batch_id long").parquet(path)
-    last = (log.groupBy("key")
-            .agg(F.max_by(F.col("value"), F.struct("batch_id", "_seq")).alias("value"),
-                 F.max(F.struct("batch_id", "_seq")).alias("_pos")))
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
+    pos = F.struct("batch_id", "_seq") if order == "batch" else F.struct("_seq", "batch_id")
+    last = log.groupBy("key").agg(F.max_by(F.col("value"), pos).alias("value"))
     live = last.where(F.col("value").isNotNull())
     k = decode(F.col("key"), key_schema, fmt)
     v = decode(F.col("value"), value_schema, fmt)

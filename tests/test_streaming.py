@@ -255,3 +255,28 @@ def test_temporal_join_stream_equals_batch(spark, tmp_path):
     cols = ["order_id", "currency", "price", "order_time", "rate"]
     ok, msg = same_rows(spark_rows(out, cols), spark_rows(order_rate_temporal_join(spark, ODD), cols))
     assert ok, msg
+
+
+def test_mirrors_follow_the_change_log_across_batches(spark, tmp_path):
+    from eventide.plans.scores import FIELDS, current_scores, top_two_per_gender
+    from eventide.streaming.mirror import read_mirror, start_ranked_mirror, start_snapshot_mirror
+
+    src = str(tmp_path / "src")
+    schema = _split(spark, "score_changes", ODD, src, 3, "lsn")
+    # Redeliver the first part after the others: old changes must not win.
+    spark.read.parquet(os.path.join(src, "part1")).coalesce(1).write.parquet(os.path.join(src, "part9"))
+    base = str(tmp_path / "m")
+    start_snapshot_mirror(_file_stream(spark, schema, src), "id", FIELDS, base + "_snap",
+                          base + "_ck1").awaitTermination()
+    got = read_mirror(spark, base + "_snap", "id bigint", "name string, gender string, score double")
+    truth = current_scores(spark.read.parquet(os.path.join(ODD, "score_changes.parquet")))
+    ok, msg = same_rows(spark_rows(got, FIELDS), spark_rows(truth, FIELDS))
+    assert ok, msg
+    start_ranked_mirror(_file_stream(spark, schema, src), "id", FIELDS, "id bigint",
+                        "name string, gender string, score double", top_two_per_gender, ["gender", "rn"],
+                        ["name", "score_amt"], "gender string, rn bigint", "name string, score_amt double",
+                        base + "_mirror", base + "_ranked", base + "_ck2").awaitTermination()
+    ranked = upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
+    cols = ["gender", "rn", "name", "score_amt"]
+    ok, msg = same_rows(spark_rows(ranked, cols), spark_rows(top_two_per_gender(truth), cols))
+    assert ok, msg
