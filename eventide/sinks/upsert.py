@@ -65,6 +65,10 @@ def read_table(spark: SparkSession, path: str, key_schema: str, value_schema: st
     position (e.g. a change log's lsn), so a late redelivered old change cannot win.
     ``before_batch`` reads the table as it stood before that batch.
     """
+    jp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not jp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jp):
+        # Nothing was ever written: the keyed table is empty.
+        return spark.createDataFrame([], f"{key_schema}, {value_schema}")
     log = spark.read.schema("key string, value string, _seq long, batch_id long").parquet(path)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)

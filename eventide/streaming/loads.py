@@ -18,13 +18,24 @@ from eventide.sources.lines import spend
 from eventide.sources.topic import once_per_record
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed Parquet table ``<data_dir>/<name>.parquet`` read as a file stream."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A landed Parquet table ``<data_dir>/<name>.parquet`` (one file or a folder of files)
+    read as a file stream: new files appearing there are picked up by later batches."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir)
+    if _is_dir(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def batch_folder_writer(target: str, fmt: str = "parquet"):
