@@ -6,7 +6,7 @@ are turned into extra equality keys where possible:
 
 * window joins add the window start to the key;
 * band joins (``left time`` within a fixed distance of ``right time``) add a time bucket
-  whose width is the band, fanning each right row out to the two or three buckets a
+  whose width is the band, fanning each right row out to the (at most two) buckets a
   match can sit in, so a hot key is compared only against rows near it in time;
 * the as-of join unions facts and versions and carries the last version forward with a
   chunked running aggregate (see ``running``), so a hot key is spread over many tasks.
