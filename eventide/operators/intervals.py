@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import spread
+
 
 def levels_for(span: int) -> int:
     """Number of levels for coordinates in ``[0, span)``."""
@@ -47,19 +49,22 @@ def stab_top_n(intervals: DataFrame, points: DataFrame, group: list[str], start:
     interval columns). ``group`` values are matched null-safely.
     """
     cols = list(dict.fromkeys([*group, start, end, *payload]))
-    blocks = canonical_blocks(intervals.select(*cols), start, end, levels)
+    # Each input row fans out once per level; spread few-split inputs over the cores first.
+    blocks = canonical_blocks(spread(intervals.select(*cols)), start, end, levels)
     wb = Window.partitionBy(*group, "_lvl", "_blk").orderBy(*order)
     best = blocks.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= n)
     best = best.select(*[F.col(g).alias("_b_" + g) for g in group], F.col("_lvl").alias("_b_lvl"),
                        F.col("_blk").alias("_b_blk"), *payload)
-    q = points.select(*query_id, *[F.col(g).alias("_q_" + g) for g in group], point)
+    q = spread(points.select(*query_id, *[F.col(g).alias("_q_" + g) for g in group], point))
     q = q.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels))))
     q = q.withColumn("_blk", F.expr(f"shiftright(`{point}`, _lvl)"))
     # Blocks near the top are shared by many points; adaptive execution splits such a
     # skewed join partition across tasks (each point still takes at most n rows per level).
     cond = [F.col("_q_" + g).eqNullSafe(F.col("_b_" + g)) for g in group]
     cond += [F.col("_lvl") == F.col("_b_lvl"), F.col("_blk") == F.col("_b_blk")]
-    cand = q.join(best, _and(cond), "inner")
+    # Both sides grow with the data (points x levels, blocks x top n): shuffle both rather
+    # than broadcast either.
+    cand = q.join(best.hint("shuffle_hash"), _and(cond), "inner")
     wq = Window.partitionBy(*query_id).orderBy(*order)
     ranked = cand.withColumn("rn", F.row_number().over(wq)).where(F.col("rn") <= n)
     return ranked.select(*query_id, "rn", *payload)
