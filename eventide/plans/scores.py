@@ -92,9 +92,23 @@ def top_two_per_gender(scores_table: DataFrame) -> DataFrame:
                     F.col("score_amt").cast("double").alias("score_amt"))
 
 
+def top_two_from_totals(totals: DataFrame) -> DataFrame:
+    """The two highest (gender, name) totals per gender from a totals table (rows, nn, amt)."""
+    t = totals.where(F.col("gender").isNotNull() & (F.col("rows") > 0)) \
+        .withColumn("score_amt", F.when(F.col("nn") > 0, F.col("amt")))
+    r = top_n(t, ["gender"], top_two_order(), 2)
+    return r.select("gender", F.col("rn").cast("long").alias("rn"), "name",
+                    F.col("score_amt").cast("double").alias("score_amt"))
+
+
 def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two names with the highest total score per gender, kept by a checkpointed stream
-    in a (gender, rn)-keyed upsert table that deletes vacated ranks, read back."""
+    in a (gender, rn)-keyed upsert table that deletes vacated ranks, read back.
+
+    Each micro-batch re-ranks from the mirrored table (``streaming.mirror.start_ranked_mirror``).
+    ``start_ranked_totals`` is the incremental alternative for long-running streams whose
+    batches touch few rows of a large table (per-key state, per-group totals).
+    """
     from eventide.streaming.loads import table_stream
     from eventide.streaming.mirror import start_ranked_mirror
 

@@ -280,3 +280,22 @@ def test_mirrors_follow_the_change_log_across_batches(spark, tmp_path):
     cols = ["gender", "rn", "name", "score_amt"]
     ok, msg = same_rows(spark_rows(ranked, cols), spark_rows(top_two_per_gender(truth), cols))
     assert ok, msg
+
+
+def test_ranked_totals_stream_matches_batch_ranking(spark, tmp_path):
+    from eventide.plans.scores import current_scores, top_two_from_totals, top_two_per_gender
+    from eventide.streaming.mirror import start_ranked_totals
+
+    src = str(tmp_path / "src")
+    schema = _split(spark, "score_changes", ODD, src, 3, "lsn")
+    # Redelivered old changes arrive last and must be ignored.
+    spark.read.parquet(os.path.join(src, "part1")).coalesce(1).write.parquet(os.path.join(src, "part9"))
+    base = str(tmp_path / "t")
+    start_ranked_totals(_file_stream(spark, schema, src), "id", top_two_from_totals, ["gender", "rn"],
+                        ["name", "score_amt"], "gender string, rn bigint", "name string, score_amt double",
+                        base + "_totals", base + "_ranked", base + "_ck").awaitTermination()
+    got = upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
+    truth = top_two_per_gender(current_scores(spark.read.parquet(os.path.join(ODD, "score_changes.parquet"))))
+    cols = ["gender", "rn", "name", "score_amt"]
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(truth, cols))
+    assert ok, msg
