@@ -43,3 +43,23 @@ def rank_closed_windows(batch: DataFrame, n: int = 2) -> DataFrame:
     r = top_n(batch, ["window_start"], [F.col("amt").desc(), F.col("supplier_id").asc()], n)
     return r.select("window_start", "window_end", F.col("rn").cast("long").alias("rn"), "supplier_id",
                     F.col("amt").cast("double").alias("price_amt"), F.col("cnt").alias("bid_cnt"))
+
+
+def start_top_suppliers_stream(bids: DataFrame, target: str, checkpoint: str, n: int = 2,
+                               size: str = "10 minutes", delay: str = "1 second",
+                               available_now: bool = True):
+    """Rank each ten-minute window's suppliers once, when the watermark closes the window.
+
+    The watermarked per-(window, supplier) sums run in append mode, so a micro-batch holds
+    all suppliers of every window it closes; ``foreachBatch`` ranks those windows and
+    writes the ranks under the batch id (a replay rewrites the same files).
+    """
+    import os
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rank_closed_windows(batch, n).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+
+    w = (supplier_window_sums_stream(bids, size, delay).writeStream.outputMode("append").foreachBatch(step)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

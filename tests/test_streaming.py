@@ -299,3 +299,24 @@ def test_ranked_totals_stream_matches_batch_ranking(spark, tmp_path):
     cols = ["gender", "rn", "name", "score_amt"]
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(truth, cols))
     assert ok, msg
+
+
+def test_top_suppliers_stream_ranks_closed_windows(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(ODD, "bid_lines.parquet"))
+    b = parse_bids(lines)
+    folder = str(tmp_path / "bids")
+    # Bids in event-time order in three files, so none is late, plus a made-up far-future
+    # bid that closes the last window.
+    ranked = lines.join(b.select("recv_seq", "bidtime"), "recv_seq").withColumn(
+        "_p", F.ntile(3).over(Window.orderBy("bidtime", "recv_seq")))
+    for i in range(1, 4):
+        ranked.where(F.col("_p") == i).select("recv_seq", "line").coalesce(1).write.parquet(
+            os.path.join(folder, f"p{i}"))
+    spark.createDataFrame([(10**12, "2099-01-01 00:00:00.000,1,X,s")], "recv_seq bigint, line string") \
+        .write.parquet(os.path.join(folder, "p9"))
+    windows.start_top_suppliers_stream(parse_bids(_file_stream(spark, lines.schema, folder)), str(tmp_path / "out"),
+                                       str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    cols = ["window_start", "window_end", "rn", "supplier_id", "price_amt", "bid_cnt"]
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(bids.bid_window_top_suppliers(spark, ODD), cols))
+    assert ok, msg
