@@ -63,3 +63,59 @@ def start_top_suppliers_stream(bids: DataFrame, target: str, checkpoint: str, n:
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def start_cumulating_stream(events: DataFrame, time_col: str, value_col: str, target: str, state: str,
+                            checkpoint: str, step: str = "2 minutes", step_us: int = 120_000_000,
+                            period_us: int = 86_400_000_000, delay: str = "1 second",
+                            available_now: bool = True):
+    """Cumulating windows (from each period start, every ``step``) as a stream.
+
+    Closed step sums arrive once (append mode). Each micro-batch adds them to a per-period
+    state (running total and last emitted window end) and emits the windows whose values
+    are final: up to the newest closed step in the latest period, and up to the period end
+    for earlier periods. Ends without new rows still get a window. State and output are
+    written per batch id (a replay rewrites the same files).
+    """
+    import os
+
+    from eventide.streaming.loads import stored_batch_ids
+
+    closed = tumbling_sums(events, time_col, value_col, step, delay)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        u = F.unix_micros("window_start")
+        steps = batch.select((u - F.pmod(u, F.lit(period_us))).alias("p"), u.alias("s"),
+                             F.unix_micros("window_end").alias("e"), F.col("amt"))
+        earlier = [b for b in stored_batch_ids(spark, state) if b < batch_id]
+        prev = spark.read.parquet(os.path.join(state, f"batch_id={earlier[-1]}")) if earlier else \
+            spark.createDataFrame([], "p long, total decimal(38,9), last_end long")
+        newest = steps.agg(F.max("p")).first()[0]
+        if newest is None:
+            prev.write.mode("overwrite").parquet(os.path.join(state, f"batch_id={batch_id}"))
+            return
+        per = steps.groupBy("p").agg(F.min("e").alias("first_end"), F.max("e").alias("max_end"),
+                                     F.sum("amt").alias("new_amt"))
+        days = per.join(prev, "p", "full").withColumns({
+            "start_end": F.coalesce(F.col("last_end") + F.lit(step_us), F.col("first_end")),
+            "limit": F.when(F.col("p") < F.lit(newest), F.col("p") + F.lit(period_us))
+                      .otherwise(F.greatest(F.col("max_end"), F.col("last_end"))),
+            "base": F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,9)")),
+        })
+        ends = days.where(F.col("start_end") <= F.col("limit")).select(
+            "p", "base", F.explode(F.sequence("start_end", "limit", F.lit(step_us))).alias("end"))
+        new = steps.select(F.col("p").alias("_sp"), "s", "amt")
+        vals = (ends.join(new, (F.col("p") == F.col("_sp")) & (F.col("s") < F.col("end")), "left")
+                .groupBy("p", "end", "base").agg(F.sum("amt").alias("add")))
+        out = vals.select(F.timestamp_micros("p").alias("window_start"), F.timestamp_micros("end").alias("window_end"),
+                          (F.col("base") + F.coalesce(F.col("add"), F.lit(0))).cast("double").alias("price_amt"))
+        out.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        new_state = days.select("p", (F.col("base") + F.coalesce(F.col("new_amt"), F.lit(0)))
+                                .cast("decimal(38,9)").alias("total"),
+                                F.greatest(F.col("limit"), F.col("last_end")).alias("last_end"))
+        new_state.write.mode("overwrite").parquet(os.path.join(state, f"batch_id={batch_id}"))
+
+    w = closed.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

@@ -320,3 +320,26 @@ def test_top_suppliers_stream_ranks_closed_windows(spark, tmp_path):
     cols = ["window_start", "window_end", "rn", "supplier_id", "price_amt", "bid_cnt"]
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(bids.bid_window_top_suppliers(spark, ODD), cols))
     assert ok, msg
+
+
+def test_cumulating_stream_equals_batch(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(ODD, "bid_lines.parquet"))
+    b = parse_bids(lines)
+    folder = str(tmp_path / "bids")
+    ranked = lines.join(b.select("recv_seq", "bidtime"), "recv_seq").withColumn(
+        "_p", F.ntile(4).over(Window.orderBy("bidtime", "recv_seq")))
+    for i in range(1, 5):
+        ranked.where(F.col("_p") == i).select("recv_seq", "line").coalesce(1).write.parquet(
+            os.path.join(folder, f"p{i}"))
+    # Two made-up far-future bids: the first closes once the second arrives, which completes
+    # every real day up to its midnight.
+    spark.createDataFrame([(10**12, "2099-01-01 00:00:00.000,1,X,s"), (10**12 + 1, "2099-01-02 00:00:00.000,1,X,s")],
+                          "recv_seq bigint, line string").coalesce(1).write.parquet(os.path.join(folder, "p9"))
+    windows.start_cumulating_stream(parse_bids(_file_stream(spark, lines.schema, folder)), "bidtime", "price_dec",
+                                    str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ck")
+                                    ).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).where("window_start < '2099-01-01'")
+    cols = ["window_start", "window_end", "price_amt"]
+    assert got.count() == got.select("window_start", "window_end").distinct().count()
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(bids.bid_cumulate_sum(spark, ODD), cols))
+    assert ok, msg
