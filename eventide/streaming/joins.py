@@ -65,8 +65,8 @@ class RetractingLeftJoin(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         k = key[0]
         batch = pd.concat(list(rows), ignore_index=True)
-        # Columns arrive in input order: f0, f1, f2, side.
-        side, vals = batch.iloc[:, 3], batch.iloc[:, [1, 2]]
+        # Columns arrive in input order: f0, bucket, f1, f2, side.
+        side, vals = batch.iloc[:, 4], batch.iloc[:, [2, 3]]
         new_l = _native(vals[side == "L"])
         new_r = _native(vals[side == "R"])
         old_l = list(self.left.get()) if self.left.exists() else []
@@ -95,17 +95,26 @@ class RetractingLeftJoin(StatefulProcessor):
         pass
 
 
-def retracting_left_join(left: DataFrame, right: DataFrame, ttl_ms: int | None = None) -> DataFrame:
+def retracting_left_join(left: DataFrame, right: DataFrame, ttl_ms: int | None = None,
+                         salt_buckets: int = 4) -> DataFrame:
     """Change log (``_op`` +I / -D) of the left join of two keyed streams on f0.
 
     Needs the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). A
     left row with a NULL key never matches and is emitted padded at once, without state.
+    State is keyed by (f0, bucket): left rows go to one of ``salt_buckets`` buckets by a
+    hash of the row and right rows are copied to every bucket, so each bucket still sees
+    every match of the key while a hot key's left rows are split over several groups.
     """
     spark = left.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    tagged = (left.where(F.col("f0").isNotNull()).select("f0", "f1", "f2", F.lit("L").alias("side"))
-              .unionByName(right.where(F.col("f0").isNotNull()).select("f0", "f1", "f2", F.lit("R").alias("side"))))
-    joined = tagged.groupBy("f0").transformWithStateInPandas(
+    buckets = F.array(*[F.lit(i) for i in range(salt_buckets)])
+    lt = left.where(F.col("f0").isNotNull()).select(
+        "f0", F.pmod(F.xxhash64("f1", "f2"), F.lit(salt_buckets)).cast("int").alias("bucket"),
+        "f1", "f2", F.lit("L").alias("side"))
+    rt = right.where(F.col("f0").isNotNull()).select(
+        "f0", F.explode(buckets).alias("bucket"), "f1", "f2", F.lit("R").alias("side"))
+    tagged = lt.unionByName(rt)
+    joined = tagged.groupBy("f0", "bucket").transformWithStateInPandas(
         statefulProcessor=RetractingLeftJoin(ttl_ms), outputStructType=CHANGE_SCHEMA, outputMode="Append",
         timeMode="ProcessingTime" if ttl_ms else "None")
     unkeyed = left.where(F.col("f0").isNull()).select(
