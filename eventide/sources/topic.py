@@ -4,10 +4,11 @@ A topic record arrives as Spark's Kafka source shapes it: ``topic``, ``partition
 ``offset``, ``timestamp``, ``key`` and ``value`` bytes and ``headers``. The same functions
 work on a batch DataFrame of landed records and on ``spark.readStream.format("kafka")``.
 
-JSON values are decoded with ``from_json`` against an all-string schema. Spark then keeps
-a number's text and a nested object's compact JSON text, so one pass tells apart an
-integer, a string holding an integer, and any other form. ``json_object_keys`` is NULL
-for anything that is not a well-formed JSON object, which marks undecodable records.
+JSON values are decoded with one ``from_json`` against an all-string schema. Spark then
+keeps a number's text and a nested object's compact JSON text, so one pass tells apart an
+integer, a string holding an integer, and any other form; its corrupt-record column is
+set for anything that is not a well-formed JSON object (arrays, scalars, truncated text),
+which marks undecodable records.
 """
 
 from __future__ import annotations
@@ -31,15 +32,19 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+_CORRUPT = "_corrupt_record"
+
+
 def json_string_struct(text: Column, fields: list[str]) -> Column:
-    """``from_json`` with every listed field read as text (numbers and objects keep their JSON text)."""
-    schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-    return F.from_json(text, schema)
+    """``from_json`` with every listed field read as text (numbers and objects keep their JSON
+    text), plus a corrupt-record field holding the input when it is not a JSON object."""
+    schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + f",`{_CORRUPT}`:string>"
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+def is_json_object(parsed: Column) -> Column:
+    """True when the text behind a ``json_string_struct`` result is a complete JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
 
 
 def int_or_null(text_col: str, sql_type: str = "bigint") -> Column:
@@ -77,14 +82,14 @@ def decode_page_events(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
         value_text("value").alias("_vt"),
     )
     v = v.withColumns({
-        "_obj": is_json_object(F.col("_vt")),
         "_j": json_string_struct(F.col("_vt"), PAGE_VALUE_FIELDS),
-        "_kt": value_text("key"),
+        "_kj": json_string_struct(value_text("key"), ["k1", "k2"]),
     })
     v = v.withColumns({
+        "_obj": is_json_object(F.col("_j")),
         "_guid": F.col("_j.guid"),
         "_et": F.col("_j.eventTime"),
-        "_k": F.when(is_json_object(F.col("_kt")), json_string_struct(F.col("_kt"), ["k1", "k2"])),
+        "_k": F.when(is_json_object(F.col("_kj")), F.col("_kj")),
     })
     v = v.withColumns({
         "ok": F.col("_obj") & int_form_ok("_guid") & int_form_ok("_et"),
@@ -98,7 +103,7 @@ def decode_page_events(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
         "h2": last_header("h2"),
     })
     v = v.withColumn("rt", F.timestamp_millis(F.col("event_time")))
-    return v.drop("_vt", "_obj", "_j", "_guid", "_et", "_kt", "_k")
+    return v.drop("_vt", "_obj", "_j", "_guid", "_et", "_kj", "_k")
 
 
 PAGE_COLUMNS = ["partition", "offset", "guid", "event_id", "event_time", "page_id",
@@ -131,10 +136,8 @@ def decode_person_msgs(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     df = once_per_record(envelope) if dedupe else envelope
     v = df.select("topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
                   value_text("value").alias("_vt"))
-    v = v.withColumns({
-        "_obj": is_json_object(F.col("_vt")),
-        "_j": json_string_struct(F.col("_vt"), PERSON_FIELDS),
-    })
+    v = v.withColumn("_j", json_string_struct(F.col("_vt"), PERSON_FIELDS))
+    v = v.withColumn("_obj", is_json_object(F.col("_j")))
     v = v.withColumns({"_id": F.col("_j.id"), "_age": F.col("_j.age")})
     v = v.withColumns({
         "ok": F.col("_obj") & int_form_ok("_id") & int_form_ok("_age", "int"),
