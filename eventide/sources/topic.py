@@ -23,8 +23,13 @@ _INT_TEXT = r"^-?[0-9]+$"
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one copy of each redelivered record (same topic, partition and offset)."""
-    return df.dropDuplicates(RECORD_ID)
+    """Keep one copy of each redelivered record.
+
+    Records with the same topic, partition and offset are exact copies, so removing
+    duplicate rows is the same as keeping one row per record id, and it runs as a hash
+    aggregate on the row (a first-value aggregate over the byte columns would need a sort).
+    """
+    return df.dropDuplicates()
 
 
 def value_text(col: str = "value") -> Column:
