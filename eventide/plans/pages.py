@@ -49,7 +49,7 @@ def with_watermark_trace(events: DataFrame, delay_us: int, bounds: Bounds,
 
 def page_event_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded page events with key fields, headers, record time and event time (1 ms watermark)."""
-    d = page_events(_envelope(spark, data_dir))
+    d = page_events(_envelope(spark, data_dir), with_key=True)
     return (d.select("partition", "offset", "guid", "event_id", "event_time", "page_id", "k1", "k2",
                      "rec_ts", "rt", "h1", "h2")
             .withWatermark("rt", "1 millisecond"))

@@ -73,28 +73,24 @@ def last_header(name: str, headers: str = "headers") -> Column:
 PAGE_VALUE_FIELDS = ["guid", "eventId", "eventTime", "pageId"]
 
 
-def decode_page_events(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_page_events(envelope: DataFrame, dedupe: bool = True, with_key: bool = False) -> DataFrame:
     """Decode page-event records.
 
     Returns one row per record (per distinct record when ``dedupe``) with ``ok`` telling
     whether the value decodes: a JSON object whose guid and eventTime, when present, are
     integers or strings holding one. ``rt`` is eventTime (epoch ms) as a UTC timestamp.
+    With ``with_key`` the key fields (k1, k2) and headers (h1, h2) are decoded too; the
+    other jobs leave those columns unread.
     """
-    df = once_per_record(envelope) if dedupe else envelope
-    v = df.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("rec_ts"),
-        F.col("value"), F.col("key"), "headers",
-        value_text("value").alias("_vt"),
-    )
-    v = v.withColumns({
-        "_j": json_string_struct(F.col("_vt"), PAGE_VALUE_FIELDS),
-        "_kj": json_string_struct(value_text("key"), ["k1", "k2"]),
-    })
+    cols = ["topic", "partition", "offset", "timestamp", "value"] + (["key", "headers"] if with_key else [])
+    df = envelope.select(*cols)
+    df = once_per_record(df) if dedupe else df
+    v = df.withColumnRenamed("timestamp", "rec_ts").withColumn("_vt", value_text("value"))
+    v = v.withColumn("_j", json_string_struct(F.col("_vt"), PAGE_VALUE_FIELDS))
     v = v.withColumns({
         "_obj": is_json_object(F.col("_j")),
         "_guid": F.col("_j.guid"),
         "_et": F.col("_j.eventTime"),
-        "_k": F.when(is_json_object(F.col("_kj")), F.col("_kj")),
     })
     v = v.withColumns({
         "ok": F.col("_obj") & int_form_ok("_guid") & int_form_ok("_et"),
@@ -102,22 +98,27 @@ def decode_page_events(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
         "event_id": F.col("_j.eventId"),
         "event_time": int_or_null("_et"),
         "page_id": F.col("_j.pageId"),
-        "k1": F.when(F.col("_k.k1").rlike(_INT_TEXT), F.expr("try_cast(`_k`.`k1` as int)")),
-        "k2": F.when(F.col("_k.k2").rlike(_INT_TEXT), F.expr("try_cast(`_k`.`k2` as int)")),
-        "h1": last_header("h1"),
-        "h2": last_header("h2"),
     })
+    if with_key:
+        v = v.withColumn("_kj", json_string_struct(value_text("key"), ["k1", "k2"]))
+        v = v.withColumn("_k", F.when(is_json_object(F.col("_kj")), F.col("_kj")))
+        v = v.withColumns({
+            "k1": F.when(F.col("_k.k1").rlike(_INT_TEXT), F.expr("try_cast(`_k`.`k1` as int)")),
+            "k2": F.when(F.col("_k.k2").rlike(_INT_TEXT), F.expr("try_cast(`_k`.`k2` as int)")),
+            "h1": last_header("h1"),
+            "h2": last_header("h2"),
+        }).drop("_kj", "_k")
     v = v.withColumn("rt", F.timestamp_millis(F.col("event_time")))
-    return v.drop("_vt", "_obj", "_j", "_guid", "_et", "_kj", "_k")
+    return v.drop("_vt", "_obj", "_j", "_guid", "_et")
 
 
 PAGE_COLUMNS = ["partition", "offset", "guid", "event_id", "event_time", "page_id",
                 "k1", "k2", "rec_ts", "rt", "h1", "h2"]
 
 
-def page_events(envelope: DataFrame, require_time: bool = False) -> DataFrame:
+def page_events(envelope: DataFrame, require_time: bool = False, with_key: bool = False) -> DataFrame:
     """Decoded page events that pass the value checks (optionally with non-NULL event time)."""
-    d = decode_page_events(envelope).where("ok")
+    d = decode_page_events(envelope, with_key=with_key).where("ok")
     if require_time:
         d = d.where(F.col("rt").isNotNull())
     return d
@@ -138,7 +139,8 @@ def decode_person_msgs(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     ``ok`` holds when the value is a JSON object whose id (BIGINT) and age (INT) are absent,
     null, integers or strings holding one. A name sent as an object keeps its JSON text.
     """
-    df = once_per_record(envelope) if dedupe else envelope
+    df = envelope.select("topic", "partition", "offset", "timestamp", "value")
+    df = once_per_record(df) if dedupe else df
     v = df.select("topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
                   value_text("value").alias("_vt"))
     v = v.withColumn("_j", json_string_struct(F.col("_vt"), PERSON_FIELDS))

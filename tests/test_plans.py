@@ -43,6 +43,15 @@ def test_scans_read_only_needed_columns(spark):
     assert schemas and all("key" not in s.split(":")[0] and ",key:" not in s for s in schemas)
 
 
+def test_page_jobs_read_key_and_headers_only_when_decoding_them(spark):
+    from eventide.plans import pages
+    trace = _plan(pages.page_event_watermark_trace(spark, data_dir("sf0.001")))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*(?:>[^>]*)*)>", trace)
+    assert schemas and not any("headers:" in s or re.search(r"(^|,)key:", s) for s in schemas)
+    decode = _plan(pages.page_event_topic_decode(spark, data_dir("sf0.001")))
+    assert "headers:" in decode
+
+
 def test_band_join_uses_time_bucket_key(spark):
     from eventide.plans import feeds
     plan = _plan(feeds.feed_interval_join(spark, data_dir("sf0.001")))
