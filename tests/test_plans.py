@@ -49,7 +49,7 @@ def test_page_jobs_read_key_and_headers_only_when_decoding_them(spark):
     schemas = re.findall(r"ReadSchema: struct<([^>]*(?:>[^>]*)*)>", trace)
     assert schemas and not any("headers:" in s or re.search(r"(^|,)key:", s) for s in schemas)
     decode = _plan(pages.page_event_topic_decode(spark, data_dir("sf0.001")))
-    assert "headers:" in decode
+    assert "key:binary" in decode
 
 
 def test_band_join_uses_time_bucket_key(spark):
