@@ -119,3 +119,18 @@ def start_cumulating_stream(events: DataFrame, time_col: str, value_col: str, ta
     w = closed.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def event_minute_counts_stream(envelope: DataFrame, delay: str = "1 second") -> DataFrame:
+    """Page events per event id and one-minute window from a topic stream (append mode).
+
+    Redelivered records are dropped by record id before decoding; each window is emitted
+    once, when the watermark on event time passes its end, and later rows for it are dropped.
+    """
+    from eventide.sources.topic import RECORD_ID, decode_page_events
+
+    d = decode_page_events(envelope.dropDuplicates(RECORD_ID), dedupe=False)
+    d = d.where(F.col("ok") & F.col("rt").isNotNull())
+    w = d.withWatermark("rt", delay).groupBy(F.window("rt", "1 minute").alias("w"), "event_id") \
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    return w.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_id", "cnt")

@@ -343,3 +343,32 @@ def test_cumulating_stream_equals_batch(spark, tmp_path):
     assert got.count() == got.select("window_start", "window_end").distinct().count()
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(bids.bid_cumulate_sum(spark, ODD), cols))
     assert ok, msg
+
+
+def test_event_minute_counts_stream_equals_batch_without_late_rows(spark, tmp_path):
+    from eventide.sources.topic import page_events
+
+    env = spark.read.parquet(os.path.join(ODD, "page_events.parquet"))
+    d = page_events(env, require_time=True).select("topic", "partition", "offset", "rt")
+    # Records in event-time order over three files, so none is late; two made-up far-future
+    # records close every real window.
+    ordered = env.join(d, ["topic", "partition", "offset"]).withColumn(
+        "_p", F.ntile(3).over(Window.orderBy("rt", "partition", "offset"))).drop("rt")
+    folder = str(tmp_path / "env")
+    for i in range(1, 4):
+        ordered.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(folder, f"p{i}"))
+    far = env.limit(1).select("topic", F.lit(99).alias("partition"), F.lit(10**12).alias("offset"), "timestamp", "key",
+                              F.lit('{"guid":1,"eventId":"zz","eventTime":4102444800000}').cast("binary").alias("value"),
+                              "headers")
+    far.write.parquet(os.path.join(folder, "p9"))
+    got_df = windows.event_minute_counts_stream(_file_stream(spark, env.schema, folder))
+    _run_to_parquet(got_df, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).where("event_id IS NULL OR event_id <> 'zz'")
+    # Delivered in event-time order nothing is late, so every decoded event counts.
+    from eventide.operators.windows import add_tumble, micros
+    want = add_tumble(d, "rt", micros(1, "min")).join(page_events(env, require_time=True).select(
+        "topic", "partition", "offset", "event_id"), ["topic", "partition", "offset"]) \
+        .groupBy("window_start", "window_end", "event_id").agg(F.count(F.lit(1)).alias("cnt"))
+    cols = ["window_start", "window_end", "event_id", "cnt"]
+    ok, msg = same_rows(spark_rows(got, cols), spark_rows(want, cols))
+    assert ok, msg
