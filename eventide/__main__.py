@@ -28,6 +28,7 @@ def jobs() -> dict:
 
 
 def main() -> None:
+    """Parse the command line and run (or list) jobs."""
     p = argparse.ArgumentParser(prog="python -m eventide", description="Run an eventide job.")
     p.add_argument("job", nargs="?", help="job name; omit to list the jobs")
     p.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")

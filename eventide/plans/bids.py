@@ -24,6 +24,7 @@ ONE_SEC = micros(1, "s")
 
 
 def load_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed bids of ``bid_lines`` (exact decimal prices in ``price_dec``)."""
     return bids(read_table(spark, data_dir, "bid_lines"))
 
 
