@@ -12,7 +12,8 @@ chunks of a monotone position (arrival number or time):
 3. joining that back and combining both parts gives the exact running value.
 
 The chunk count follows the row count (about ``rows_per_chunk`` rows each), so the work
-per task is bounded however large the table or a single key is.
+per task is bounded however large the table or a single key is. When all rows fit in one
+chunk the summary and the join are skipped.
 """
 
 from __future__ import annotations
