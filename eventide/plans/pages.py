@@ -102,6 +102,19 @@ def event_type_minute_counts_late_drop(spark: SparkSession, data_dir: str) -> Da
     return kept.groupBy("window_start", "window_end", "event_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def page_event_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time hour: decoded events, and how many a one-minute window with a 1 s
+    watermark drops as late (a monitoring view of how late the feed runs)."""
+    env = _envelope(spark, data_dir)
+    d = page_events(env, require_time=True)
+    t = with_watermark_trace(d, micros(1, "s"), arrival_bounds(env))
+    t = add_tumble(t, "rt", micros(1, "min"))
+    dropped = F.col("wm").isNotNull() & (F.col("window_end") <= F.col("wm"))
+    h = add_tumble(t, "rt", micros(1, "h"), "hour_start", "_he")
+    return h.groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"),
+                                       F.count(F.when(dropped, F.lit(1))).alias("dropped"))
+
+
 def _distinct_visitor_counts(rows: DataFrame, group: list[str], count_name: str, visitor_name: str) -> DataFrame:
     # Two-step distinct count: one row per (group, guid) first, so a hot group's distinct
     # set is spread over the shuffle by guid instead of held by one task.
@@ -228,6 +241,13 @@ SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, rn, page_i
 FROM r WHERE rn <= 3
 """
 
+PAGE_EVENT_LATENESS_BY_HOUR_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + _TRACE + """
+SELECT time_bucket(INTERVAL 1 HOUR, rt) AS hour_start, count(*) AS events,
+       count(*) FILTER (WHERE maxrt IS NOT NULL
+                        AND time_bucket(INTERVAL 1 MINUTE, rt) + INTERVAL 1 MINUTE <= maxrt - INTERVAL 1 SECOND) AS dropped
+FROM tr GROUP BY 1
+"""
+
 PAGE_VISITOR_RUNNING_COUNT_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + """
 SELECT partition, "offset", guid,
        count(*) OVER (PARTITION BY guid ORDER BY rec_ts, partition, "offset"
