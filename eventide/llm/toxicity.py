@@ -1,9 +1,10 @@
 """Score texts for toxicity by which of two compression dictionaries shortens them more.
 
-One zstandard dictionary is trained on toxic text, one on ordinary text. Each word of a
+One zstandard dictionary is made from what sets toxic training text apart, one from the
+commonest words of ordinary training text. Each word of a
 text, with the blanks around it, is a window that is compressed with both; its advantage is
 the number of bytes the toxic dictionary saves. Training documents then calibrate how much
-the number of windows beyond each advantage says, given the length of the text.
+the number of windows at each advantage says.
 """
 
 from __future__ import annotations
@@ -21,39 +22,39 @@ from eventide.session import read_table
 
 # Labelled documents to learn from, at most.
 SAMPLE = 20_000
-# Words in each dictionary, and the fewest training documents a word must occur in.
-WORDS = 60
+# Words in the toxic and in the ordinary dictionary, and the fewest training documents a toxic one occurs in.
+TOXIC_WORDS = 150
+ORDINARY_WORDS = 1_800
 SEEN = 5
 # Advantages, in bytes, that calibration tells apart.
 ADVANTAGES = 12
 # Weight of the penalty that keeps the calibration's coefficients small.
-RIDGE = 1.0
+RIDGE = 0.1
+# Opens both dictionaries and ends each window, so that both pay alike for one match. Without
+# it a short word is not looked up: no match starts in the last eight bytes of a window.
+CARRIER = "0123456789-0123456789"
 # Windows whose advantage a task remembers.
 REMEMBERED = 500_000
 
 
-def dictionary(rows: list[tuple[str, int, int]], own: int, other: int) -> str:
-    """Training text of one dictionary: the words that set its documents apart, the most telling last.
+def telling(rows: list[tuple[str, int, int]], toxic: int, ordinary: int) -> list[str]:
+    """Words that set toxic documents apart, the most telling last.
 
-    ``rows`` has each word with the number of its own and of other documents it occurs in.
+    ``rows`` has each word with the number of toxic and of ordinary documents it occurs in.
     """
-    def telling(row: tuple[str, int, int]) -> tuple[float, str]:
-        word, a, b = row
-        return math.sqrt(a) * math.log((a + 0.5) / (own + 1) * (other + 1) / (b + 0.5)), word
-
-    best = sorted((telling(r) for r in rows if r[1] >= SEEN), reverse=True)[:WORDS]
-    return " " + " ".join(word for weight, word in reversed(best) if weight > 0) + " "
+    weights = sorted((math.sqrt(a) * math.log((a + 0.5) / (toxic + 1) * (ordinary + 1) / (b + 0.5)), word) for word, a, b in rows)
+    return [word for weight, word in weights[-TOXIC_WORDS:] if weight > 0]
 
 
 class Windows:
     """Advantages of the toxic dictionary over windows of text."""
 
-    def __init__(self, toxic: str, ordinary: str):
+    def __init__(self, toxic: list[str], ordinary: list[str]):
         params = zstandard.ZstdCompressionParameters(
             window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=5, target_length=32,
             strategy=zstandard.STRATEGY_LAZY, write_content_size=0, write_checksum=0, write_dict_id=0)
         self.toxic, self.ordinary = (zstandard.ZstdCompressor(compression_params=params, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for text in (toxic, ordinary))
+            " ".join([CARRIER, *words, ""]).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for words in (toxic, ordinary))
         self.known: dict[str, int] = {}
 
     def advantage(self, word: str) -> int:
@@ -61,19 +62,18 @@ class Windows:
         if found is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            data = f" {word} ".encode()
+            data = f" {word} {CARRIER}".encode()
             found = len(self.ordinary.compress(data)) - len(self.toxic.compress(data))
             self.known[word] = found
         return found
 
     def counts(self, text: str) -> list[int]:
-        """Number of windows with an advantage of at least 0, 1, 2, ... bytes; 0 counts them all."""
+        """Number of windows with an advantage of 0 (or less), 1, 2, ... bytes; the last is for that and more."""
         found = [self.advantage(w) for w in text.lower().split()]
-        seen = np.bincount(np.clip(np.array(found, dtype=np.int64), 0, ADVANTAGES), minlength=ADVANTAGES + 1)
-        return np.cumsum(seen[::-1])[::-1].tolist()
+        return np.bincount(np.clip(np.array(found, dtype=np.int64), 0, ADVANTAGES), minlength=ADVANTAGES + 1).tolist()
 
 
-def window_counts(text: Column, toxic: str, ordinary: str) -> Column:
+def window_counts(text: Column, toxic: list[str], ordinary: list[str]) -> Column:
     """Array of window counts for each advantage over the whole text; null counts as empty."""
     held: list[Windows] = []  # built in the task, once for each Python worker
 
@@ -86,8 +86,8 @@ def window_counts(text: Column, toxic: str, ordinary: str) -> Column:
 
 
 def calibrate(counts: np.ndarray, toxic: np.ndarray) -> list[float]:
-    """Coefficients of a logistic regression on the logarithms of window counts; the last is the constant."""
-    x = np.column_stack([np.log1p(counts), np.ones(len(counts))])
+    """Coefficients of a logistic regression on the square roots of window counts; the last is the constant."""
+    x = np.column_stack([np.sqrt(counts), np.ones(len(counts))])
     w, penalty = np.zeros(x.shape[1]), np.diag([RIDGE] * (x.shape[1] - 1) + [1e-3])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -107,9 +107,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     seen = rows.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b"))
     a, b = n.get(1, 0), n.get(0, 0)
-    best = lambda x, y: [tuple(r) for r in seen.select("word", x, y).where(F.col(x) >= SEEN).orderBy(
-        F.desc(F.sqrt(x) * F.log((F.col(x) + 0.5) / (F.col(y) + 0.5))), "word").limit(10 * WORDS).collect()]
-    model = {"toxic": dictionary(best("a", "b"), a, b), "ordinary": dictionary(best("b", "a"), b, a)}
+    leading = seen.where(F.col("a") >= SEEN).orderBy(F.desc(F.sqrt("a") * F.log((F.col("a") + 0.5) / (F.col("b") + 0.5))), "word")
+    common = seen.where("b > 0").orderBy(F.desc("b"), "word").limit(ORDINARY_WORDS).collect()
+    model = {"toxic": telling([tuple(r) for r in leading.limit(10 * TOXIC_WORDS).collect()], a, b),
+             "ordinary": [r["word"] for r in reversed(common)]}
     found = rows.select("toxic", window_counts(F.col("text"), **model).alias("counts")).collect()
     counts = np.array([r["counts"] for r in found], dtype=float).reshape(-1, ADVANTAGES + 1)
     return model | {"weights": calibrate(counts, np.array([r["toxic"] for r in found], dtype=float))}
@@ -122,7 +123,7 @@ def toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """
     rows = packed(docs, window_counts(docs[text], model["toxic"], model["ordinary"]).alias("windows"))
     *weights, constant = model["weights"]
-    total = sum((F.log1p(F.get("windows", F.lit(i))) * w for i, w in enumerate(weights)), F.lit(constant))
+    total = sum((F.sqrt(F.get("windows", F.lit(i))) * w for i, w in enumerate(weights)), F.lit(constant))
     return rows.withColumn("score", 1 / (1 + F.exp(-total)))
 
 
