@@ -143,7 +143,7 @@ def bits_of(column: pa.Array) -> np.ndarray:
 
 
 def linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) of row numbers whose sets reach the threshold."""
+    """Those of the stored ``pairs`` (``a``, ``b``) of row numbers whose sets reach the threshold."""
     def check(a_bits: pa.Array, b_bits: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
         lists = [x.flatten().to_numpy().view(np.uint64) for x in (a, b)]
         ends = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())]) for x in (a, b)]
@@ -153,7 +153,8 @@ def linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         return pa.array(close, pa.bool_())
 
     sets = lambda c: rows.select(F.col("number").alias(c), F.col("bits").alias(f"{c}_bits"), F.col("grams").alias(f"{c}_grams"))
-    return pairs.join(sets("b"), "b").join(sets("a"), "a").where(
+    firsts = stored(pairs.select("a").distinct(), "firsts")
+    return sets("b").join(sized(pairs), "b").join(sets("a").join(sized(firsts), "a", "left_semi"), "a").where(
         F.arrow_udf(check, "boolean")("a_bits", "b_bits", "a_grams", "b_grams")).select("a", "b")
 
 
@@ -220,7 +221,7 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text
         "number <> a").select("a", F.col("number").alias("b")), "twins")
     shown = without(rows.select("number", F.explode("tiles").alias("tile")), twins.select(F.col("b").alias("number")), "number")
     shared = stored(shown.groupBy("tile").agg(F.min("number").alias("a"), F.max("number").alias("z")).where("a < z").select("tile", "a"), "tiles")
-    members = stored(shown.join(sized(shared), "tile").select("tile", "a", "number"), "members")
+    members = stored(shown.join(shared, "tile").select("tile", "a", "number"), "members")
     pairs = stored(members.where("a <> number").select("a", F.col("number").alias("b")).distinct(), "pairs")
 
     asked = stored(members.select("number").distinct(), "asked")
