@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import SPACE, beside, drawn, let, packed
+from eventide.llm.tables import SPACE, beside, drawn, let, packed, stored
 from eventide.session import read_table
 
 # Labelled documents from which the list is learned, at most.
@@ -132,9 +132,10 @@ def cover(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = PRE
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", sample: int = SAMPLE) -> list[Rule]:
     """Rules learned from at most ``sample`` labelled documents that pass the base rules."""
     known = drawn(labels.where("quality is not null").select(key, "quality").dropDuplicates([key]), key, sample)
-    rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(known), key).select(
-        key, "quality", statistics(F.col("text")).alias("s")).where(~base_failed("s"))
-    found = rows.select("quality", *(c.alias(n) for n, c in features("s").items())).orderBy(F.xxhash64(key)).collect()
+    rows = stored(docs.select(key, F.col(text).alias("text")).join(F.broadcast(known), key).select(
+        F.xxhash64(key).alias("draw"), "quality", statistics(F.col("text")).alias("s")), "statistics").where(~base_failed("s"))
+    found = rows.select("draw", "quality", *(c.alias(n) for n, c in features("s").items())).collect()
+    found.sort()
     names = list(features("s"))
     return cover({n: np.array([r[n] for r in found], dtype=float) for n in names}, np.array([r["quality"] == 0 for r in found], dtype=bool))
 
