@@ -30,7 +30,7 @@ RUN = re.compile(" ( *)")
 FLAT = 100
 SHARP = 1.0
 # Characters that a task samples at a time; a longer text is sampled alone.
-GROUP = 2_000_000
+GROUP = 1_000_000
 SEED = 11
 
 
