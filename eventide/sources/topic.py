@@ -37,19 +37,22 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-_CORRUPT = "_corrupt_record"
-
-
 def json_string_struct(text: Column, fields: list[str]) -> Column:
-    """``from_json`` with every listed field read as text (numbers and objects keep their JSON
-    text), plus a corrupt-record field holding the input when it is not a JSON object."""
-    schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + f",`{_CORRUPT}`:string>"
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    """The listed fields of a JSON object, each read as text (numbers and objects keep their
+    JSON text); NULL when the text is anything but exactly one JSON object.
+
+    The text is read as the only element of an array, so that single quotes, trailing text
+    and a second object are refused.
+    """
+    schema = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    # The one-element array around it lets the lambda use the parsed text twice.
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the text behind a ``json_string_struct`` result is a complete JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def int_or_null(text_col: str, sql_type: str = "bigint") -> Column:
@@ -70,6 +73,9 @@ def last_header(name: str, headers: str = "headers") -> Column:
     return F.when(F.size(hits) > 0, F.element_at(hits, -1)["value"].cast("string"))
 
 
+# Epoch milliseconds of the years 1 to 9999.
+EPOCH_MILLIS = (-62135596800000, 253402300799999)
+
 PAGE_VALUE_FIELDS = ["guid", "eventId", "eventTime", "pageId"]
 
 
@@ -78,7 +84,8 @@ def decode_page_events(envelope: DataFrame, dedupe: bool = True, with_key: bool
 
     Returns one row per record (per distinct record when ``dedupe``) with ``ok`` telling
     whether the value decodes: a JSON object whose guid and eventTime, when present, are
-    integers or strings holding one. ``rt`` is eventTime (epoch ms) as a UTC timestamp.
+    integers or strings holding one. ``rt`` is eventTime (epoch ms) as a UTC timestamp, NULL
+    when it lies outside the years 1 to 9999; such a record still decodes.
     With ``with_key`` the key fields (k1, k2) and headers (h1, h2) are decoded too; the
     other jobs leave those columns unread.
     """
@@ -108,7 +115,7 @@ def decode_page_events(envelope: DataFrame, dedupe: bool = True, with_key: bool
             "h1": last_header("h1"),
             "h2": last_header("h2"),
         }).drop("_kj", "_k")
-    v = v.withColumn("rt", F.timestamp_millis(F.col("event_time")))
+    v = v.withColumn("rt", F.when(F.col("event_time").between(*EPOCH_MILLIS), F.timestamp_millis(F.col("event_time"))))
     return v.drop("_vt", "_obj", "_j", "_guid", "_et")
 
 

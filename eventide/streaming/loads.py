@@ -90,4 +90,6 @@ def load_raw_page_values(spark: SparkSession, data_dir: str, target: str, checkp
 
 def read_raw_page_values(spark: SparkSession, target: str) -> DataFrame:
     """The loaded values, one row per distinct record (redelivered copies counted once)."""
-    return once_per_record(spark.read.parquet(target)).select("partition", "offset", "rec_ts", "value_text")
+    # Without the batch column, a copy that a later batch delivered again is equal to the first.
+    loaded = spark.read.parquet(target).select("topic", "partition", "offset", "rec_ts", "value_text")
+    return once_per_record(loaded).drop("topic")
