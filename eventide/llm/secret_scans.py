@@ -27,9 +27,13 @@ FORMS = [
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 # Documents whose words are the labelled sample of ordinary identifiers, at most.
 SAMPLE = 2_000
-# How far above the highest-scoring ordinary identifier of the sample a secret must lie.
+# A secret must score above this share of the ordinary identifiers by the margin. The rest
+# leaves room for random strings that hide among the sampled words.
+ORDINARY = 0.99
 MARGIN = 0.1
 CODES = 128
+# Weight of a character's own frequency against that of its pairs.
+BACKOFF = 20
 
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -72,13 +76,18 @@ def train(samples: DataFrame) -> tuple[Column, float]:
     seen = {(r["random"], r["pair"]): r["count"] for r in counts}
     used = sorted({p % CODES for _, p in seen} | {p // CODES for _, p in seen})
     table = [0.0] * CODES * CODES
+    alone = {k: {b: sum(seen.get((k, a * CODES + b), 0) for a in used) + 0.5 for b in used} for k in (True, False)}
+    share = {k: {b: n / sum(by.values()) for b, n in by.items()} for k, by in alone.items()}
     for a in used:
-        total = {k: sum(seen.get((k, a * CODES + b), 0) + 1 for b in used) for k in (True, False)}
+        total = {k: sum(seen.get((k, a * CODES + b), 0) for b in used) for k in (True, False)}
         for b in used:
             p = a * CODES + b
-            table[p] = math.log((seen.get((True, p), 0) + 1) / total[True]) - math.log((seen.get((False, p), 0) + 1) / total[False])
+            # A character seldom seen first falls back on how common the second one is.
+            likely = {k: (seen.get((k, p), 0) + BACKOFF * share[k][b]) / (total[k] + BACKOFF) for k in (True, False)}
+            table[p] = math.log(likely[True] / likely[False])
     ratios = F.expr(f"cast(split('{','.join(f'{x:.4f}' for x in table)}', ',') as array<double>)")
-    top = samples.where(~F.col("random") & F.col("run").rlike(f"^{RUN}$")).agg(F.max(score(F.col("run"), ratios))).first()[0]
+    top = samples.where(~F.col("random") & F.col("run").rlike(f"^{RUN}$")).agg(
+        F.percentile_approx(score(F.col("run"), ratios), ORDINARY, 10_000)).first()[0]
     return ratios, max(top or 0.0, 0.0) + MARGIN
 
 
