@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# Enough digits that sums of decimal(38, 9) values stay exact, so results do not depend
+# Enough digits that sums of decimal(38, 18) values stay exact, so results do not depend
 # on the order rows are folded in.
 _EXACT = decimal.Context(prec=80)
 
@@ -103,7 +103,7 @@ class MeanAggregate(PandasAggregate):
 
     arrow_partial = True
 
-    def __init__(self, column: str, scale: int = 9):
+    def __init__(self, column: str, scale: int = 18):
         self.inputs = [column]
         self.column = column
         self.state_schema = f"cnt bigint, total decimal(38,{scale})"

@@ -132,7 +132,7 @@ WITH f AS (
 SELECT recv_seq,
        CASE WHEN regexp_full_match(a[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?')
             THEN TRY_CAST(a[1] AS TIMESTAMP) END AS bidtime,
-       TRY_CAST(trim(a[2], ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(38,9)) AS price,
+       TRY_CAST(trim(a[2], ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(38,18)) AS price,
        a[3] AS item, a[4] AS supplier_id, len(a) AS n
 FROM f
 """

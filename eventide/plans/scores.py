@@ -21,7 +21,7 @@ from eventide.sinks import upsert
 from eventide.sources.changelog import change_rows, once_per_lsn, row_key, snapshot
 
 FIELDS = ["id", "name", "gender", "score"]
-EXACT = "decimal(38,9)"
+EXACT = "decimal(38,18)"
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ UNION ALL SELECT lsn, '-D', before.id, before.name, before.gender, before.score
 """
 
 SCORE_GENDER_NAME_SUM_SQL = "WITH " + SCORE_SNAPSHOT_SQL + """
-SELECT gender, name, CAST(sum(CAST(score AS DECIMAL(38,9))) AS DOUBLE) AS score_amt, count(*) AS row_cnt
+SELECT gender, name, CAST(sum(CAST(score AS DECIMAL(38,18))) AS DOUBLE) AS score_amt, count(*) AS row_cnt
 FROM s GROUP BY gender, name
 """
 
@@ -233,7 +233,7 @@ SCORE_GENDER_MEAN_SQL = "WITH " + SCORE_SNAPSHOT_SQL + "SELECT gender, avg(score
 SCORE_GENDER_MAX_SQL = "WITH " + SCORE_SNAPSHOT_SQL + "SELECT gender, max(score) AS max_score FROM s GROUP BY gender"
 
 SCORE_TOP2_PER_GENDER_JDBC_SQL = "WITH " + SCORE_SNAPSHOT_SQL + """
-, g AS (SELECT gender, name, sum(CAST(score AS DECIMAL(38,9))) AS amt FROM s WHERE gender IS NOT NULL GROUP BY 1, 2),
+, g AS (SELECT gender, name, sum(CAST(score AS DECIMAL(38,18))) AS amt FROM s WHERE gender IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY gender ORDER BY amt DESC NULLS LAST, name ASC NULLS LAST) AS rn FROM g)
 SELECT gender, rn, name, CAST(amt AS DOUBLE) AS score_amt FROM r WHERE rn <= 2
 """
@@ -253,7 +253,7 @@ pts AS (
     SELECT v.lsn, p.after.gender FROM v JOIN v p ON p.id = v.id AND p.lsn = v.prev_lsn WHERE p.op <> 'd'
   ) WHERE gender IS NOT NULL),
 q AS (SELECT s, gender, s AS t, 'a' AS side FROM pts UNION ALL SELECT s, gender, s - 1, 'b' FROM pts),
-g AS (SELECT q.s, q.side, q.gender, iv.name, sum(CAST(iv.score AS DECIMAL(38,9))) AS amt
+g AS (SELECT q.s, q.side, q.gender, iv.name, sum(CAST(iv.score AS DECIMAL(38,18))) AS amt
       FROM q JOIN iv ON iv.gender = q.gender AND iv.vs <= q.t AND (iv.ve IS NULL OR q.t < iv.ve)
       GROUP BY q.s, q.side, q.gender, iv.name),
 r AS (SELECT *, row_number() OVER (PARTITION BY s, side, gender ORDER BY amt DESC NULLS LAST, name ASC NULLS LAST) AS rn

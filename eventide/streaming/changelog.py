@@ -28,7 +28,7 @@ def group_totals_stream(rows: DataFrame, keys: list[str], value: str) -> DataFra
 
     Groups whose row count falls to zero stay in the output with 0 rows; readers drop them.
     """
-    v = F.col(value).cast("decimal(38,9)")
+    v = F.col(value).cast("decimal(38,18)")
     signed = F.when(F.col("_sign") > 0, v).otherwise(-v)
     return rows.groupBy(*keys).agg(
         F.sum("_sign").alias("rows"),

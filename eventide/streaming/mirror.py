@@ -144,20 +144,20 @@ def start_ranked_totals(changes: DataFrame, key: str, rank: Callable[[DataFrame]
         F.col("after.name").alias("name"), F.col("after.gender").alias("gender"), F.col("after.score").alias("score"))
     deltas = c.groupBy("_key").transformWithStateInPandas(
         statefulProcessor=ImageDeltas(), outputStructType=DELTA_SCHEMA, outputMode="Append", timeMode="None")
-    totals_schema = "gender string, name string, rows long, nn long, amt decimal(38,9)"
+    totals_schema = "gender string, name string, rows long, nn long, amt decimal(38,18)"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        v = F.col("score").cast("decimal(38,9)")
+        v = F.col("score").cast("decimal(38,18)")
         signed = F.when(F.col("sign") > 0, v).otherwise(-v)
         d = batch.groupBy("gender", "name").agg(
             F.sum("sign").alias("rows"), F.sum(F.when(v.isNotNull(), F.col("sign")).otherwise(0)).alias("nn"),
-            F.coalesce(F.sum(signed), F.lit(0).cast("decimal(38,9)")).alias("amt"))
+            F.coalesce(F.sum(signed), F.lit(0).cast("decimal(38,18)")).alias("amt"))
         earlier = [b for b in stored_batch_ids(spark, totals) if b < batch_id]
         prev = spark.read.parquet(os.path.join(totals, f"batch_id={earlier[-1]}")) if earlier else \
             spark.createDataFrame([], totals_schema)
         merged = prev.unionByName(d).groupBy("gender", "name").agg(
-            F.sum("rows").alias("rows"), F.sum("nn").alias("nn"), F.sum("amt").cast("decimal(38,9)").alias("amt"))
+            F.sum("rows").alias("rows"), F.sum("nn").alias("nn"), F.sum("amt").cast("decimal(38,18)").alias("amt"))
         merged.where(F.col("rows") > 0).write.mode("overwrite").parquet(os.path.join(totals, f"batch_id={batch_id}"))
         now = rank(spark.read.parquet(os.path.join(totals, f"batch_id={batch_id}"))).select(*rank_keys, *rank_values)
         if any(b < batch_id for b in stored_batch_ids(spark, ranked)):

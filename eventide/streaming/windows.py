@@ -90,7 +90,7 @@ def start_cumulating_stream(events: DataFrame, time_col: str, value_col: str, ta
                              F.unix_micros("window_end").alias("e"), F.col("amt"))
         earlier = [b for b in stored_batch_ids(spark, state) if b < batch_id]
         prev = spark.read.parquet(os.path.join(state, f"batch_id={earlier[-1]}")) if earlier else \
-            spark.createDataFrame([], "p long, total decimal(38,9), last_end long")
+            spark.createDataFrame([], "p long, total decimal(38,18), last_end long")
         newest = steps.agg(F.max("p")).first()[0]
         if newest is None:
             prev.write.mode("overwrite").parquet(os.path.join(state, f"batch_id={batch_id}"))
@@ -101,7 +101,7 @@ def start_cumulating_stream(events: DataFrame, time_col: str, value_col: str, ta
             "start_end": F.coalesce(F.col("last_end") + F.lit(step_us), F.col("first_end")),
             "limit": F.when(F.col("p") < F.lit(newest), F.col("p") + F.lit(period_us))
                       .otherwise(F.greatest(F.col("max_end"), F.col("last_end"))),
-            "base": F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,9)")),
+            "base": F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,18)")),
         })
         ends = days.where(F.col("start_end") <= F.col("limit")).select(
             "p", "base", F.explode(F.sequence("start_end", "limit", F.lit(step_us))).alias("end"))
@@ -112,7 +112,7 @@ def start_cumulating_stream(events: DataFrame, time_col: str, value_col: str, ta
                           (F.col("base") + F.coalesce(F.col("add"), F.lit(0))).cast("double").alias("price_amt"))
         out.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
         new_state = days.select("p", (F.col("base") + F.coalesce(F.col("new_amt"), F.lit(0)))
-                                .cast("decimal(38,9)").alias("total"),
+                                .cast("decimal(38,18)").alias("total"),
                                 F.greatest(F.col("limit"), F.col("last_end")).alias("last_end"))
         new_state.write.mode("overwrite").parquet(os.path.join(state, f"batch_id={batch_id}"))
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from eventide.plans import pages, persons
+from eventide.plans import pages, persons, spend
 from eventide.streaming.loads import load_raw_page_values, read_raw_page_values
 
 PAGE = ("topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
@@ -51,3 +51,10 @@ def test_copy_delivered_after_a_restart_counts_once(spark, tmp_path):
         spark.createDataFrame(page_rows("a", "b"), PAGE).coalesce(1).write.mode("append").parquet(f"{source}/page_events.parquet")
         load_raw_page_values(spark, source, target, checkpoint)
     assert sorted(r["value_text"] for r in read_raw_page_values(spark, target).collect()) == ["a", "b"]
+
+
+def test_amounts_keep_their_digits(spark, tables):
+    lines = [(1, "u1,0.12345678912,2026-03-02,10"), (2, "u1,1e-12,2026-03-02,10")]
+    data = tables(spend_lines=spark.createDataFrame(lines, "recv_seq bigint, line string"))
+    total = spend.spend_hourly_totals(spark, data).first().asDict()
+    assert 0.123456789121 in total.values()
