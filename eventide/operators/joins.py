@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.running import Bounds, running_aggregate, position_bounds
+from eventide.operators.running import running_aggregate
 from eventide.operators.windows import window_start, shift
 
 
@@ -107,8 +107,7 @@ def band_join(left: DataFrame, right: DataFrame, l_key: str, r_key: str, l_time:
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: Column,
               version_time: Column, version_order: Column, payload: Column,
-              out: str = "version", bounds: Bounds | None = None,
-              rows_per_chunk: int | None = None) -> DataFrame:
+              out: str = "version", chunks: int | None = None) -> DataFrame:
     """Attach to each fact the payload of the latest version of its key at or before its time.
 
     Versions at the same time as a fact count (start inclusive); among versions with equal
@@ -124,13 +123,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: Column
                         payload.alias("_pl"))
     keyed_f = f.where(F.col(key).isNotNull())
     stacked = keyed_f.unionByName(v, allowMissingColumns=True)
-    if bounds is None:
-        bounds = position_bounds(stacked, F.col("_t"))
-    kw = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
-    r = running_aggregate(stacked, F.col("_pl"), "last",
-                          order=[F.col("_t"), F.col("_kind"), F.col("_vo")],
-                          position=F.col("_t"), keys=[key], inclusive=True,
-                          out=out, bounds=bounds, **kw)
+    r = running_aggregate(stacked, [(F.col("_pl"), "last", out)], [F.col("_t"), F.col("_kind"), F.col("_vo")],
+                          keys=[key], chunks=chunks)
     matched = r.where(F.col("_kind") == 1).select(*fcols, out)
     unkeyed = f.where(F.col(key).isNull()).select(*fcols, F.col("_pl").alias(out))
     return matched.unionByName(unkeyed)

@@ -2,125 +2,70 @@
 
 A running value "over all earlier rows" is a window with an unbounded preceding frame.
 Written directly, a global order is a window without a partition (one task for the whole
-table) and a per-key order puts a hot key's rows in one task. Here the order is cut into
-chunks of a monotone position (arrival number or time):
+table) and a per-key order puts a hot key's rows in one task. Here the order itself is cut:
 
-1. a window per (key, chunk) gives each row its running value inside its chunk, plus the
-   chunk's total;
-2. the per-(key, chunk) totals form a small table whose own running value over earlier
-   chunks is a window per key with at most one row per chunk;
-3. joining that back and combining both parts gives the exact running value.
+1. the rows are range-partitioned and sorted by all order columns and stored once, each with
+   its place in the order. A partition is a chunk; since every order column takes part, many
+   rows with one time, or one stray time far from the others, don't unbalance the chunks;
+2. each (key, chunk) is aggregated, and a window over at most one row per chunk gives the
+   value that every (key, chunk) starts from;
+3. that value joins the chunk's rows as one extra row at their head, so a single window per
+   (key, chunk) yields the exact running value.
 
-The chunk count follows the row count (about ``rows_per_chunk`` rows each), so the work
-per task is bounded however large the table or a single key is. When all rows fit in one
-chunk the summary and the join are skipped.
+The plan is the same at every size; the number of chunks follows the shuffle partitions.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 1 << 20
-
-
-@dataclass(frozen=True)
-class Bounds:
-    """Range and size of the position column, for chunking."""
-    lo: int
-    hi: int
-    rows: int
-
-
-def position_bounds(df: DataFrame, position: Column) -> Bounds:
-    """One small aggregate job: min, max and count of the position."""
-    r = df.agg(F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if r is None or r["lo"] is None:
-        return Bounds(0, 0, 0)
-    return Bounds(int(r["lo"]), int(r["hi"]), int(r["n"]))
-
-
-def chunk_count(bounds: Bounds, rows_per_chunk: int) -> int:
-    """Number of chunks for about ``rows_per_chunk`` rows each."""
-    return max(1, math.ceil(bounds.rows / max(1, rows_per_chunk)))
-
+from eventide.session import cut_lineage
 
-def chunk_of(position: Column, bounds: Bounds, rows_per_chunk: int) -> Column:
-    """Chunk number of a position: equal-width ranges, about ``rows_per_chunk`` rows each."""
-    chunks = chunk_count(bounds, rows_per_chunk)
-    width = max(1, math.ceil((bounds.hi - bounds.lo + 1) / chunks))
-    return F.floor((position - F.lit(bounds.lo)) / F.lit(width)).cast("long")
+# monotonically_increasing_id keeps the partition number above the lower 33 bits.
+_ROW_BITS = 33
 
 
-_AGG = {
-    "sum": lambda c: F.sum(c),
-    "count": lambda c: F.count(c),
-    "max": lambda c: F.max(c),
-    "last": lambda c: F.last(c, ignorenulls=True),
-}
+def in_order(df: DataFrame, order: list[Column], chunks: int | None = None) -> DataFrame:
+    """``df`` stored in ``order``: adds ``_at`` (place in the order) and ``_chunk``."""
+    ranges = [*order] if chunks is None else [chunks, *order]
+    placed = (df.repartitionByRange(*ranges).sortWithinPartitions(*order)
+              .withColumn("_at", F.monotonically_increasing_id()))
+    return cut_lineage(placed, "ordered").withColumn("_chunk", F.shiftright("_at", _ROW_BITS))
 
 
-def _combine(how: str, before: Column, local: Column) -> Column:
-    if how in ("sum", "count"):
-        # count of an empty frame is 0 and sum of one is NULL; earlier chunks add on.
-        return F.when(local.isNull() & before.isNull(), local).otherwise(
-            F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0)))
-    if how == "max":
-        return F.greatest(before, local)
-    if how == "last":
-        return F.coalesce(local, before)
-    raise ValueError(how)
+def _aggregate(how: str, value: str) -> Column:
+    # As a window function and, with "last" by place, as a plain aggregate.
+    return {"sum": F.sum, "count": F.sum, "max": F.max,
+            "last": lambda c: F.last(c, ignorenulls=True)}[how](value)
 
 
-def running_aggregate(df: DataFrame, value: Column | None, how: str | None, order: list[Column],
-                      position: Column, keys: list[str] | None = None, inclusive: bool = True,
-                      out: str = "running", bounds: Bounds | None = None,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                      aggs: list[tuple[Column, str, str]] | None = None) -> DataFrame:
+def running_aggregate(df: DataFrame, aggs: list[tuple[Column, str, str]], order: list[Column],
+                      keys: list[str] | None = None, inclusive: bool = True,
+                      chunks: int | None = None) -> DataFrame:
     """Add running aggregates over the rows with the same ``keys`` that come before this
     one in ``order`` (and this one when ``inclusive``).
 
-    Either give one ``value`` / ``how`` / ``out`` or a list ``aggs`` of such triples;
-    ``how`` is sum, count, max or last (last non-NULL value; "first" in a descending
-    order gives the next value). ``position`` must be a number
-    that never decreases along ``order`` (e.g. the arrival number, or epoch micros of the
-    time leading the order). A NULL key is a group of its own.
+    ``aggs`` lists (value, how, output column); ``how`` is sum, count, max or last (the last
+    non-NULL value; in a descending order that is the next one). A NULL key is a group of its
+    own. All columns of ``df`` are stored on the way, so select the needed ones first.
+    ``chunks`` fixes the number of chunks.
     """
-    keys = list(keys or [])
-    specs = list(aggs or [(value, how, out)])
-    if bounds is None:
-        bounds = position_bounds(df, position)
-    d = df.withColumn("_chunk", chunk_of(position, bounds, rows_per_chunk))
-    d = d.withColumns({f"_val{i}": v for i, (v, _, _) in enumerate(specs)})
-    part = keys + ["_chunk"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {f"_local{i}": _AGG[h](F.col(f"_val{i}")).over(frame) for i, (_, h, _) in enumerate(specs)}
-    d = d.withColumns(local)
-    cols = {"_first": F.row_number().over(w) == 1}
-    for i, (_, h, _) in enumerate(specs):
-        cols[f"_total{i}"] = _AGG[h](F.col(f"_val{i}")).over(whole)
-    if chunk_count(bounds, rows_per_chunk) == 1:
-        # Everything is one chunk: the in-chunk values are already the running values.
-        d = d.withColumns({o: F.col(f"_local{i}") for i, (_, _, o) in enumerate(specs)})
-        return d.drop("_chunk", *[f"_val{i}" for i in range(len(specs))],
-                      *[f"_local{i}" for i in range(len(specs))])
-    d = d.withColumns(cols)
-    ws = Window.partitionBy(*keys).orderBy("_chunk") if keys else Window.orderBy("_chunk")
-    ws = ws.rowsBetween(Window.unboundedPreceding, -1)
-    before = []
-    for i, (_, h, _) in enumerate(specs):
-        t = F.col(f"_total{i}")
-        b = {"sum": F.sum(t), "count": F.sum(t), "max": F.max(t), "last": F.last(t, ignorenulls=True)}[h]
-        before.append(b.over(ws).alias(f"_before{i}"))
-    summary = d.where("_first").select(*[F.col(c).alias("_s" + c) for c in part], *before)
-    cond = [F.col(c).eqNullSafe(F.col("_s" + c)) if c in keys else F.col(c) == F.col("_s" + c) for c in part]
-    j = d.join(summary, cond, how="inner").drop(*["_s" + c for c in part])
-    j = j.withColumns({o: _combine(h, F.col(f"_before{i}"), F.col(f"_local{i}"))
-                       for i, (_, h, o) in enumerate(specs)})
-    tmp = ["_chunk", "_first"] + [f"_{p}{i}" for i in range(len(specs)) for p in ("val", "local", "total", "before")]
-    return j.drop(*tmp)
+    part = [*(keys or []), "_chunk"]
+    values = {f"_val{i}": F.when(v.isNotNull(), F.lit(1)) if how == "count" else v
+              for i, (v, how, _) in enumerate(aggs)}
+    rows = in_order(df.withColumns(values), order, chunks)
+    totals = rows.groupBy(*part).agg(*[
+        (F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_at"))) if how == "last" else _aggregate(how, v)).alias(v)
+        for v, (_, how, _) in zip(values, aggs)])
+    earlier = Window.partitionBy(*part[:-1]).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    heads = totals.select(*part, F.lit(-1).cast("long").alias("_at"), *[
+        _aggregate(how, v).over(earlier).alias(v) for v, (_, how, _) in zip(values, aggs)])
+    so_far = Window.partitionBy(*part).orderBy("_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    out = {}
+    for v, (_, how, name) in zip(values, aggs):
+        running = _aggregate(how, v).over(so_far)
+        out[name] = F.coalesce(running, F.lit(0)) if how == "count" else running
+    return (rows.unionByName(heads, allowMissingColumns=True).withColumns(out)
+            .where(F.col("_at") >= 0).drop("_at", "_chunk", *values))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.running import position_bounds, running_aggregate
+from eventide.operators.running import running_aggregate
 from eventide.operators.windows import add_tumble, cumulate_from_steps, drop_late, hop_from_steps, micros
 from eventide.session import read_table
 from eventide.sources.lines import bid_quarantine, bids
@@ -83,18 +83,14 @@ def bid_window_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_suppliers(load_bids(spark, data_dir))
 
 
-def with_arrival_watermark(b: DataFrame, delay_us: int, bounds=None, rows_per_chunk: int | None = None) -> DataFrame:
+def with_arrival_watermark(b: DataFrame, delay_us: int) -> DataFrame:
     """Add ``wm``: the largest bid time among bids that arrived earlier, minus ``delay``."""
-    kw = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
-    r = running_aggregate(b, F.unix_micros("bidtime"), "max", order=[F.col("recv_seq")],
-                          position=F.col("recv_seq"), inclusive=False, out="_maxt", bounds=bounds, **kw)
+    r = running_aggregate(b, [(F.unix_micros("bidtime"), "max", "_maxt")], [F.col("recv_seq")], inclusive=False)
     return r.withColumn("wm", F.timestamp_micros(F.col("_maxt") - F.lit(delay_us))).drop("_maxt")
 
 
 def _kept_bids(spark: SparkSession, data_dir: str, size_us: int) -> DataFrame:
-    lines = read_table(spark, data_dir, "bid_lines")
-    bounds = position_bounds(lines, F.col("recv_seq"))
-    b = with_arrival_watermark(bids(lines), ONE_SEC, bounds)
+    b = with_arrival_watermark(load_bids(spark, data_dir), ONE_SEC)
     return drop_late(add_tumble(b, "bidtime", size_us), "window_end", "wm")
 
 
@@ -113,12 +109,9 @@ def bid_window_top_suppliers_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def bid_supplier_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid with its supplier's running price total and bid count in arrival order."""
-    lines = read_table(spark, data_dir, "bid_lines")
-    bounds = position_bounds(lines, F.col("recv_seq"))
-    b = bids(lines)
-    r = running_aggregate(b, None, None, order=[F.col("recv_seq")], position=F.col("recv_seq"),
-                          keys=["supplier_id"], bounds=bounds,
-                          aggs=[(F.col("price_dec"), "sum", "amt"), (F.lit(1), "count", "running_cnt")])
+    b = load_bids(spark, data_dir).select("recv_seq", "supplier_id", "price_dec")
+    r = running_aggregate(b, [(F.col("price_dec"), "sum", "amt"), (F.lit(1), "count", "running_cnt")],
+                          [F.col("recv_seq")], keys=["supplier_id"])
     return r.select("recv_seq", "supplier_id", F.col("price_dec").cast("double").alias("price"),
                     F.col("amt").cast("double").alias("running_amt"),
                     F.col("running_cnt").cast("long").alias("running_cnt"))

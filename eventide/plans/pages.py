@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.running import Bounds, position_bounds, running_aggregate
+from eventide.operators.running import running_aggregate
 from eventide.operators.windows import add_tumble, drop_late, hop_from_steps, micros
 from eventide.session import read_table, run_dir
 from eventide.sources.topic import page_events, page_quarantine
@@ -32,18 +32,9 @@ def _envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_events")
 
 
-def arrival_bounds(envelope: DataFrame) -> Bounds:
-    """Chunking bounds of the arrival position (record time in micros) from the raw records."""
-    return position_bounds(envelope, F.unix_micros("timestamp"))
-
-
-def with_watermark_trace(events: DataFrame, delay_us: int, bounds: Bounds,
-                         rows_per_chunk: int | None = None) -> DataFrame:
+def with_watermark_trace(events: DataFrame, delay_us: int) -> DataFrame:
     """Add ``wm``: the largest event time among strictly earlier arrivals, minus ``delay``."""
-    kw = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
-    r = running_aggregate(events, F.unix_micros("rt"), "max", order=arrival_order(),
-                          position=F.unix_micros("rec_ts"), inclusive=False, out="_maxrt",
-                          bounds=bounds, **kw)
+    r = running_aggregate(events, [(F.unix_micros("rt"), "max", "_maxrt")], arrival_order(), inclusive=False)
     return r.withColumn("wm", F.timestamp_micros(F.col("_maxrt") - F.lit(delay_us))).drop("_maxrt")
 
 
@@ -64,7 +55,7 @@ def page_event_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded event with the 1 s-delay watermark in force when it arrived."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"), arrival_bounds(env))
+    t = with_watermark_trace(d, micros(1, "s"))
     return t.select("partition", "offset", "guid", "event_id", "page_id", "rt", "wm")
 
 
@@ -72,7 +63,7 @@ def page_event_monotonic_watermark(spark: SparkSession, data_dir: str) -> DataFr
     """Watermark 1 ms behind the largest event time seen so far, and whether each event is late."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "ms"), arrival_bounds(env))
+    t = with_watermark_trace(d, micros(1, "ms"))
     late = F.coalesce(F.col("wm").isNotNull() & (F.col("rt") <= F.col("wm")), F.lit(False))
     return t.select("partition", "offset", "guid", "rt", "wm", late.alias("late"))
 
@@ -97,7 +88,7 @@ def event_type_minute_counts_late_drop(spark: SparkSession, data_dir: str) -> Da
     """Per event id and one-minute window, events not dropped as late by a 1 s watermark."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"), arrival_bounds(env))
+    t = with_watermark_trace(d, micros(1, "s"))
     kept = drop_late(add_tumble(t, "rt", micros(1, "min")), "window_end", "wm")
     return kept.groupBy("window_start", "window_end", "event_id").agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -107,7 +98,7 @@ def page_event_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
     watermark drops as late (a monitoring view of how late the feed runs)."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"), arrival_bounds(env))
+    t = with_watermark_trace(d, micros(1, "s"))
     t = add_tumble(t, "rt", micros(1, "min"))
     dropped = F.col("wm").isNotNull() & (F.col("window_end") <= F.col("wm"))
     h = add_tumble(t, "rt", micros(1, "h"), "hour_start", "_he")
@@ -156,8 +147,8 @@ def page_visitor_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its visitor's running event count in arrival order."""
     env = _envelope(spark, data_dir)
     d = page_events(env).where(F.col("guid").isNotNull())
-    r = running_aggregate(d, F.lit(1), "count", order=arrival_order(), position=F.unix_micros("rec_ts"),
-                          keys=["guid"], out="running_cnt", bounds=arrival_bounds(env))
+    r = running_aggregate(d.select("partition", "offset", "guid", "rec_ts"), [(F.lit(1), "count", "running_cnt")],
+                          arrival_order(), keys=["guid"])
     return r.select("partition", "offset", "guid", F.col("running_cnt").cast("long").alias("running_cnt"))
 
 

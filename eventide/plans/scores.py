@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.intervals import levels_for, stab_top_n
 from eventide.operators.ranking import top_n
-from eventide.operators.running import Bounds, position_bounds, running_aggregate
+from eventide.operators.running import running_aggregate
 from eventide.session import cut_lineage, read_table, run_dir
 from eventide.sinks import upsert
 from eventide.sources.changelog import change_rows, once_per_lsn, row_key, snapshot
@@ -120,7 +120,7 @@ def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
 
 
-def group_total_versions(changes: DataFrame, bounds: Bounds) -> DataFrame:
+def group_total_versions(changes: DataFrame) -> DataFrame:
     """Per (gender, name) group, its state after each log position that changes it.
 
     Returns gender, name, lsn, next_lsn (NULL if last), cnt (rows), nn (non-NULL scores),
@@ -130,9 +130,9 @@ def group_total_versions(changes: DataFrame, bounds: Bounds) -> DataFrame:
     c = c.withColumns({"_alive": F.col("op") != "d",
                        "_img": F.when(F.col("op") != "d", F.col("after"))})
     # The row an id held before this record: last image of the same id earlier in the log.
-    c = running_aggregate(c, F.struct(F.col("_alive").alias("alive"), F.col("_img").alias("img")), "last",
-                          order=[F.col("lsn")], position=F.col("lsn"), keys=["_key"], inclusive=False,
-                          out="_prev", bounds=bounds)
+    image = F.struct(F.col("_alive").alias("alive"), F.col("_img").alias("img"))
+    c = running_aggregate(c.select("lsn", "_key", "_alive", "_img"), [(image, "last", "_prev")], [F.col("lsn")],
+                          keys=["_key"], inclusive=False)
 
     def delta(img: str, sign: int) -> list[Column]:
         score = F.col(f"{img}.score").cast(EXACT)
@@ -145,25 +145,22 @@ def group_total_versions(changes: DataFrame, bounds: Bounds) -> DataFrame:
     ev = (minus.unionByName(plus).where(F.col("gender").isNotNull())
           .groupBy("gender", "name", "lsn")
           .agg(F.sum("d_amt").alias("d_amt"), F.sum("d_cnt").alias("d_cnt"), F.sum("d_nn").alias("d_nn")))
-    g = running_aggregate(ev, None, None, order=[F.col("lsn")], position=F.col("lsn"),
-                          keys=["gender", "name"], bounds=bounds,
-                          aggs=[(F.col("d_amt"), "sum", "amt"), (F.col("d_cnt"), "sum", "cnt"),
-                                (F.col("d_nn"), "sum", "nn")])
-    rev = Bounds(-bounds.hi, -bounds.lo, bounds.rows)
-    g = running_aggregate(g, F.col("lsn"), "last", order=[F.col("lsn").desc()], position=-F.col("lsn"),
-                          keys=["gender", "name"], inclusive=False, out="next_lsn", bounds=rev)
+    g = running_aggregate(ev, [(F.col("d_amt"), "sum", "amt"), (F.col("d_cnt"), "sum", "cnt"),
+                               (F.col("d_nn"), "sum", "nn")], [F.col("lsn")], keys=["gender", "name"])
+    g = running_aggregate(g, [(F.col("lsn"), "last", "next_lsn")], [F.col("lsn").desc()],
+                          keys=["gender", "name"], inclusive=False)
     return g.select("gender", "name", "lsn", "next_lsn", "cnt", "nn", "amt")
 
 
 def score_top2_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows of the top-two-per-gender result, applying the log one record at a time."""
     changes = _changes(spark, data_dir)
-    bounds = position_bounds(changes, F.col("lsn"))
-    lo = bounds.lo
-    span = bounds.hi - lo + 2
+    ends = changes.agg(F.coalesce(F.min("lsn"), F.lit(0)).alias("lo"), F.coalesce(F.max("lsn"), F.lit(0)).alias("hi")).first()
+    lo = ends["lo"]
+    span = ends["hi"] - lo + 2
     levels = levels_for(span)
     # The group versions feed both the intervals and the query points: materialise once.
-    versions = cut_lineage(group_total_versions(changes, bounds))
+    versions = cut_lineage(group_total_versions(changes))
     intervals = versions.where(F.col("cnt") > 0).select(
         "gender", "name",
         (F.col("lsn") - F.lit(lo)).alias("_start"),

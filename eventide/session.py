@@ -89,15 +89,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     ensure_utc(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    A large input already comes in many splits and is left alone; a table stored as one
-    Parquet row group would otherwise run its heavy per-row work in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

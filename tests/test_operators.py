@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.operators.intervals import levels_for, stab_top_n
-from eventide.operators.running import running_aggregate
+from eventide.operators.running import in_order, running_aggregate
 
 
 def _rows(n, seed):
@@ -42,13 +42,28 @@ def test_chunked_running_aggregate_equals_brute_force(spark):
     for how in ["sum", "count", "max", "last"]:
         for keyed in (False, True):
             for inclusive in (True, False):
-                r = running_aggregate(df, F.col("v"), how, order=[F.col("pos"), F.col("id")], position=F.col("pos"),
-                                      keys=["k"] if keyed else None, inclusive=inclusive, out="o",
-                                      rows_per_chunk=13)
+                r = running_aggregate(df, [(F.col("v"), how, "o")], [F.col("pos"), F.col("id")],
+                                      keys=["k"] if keyed else None, inclusive=inclusive, chunks=23)
                 got = {x.id: x.o for x in r.collect()}
                 assert got == _brute(rows, how, keyed, inclusive), (how, keyed, inclusive)
 
 
+def test_chunks_stay_balanced_with_a_stray_time_and_a_shared_one(spark):
+    # One position far below the others, and one that 4,000 of 10,000 rows share.
+    df = spark.range(10_000).selectExpr("id", "CASE WHEN id = 0 THEN -1000000000000 WHEN id < 4000 THEN 5 ELSE id END AS pos")
+    sizes = [r["count"] for r in in_order(df, [F.col("pos"), F.col("id")], 10).groupBy("_chunk").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 2_000
+
+
+def test_running_aggregate_reads_its_input_once_and_sorts_no_table_in_one_task(spark, tables):
+    source = tables(t=spark.range(100).selectExpr("id", "id % 7 AS k"))
+    df = spark.read.parquet(source + "/t.parquet")
+    r = running_aggregate(df, [(F.col("k"), "sum", "o")], [F.col("id")])
+    plan = r._jdf.queryExecution().executedPlan().toString()
+    assert source not in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    assert [x.o for x in r.orderBy("id").collect()][:4] == [0, 1, 3, 6]
+
+
 def test_stab_top_n_equals_brute_force(spark):
     rnd = random.Random(3)
     intervals = []

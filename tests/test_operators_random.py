@@ -57,7 +57,7 @@ def test_asof_join_equals_brute_force_across_chunks(spark):
     vdf = spark.createDataFrame(versions, "k string, lsn bigint, t timestamp, gone boolean, v double")
     fdf = spark.createDataFrame(facts, "id bigint, k string, ft timestamp")
     j = asof_join(fdf, vdf, "k", F.col("ft"), F.col("t"), F.col("lsn"), F.struct("gone", "v"), out="p",
-                  rows_per_chunk=17)
+                  chunks=17)
     got = {r.id: (None if r.p is None or r.p.gone else r.p.v) for r in j.collect()}
     want = {}
     for i, k, ft in facts:

@@ -1,6 +1,6 @@
 """Shared-folder handling: jobs write under the session's checkpoint folder."""
 
-from eventide.session import cut_lineage, run_dir, shared_dir, spread
+from eventide.session import cut_lineage, run_dir, shared_dir
 
 
 def test_run_dirs_live_under_the_checkpoint_folder(spark):
@@ -15,10 +15,3 @@ def test_cut_lineage_reads_back_the_same_rows(spark):
     cut = cut_lineage(df, "t")
     assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
     assert "Scan parquet" in cut._jdf.queryExecution().executedPlan().toString()
-
-
-def test_spread_only_when_too_few_splits(spark):
-    one = spark.range(10).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(10).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
