@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import band_join, prefixed, window_join, window_not_in_join, window_semi_join
-from eventide.session import read_table
+from eventide.session import read_table, run_dir
+from eventide.streaming.joins import apply_changes, read_changes, start_left_join_changelog
+from eventide.streaming.loads import table_stream
 
 COLS = ["f0", "f1", "f2"]
 TEN_SECONDS_MS = 10_000
@@ -40,12 +42,22 @@ def feed_regular_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular_join(*_sides(spark, data_dir), "left")
 
 
+def _run_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Both feeds read as streams until caught up; returns the change log they gave.
+    target = run_dir(spark, "feed_left_join")
+    start_left_join_changelog(table_stream(spark, data_dir, "left_feed"), table_stream(spark, data_dir, "right_feed"),
+                              target, target + "_checkpoint").awaitTermination()
+    return read_changes(spark, target)
+
+
 def feed_left_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final result of the retracting streaming left join: equal to the regular left join.
+    """Rows that the streaming left join leaves once every retraction is applied."""
+    return apply_changes(_run_left_join(spark, data_dir))
 
-    ``streaming.joins.retracting_left_join`` runs it as a stream emitting the change log.
-    """
-    return regular_join(*_sides(spark, data_dir), "left")
+
+def feed_left_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the streaming left join: padded rows, their withdrawal, and joined rows."""
+    return _run_left_join(spark, data_dir)
 
 
 def feed_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +114,16 @@ FEED_REGULAR_INNER_JOIN_SQL = _PAIRS + "FROM left_feed l JOIN right_feed r ON l.
 FEED_REGULAR_LEFT_JOIN_SQL = _PAIRS + "FROM left_feed l LEFT JOIN right_feed r ON l.f0 = r.f0"
 FEED_LEFT_JOIN_STREAM_SQL = FEED_REGULAR_LEFT_JOIN_SQL
 
+FEED_LEFT_JOIN_CHANGELOG_SQL = """
+WITH first_match AS (SELECT f0, min(f2) AS first_f2 FROM right_feed WHERE f0 IS NOT NULL GROUP BY f0),
+m AS (SELECT l.f0 AS l_f0, l.f1 AS l_f1, l.f2 AS l_f2, first_f2 FROM left_feed l LEFT JOIN first_match f ON l.f0 = f.f0)
+SELECT greatest(l.f2, r.f2) AS _seq, '+I' AS _op, l.f0 AS l_f0, l.f1 AS l_f1, l.f2 AS l_f2,
+       r.f0 AS r_f0, r.f1 AS r_f1, r.f2 AS r_f2
+FROM left_feed l JOIN right_feed r ON l.f0 = r.f0
+UNION ALL SELECT l_f2, '+I', l_f0, l_f1, l_f2, NULL, NULL, NULL FROM m WHERE first_f2 IS NULL OR l_f2 <= first_f2
+UNION ALL SELECT first_f2, '-D', l_f0, l_f1, l_f2, NULL, NULL, NULL FROM m WHERE l_f2 <= first_f2
+"""
+
 FEED_INTERVAL_JOIN_SQL = """
 SELECT l.f0 AS l_f0, l.f1 AS l_f1, l.f2 AS l_f2, r.f0 AS r_f0, r.f1 AS r_f1
 FROM left_feed l JOIN right_feed r ON l.f0 = r.f0 AND l.f2 BETWEEN r.f2 - 2000 AND r.f2

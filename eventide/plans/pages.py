@@ -8,7 +8,7 @@ visitor is processed by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
@@ -152,6 +152,41 @@ def page_visitor_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("partition", "offset", "guid", F.col("running_cnt").cast("long").alias("running_cnt"))
 
 
+SESSION_GAP = micros(30, "min")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's sessions, ended by more than 30 minutes without an event.
+
+    The previous event and the session's start are running values in time order, so a very
+    active visitor's events are spread over many tasks.
+    """
+    d = page_events(_envelope(spark, data_dir), require_time=True).where(F.col("guid").isNotNull())
+    rt = F.unix_micros("rt")
+    d = running_aggregate(d.select("guid", "page_id", "rt"), [(rt, "last", "_before")], [F.col("rt")],
+                          keys=["guid"], inclusive=False)
+    opens = F.col("_before").isNull() | (rt - F.col("_before") > F.lit(SESSION_GAP))
+    d = d.withColumn("_opens", F.when(opens, F.col("rt"))).drop("_before")
+    # Of events at one time, the one that opens the session comes first.
+    d = running_aggregate(d, [(F.col("_opens"), "max", "session_start")],
+                          [F.col("rt"), F.col("_opens").asc_nulls_last()], keys=["guid"])
+    per_page = d.groupBy("guid", "session_start", "page_id").agg(F.max("rt").alias("_end"), F.count(F.lit(1)).alias("_n"))
+    return per_page.groupBy("guid", "session_start").agg(
+        F.max("_end").alias("session_end"), F.sum("_n").alias("views"), F.count("page_id").alias("pages"))
+
+
+def visitor_daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many came back on each later day."""
+    d = page_events(_envelope(spark, data_dir), require_time=True).where(F.col("guid").isNotNull())
+    days = d.select("guid", F.to_date("rt").alias("day")).distinct()
+    # After the distinct a visitor has one row per day at most.
+    seen = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("guid")))
+    counts = seen.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(
+        F.count(F.lit(1)).alias("visitors"))
+    # The whole cohort is there on its first day.
+    return counts.withColumn("cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day")))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 DECODED_PAGE_EVENTS_SQL = r"""
 e AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM page_events),
@@ -252,3 +287,20 @@ SELECT time_bucket(INTERVAL 1 HOUR, rt) AS window_start, page_id, count(*) AS vi
        count(DISTINCT guid) AS exact_visitors
 FROM d WHERE rt IS NOT NULL AND page_id IS NOT NULL GROUP BY 1, 2
 """
+
+VISITOR_SESSIONS_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + """
+, g AS (SELECT guid, page_id, rt, lag(rt) OVER (PARTITION BY guid ORDER BY rt) AS before
+        FROM d WHERE guid IS NOT NULL AND rt IS NOT NULL),
+s AS (SELECT guid, page_id, rt, max(CASE WHEN before IS NULL OR rt - before > INTERVAL 30 MINUTE THEN rt END)
+             OVER (PARTITION BY guid ORDER BY rt RANGE UNBOUNDED PRECEDING) AS session_start FROM g)
+SELECT guid, session_start, max(rt) AS session_end, count(*) AS views, count(DISTINCT page_id) AS pages
+FROM s GROUP BY 1, 2
+"""
+
+VISITOR_DAILY_RETENTION_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + """
+, days AS (SELECT DISTINCT guid, CAST(rt AS DATE) AS day FROM d WHERE guid IS NOT NULL AND rt IS NOT NULL),
+c AS (SELECT guid, min(day) AS cohort_day FROM days GROUP BY guid),
+size AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT c.cohort_day, CAST(days.day - c.cohort_day AS INTEGER) AS day_no, count(*) AS visitors, any_value(cohort_size) AS cohort_size
+FROM days JOIN c USING (guid) JOIN size ON size.cohort_day = c.cohort_day GROUP BY 1, 2
+"""

@@ -3,27 +3,27 @@
 * ``time_bounded_join``: Spark's stream-stream inner join with a time-range condition and
   watermarks on both sides, so buffered rows are evicted once no future row can match
   (this bounds state for the interval join and the one-hour retention join);
-* ``retracting_left_join``: an unbounded left join emitted as a change log. Spark rejects
-  an outer stream-stream join without a time bound, so the join is kept per key in
-  ``transformWithStateInPandas``: an unmatched left row is emitted at once padded with
-  NULLs, and when the key's first right row arrives the padded rows are deleted and the
-  joined rows inserted. State holds the key's rows (optionally with a time-to-live).
+* ``start_left_join_changelog``: an unbounded left join emitted as a change log. Spark rejects
+  an outer stream-stream join without a time bound, so each micro-batch joins its rows with
+  the stored rows of earlier ones: an unmatched left row is emitted at once padded with NULLs,
+  and when the key's first right row arrives the padded rows are withdrawn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StreamingQuery
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-CHANGE_SCHEMA = ("_op string, l_f0 string, l_f1 string, l_f2 bigint, "
-                 "r_f0 string, r_f1 string, r_f2 bigint")
-_COLS = ["_op", "l_f0", "l_f1", "l_f2", "r_f0", "r_f1", "r_f2"]
-_ROW = "f1 string, f2 bigint"
+from eventide.streaming.loads import batch_folder_writer
+
+_FEED = ["f0", "f1", "f2"]
+FEED_SCHEMA = "f0 string, f1 string, f2 bigint"
+JOINED_TYPES = {"l_f0": "string", "l_f1": "string", "l_f2": "bigint",
+                "r_f0": "string", "r_f1": "string", "r_f2": "bigint"}
+JOINED = list(JOINED_TYPES)
 
 
 def time_bounded_join(left: DataFrame, right: DataFrame, lower_ms: int, upper_ms: int,
@@ -46,90 +46,69 @@ def time_bounded_join(left: DataFrame, right: DataFrame, lower_ms: int, upper_ms
     return j.drop("l_t", "r_t")
 
 
-def _native(rows: pd.DataFrame) -> list[tuple]:
-    # (f1, f2) tuples of plain Python values, as list state stores them.
-    return [(None if pd.isna(a) else str(a), None if pd.isna(b) else int(b))
-            for a, b in rows.itertuples(index=False, name=None)]
-
-
-class RetractingLeftJoin(StatefulProcessor):
-    """Per key: buffer left and right rows, emit +I / -D change rows of the left join."""
-
-    def __init__(self, ttl_ms: int | None = None):
-        self.ttl_ms = ttl_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.left = handle.getListState("left", _ROW, self.ttl_ms)
-        self.right = handle.getListState("right", _ROW, self.ttl_ms)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        batch = pd.concat(list(rows), ignore_index=True)
-        # Columns arrive in input order: f0, bucket, f1, f2, side.
-        side, vals = batch.iloc[:, 4], batch.iloc[:, [2, 3]]
-        new_l = _native(vals[side == "L"])
-        new_r = _native(vals[side == "R"])
-        old_l = list(self.left.get()) if self.left.exists() else []
-        old_r = list(self.right.get()) if self.right.exists() else []
-        out = []
-        if new_r:
-            if not old_r:
-                out += [("-D", k, f1, f2, None, None, None) for f1, f2 in old_l]
-            out += [("+I", k, lf1, lf2, k, rf1, rf2) for lf1, lf2 in old_l for rf1, rf2 in new_r]
-        all_r = old_r + new_r
-        for lf1, lf2 in new_l:
-            if all_r:
-                out += [("+I", k, lf1, lf2, k, rf1, rf2) for rf1, rf2 in all_r]
-            else:
-                out.append(("+I", k, lf1, lf2, None, None, None))
-        if new_l:
-            self.left.appendList(new_l)
-        if new_r:
-            self.right.appendList(new_r)
-        frame = pd.DataFrame(out, columns=_COLS)
-        for c in ("l_f2", "r_f2"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
-
-    def close(self) -> None:
-        pass
-
-
-def retracting_left_join(left: DataFrame, right: DataFrame, ttl_ms: int | None = None,
-                         salt_buckets: int = 4) -> DataFrame:
-    """Change log (``_op`` +I / -D) of the left join of two keyed streams on f0.
-
-    Needs the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). A
-    left row with a NULL key never matches and is emitted padded at once, without state.
-    State is keyed by (f0, bucket): left rows go to one of ``salt_buckets`` buckets by a
-    hash of the row and right rows are copied to every bucket, so each bucket still sees
-    every match of the key while a hot key's left rows are split over several groups.
+def start_left_join_changelog(left: DataFrame, right: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Write the change log of the left join of two keyed streams on f0 under ``target``.
+
+    An arriving left row gives its joined rows or, without a match so far, a row padded with
+    NULLs; a key's first right row withdraws that key's padded rows (``-D``). ``_seq`` is the f2
+    of the row whose arrival caused the change. Rows arrive by micro-batch, then f2, left first.
+
+    Rows read so far are kept as a table, and each batch joins its new rows with it, so Spark
+    can split a hot key over tasks. Both folders are written by batch id and only earlier
+    batches are read back: a replayed batch replaces its own output.
     """
-    spark = left.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    buckets = F.array(*[F.lit(i) for i in range(salt_buckets)])
-    lt = left.where(F.col("f0").isNotNull()).select(
-        "f0", F.pmod(F.xxhash64("f1", "f2"), F.lit(salt_buckets)).cast("int").alias("bucket"),
-        "f1", "f2", F.lit("L").alias("side"))
-    rt = right.where(F.col("f0").isNotNull()).select(
-        "f0", F.explode(buckets).alias("bucket"), "f1", "f2", F.lit("R").alias("side"))
-    tagged = lt.unionByName(rt)
-    joined = tagged.groupBy("f0", "bucket").transformWithStateInPandas(
-        statefulProcessor=RetractingLeftJoin(ttl_ms), outputStructType=CHANGE_SCHEMA, outputMode="Append",
-        timeMode="ProcessingTime" if ttl_ms else "None")
-    unkeyed = left.where(F.col("f0").isNull()).select(
-        F.lit("+I").alias("_op"), F.col("f0").alias("l_f0"), F.col("f1").alias("l_f1"), F.col("f2").alias("l_f2"),
-        F.lit(None).cast("string").alias("r_f0"), F.lit(None).cast("string").alias("r_f1"),
-        F.lit(None).cast("long").alias("r_f2"))
-    return joined.unionByName(unkeyed)
+    feed, changes = os.path.join(target, "rows"), os.path.join(target, "changes")
+    tagged = left.select(F.lit("L").alias("side"), *_FEED).unionByName(right.select(F.lit("R").alias("side"), *_FEED))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_folder_writer(feed)(batch, batch_id)
+        seen = (batch.sparkSession.read.schema(f"side string, {FEED_SCHEMA}, batch_id long").parquet(feed)
+                .where(F.col("batch_id") <= batch_id).withColumn("new", F.col("batch_id") == batch_id))
+        batch_folder_writer(changes)(_left_join_changes(seen), batch_id)
+
+    return (tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def _left_join_changes(seen: DataFrame) -> DataFrame:
+    """Changes that the rows marked ``new`` cause, given all rows seen so far."""
+    lt = seen.where("side = 'L'").select(*[F.col(c).alias("l_" + c) for c in [*_FEED, "new"]])
+    rt = seen.where("side = 'R'").select(*[F.col(c).alias("r_" + c) for c in [*_FEED, "new"]])
+    same_key = F.col("l_f0") == F.col("r_f0")
+    # New left rows meet all right rows; earlier left rows meet only the new right rows.
+    pairs = (lt.where("l_new").join(rt, same_key)
+             .unionByName(lt.where("NOT l_new").join(rt.where("r_new"), same_key)))
+    arrival = (F.when(~F.col("r_new"), F.col("l_f2")).when(~F.col("l_new"), F.col("r_f2"))
+               .otherwise(F.greatest("l_f2", "r_f2")))
+    joined = pairs.select(arrival.alias("_seq"), F.lit("+I").alias("_op"), *JOINED)
+
+    first = rt.where(F.col("r_f0").isNotNull()).groupBy("r_f0").agg(
+        F.every("r_new").alias("first_is_new"), F.min("r_f2").alias("first_f2"))
+    met = lt.join(first, same_key, "left")
+    # The left row was there before its key's first right row, which came in this batch.
+    waited = F.col("first_is_new") & (~F.col("l_new") | (F.col("l_f2") <= F.col("first_f2")))
+    padding = [F.col(c) if c.startswith("l_") else F.lit(None).cast(t).alias(c) for c, t in JOINED_TYPES.items()]
+    padded = met.where(F.col("l_new") & (F.col("r_f0").isNull() | waited)).select(
+        F.col("l_f2").alias("_seq"), F.lit("+I").alias("_op"), *padding)
+    withdrawn = met.where(waited).select(F.col("first_f2").alias("_seq"), F.lit("-D").alias("_op"), *padding)
+    return joined.unionByName(padded).unionByName(withdrawn)
+
+
+def read_changes(spark: SparkSession, target: str) -> DataFrame:
+    """The change log written by ``start_left_join_changelog``."""
+    return spark.read.parquet(os.path.join(target, "changes")).select("_seq", "_op", *JOINED)
 
 
 def apply_changes(changes: DataFrame) -> DataFrame:
-    """Fold a +I / -D change log of whole rows into the rows it leaves (with multiplicity)."""
-    cols = _COLS[1:]
-    net = changes.groupBy(*cols).agg(F.sum(F.when(F.col("_op") == "+I", 1).otherwise(-1)).alias("_n"))
-    return net.where(F.col("_n") > 0).select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
-                                             .alias("_one")).drop("_one")
+    """The rows that a left join's change log leaves, with multiplicity.
+
+    Joined rows are never withdrawn, so only padded rows are grouped.
+    """
+    matched = F.col("r_f0").isNotNull()
+    net = changes.where(~matched).groupBy(*JOINED).agg(
+        F.sum(F.when(F.col("_op") == "+I", 1).otherwise(-1)).cast("int").alias("_n"))
+    left_over = net.where("_n > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return changes.where(matched).select(*JOINED).unionByName(left_over.select(*JOINED))
 
 
 def window_join_stream(left: DataFrame, right: DataFrame, size: str, delay: str, how: str) -> DataFrame:

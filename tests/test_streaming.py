@@ -41,14 +41,13 @@ def _run_to_parquet(df, target, checkpoint, mode="append"):
     q.awaitTermination()
 
 
-def test_retracting_left_join_settles_to_batch_left_join(spark, tmp_path):
+def test_left_join_changes_over_batches_settle_to_the_batch_join(spark, tmp_path):
     ls = _split(spark, "left_feed", ODD, str(tmp_path / "l"), 3, "f2")
     rs = _split(spark, "right_feed", ODD, str(tmp_path / "r"), 3, "f2")
-    left = _file_stream(spark, ls, str(tmp_path / "l"))
-    right = _file_stream(spark, rs, str(tmp_path / "r"))
-    changes = sjoins.retracting_left_join(left, right)
-    _run_to_parquet(changes, str(tmp_path / "out"), str(tmp_path / "ck"))
-    log = spark.read.parquet(str(tmp_path / "out"))
+    sjoins.start_left_join_changelog(_file_stream(spark, ls, str(tmp_path / "l")),
+                                     _file_stream(spark, rs, str(tmp_path / "r")),
+                                     str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    log = sjoins.read_changes(spark, str(tmp_path / "out"))
     assert log.where("_op = '-D'").count() > 0
     final = sjoins.apply_changes(log)
     cols = ["l_f0", "l_f1", "l_f2", "r_f0", "r_f1", "r_f2"]
@@ -372,3 +371,48 @@ def test_event_minute_counts_stream_equals_batch_without_late_rows(spark, tmp_pa
     cols = ["window_start", "window_end", "event_id", "cnt"]
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(want, cols))
     assert ok, msg
+
+
+def test_spend_sink_stream_restarts_keeps_empty_days_and_commits_by_the_clock(spark, tmp_path):
+    import datetime as dt
+
+    from eventide.plans import spend
+
+    def land(lines):
+        rows = [(i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, "recv_seq long, line string").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "spend_lines.parquet"))
+
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run(at):
+        spend.start_spend_sink_stream(spark, str(tmp_path), out, ck, available_now=True,
+                                      clock=lambda: at).awaitTermination()
+
+    def read():
+        return sorted(tuple(r) for r in spend.read_spend_sink(spark, out).collect())
+
+    # Lines made up for this test: a repeated one, an empty dt, a name that needs escaping, a bad amount.
+    land(["u1,1.5,2026-03-05,17", "u1,1.5,2026-03-05,17", "u2,2,,18", "u3,3,a/b=c,19", "u4,x,2026-03-05,17"])
+    run(now)
+    first = [("u1", 1.5, "2026-03-05", "17")] * 2 + [("u2", 2.0, "", "18"), ("u3", 3.0, "a/b=c", "19")]
+    assert read() == first
+    assert [r.line for r in spark.read.parquet(out + "_quarantine").collect()] == ["u4,x,2026-03-05,17"]
+    assert not [d for d, _, files in os.walk(out) if "_SUCCESS" in files and "hour=" in d]
+
+    land(["u5,5,2026-03-06,20"])
+    run(now + dt.timedelta(hours=1))
+    assert read() == first + [("u5", 5.0, "2026-03-06", "20")]
+    report = {(r.dt, r.hour): r.committed for r in spend.partition_report(spark, out).collect()}
+    assert report == {("2026-03-05", "17"): True, ("", "18"): True, ("a/b=c", "19"): True, ("2026-03-06", "20"): False}
+    marked = {d for d, _, files in os.walk(out) if "_SUCCESS" in files and "hour=" in d}
+    assert len(marked) == 3 and all(any(f.startswith("batch_id=") for f in os.listdir(d)) for d in marked)
+
+
+def test_spend_sink_of_no_lines_is_empty(spark, tables):
+    from eventide.plans import spend
+
+    folder = tables(spend_lines=spark.createDataFrame([], "recv_seq long, line string"))
+    assert spend.spend_partitioned_json_sink(spark, folder).collect() == []
+    assert spend.spend_partition_commit(spark, folder).collect() == []
