@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.operators.running import running_aggregate
-from eventide.operators.windows import add_tumble, drop_late, hop_from_steps, micros
+from eventide.operators.windows import add_tumble, drop_late, micros
 from eventide.session import read_table, run_dir
 from eventide.sources.topic import page_events, page_quarantine
 
@@ -114,14 +114,36 @@ def _distinct_visitor_counts(rows: DataFrame, group: list[str], count_name: str,
 
 
 def event_type_counts_hop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and distinct visitors per event id in ten-minute windows sliding every minute."""
+    """Events and distinct visitors per event id in ten-minute windows sliding every minute.
+
+    An event in minute m lies in the windows that start in minutes m - 9 to m. Instead of a copy
+    per window, it adds to the counts where these begin and takes away where they end; a
+    visitor adds only the windows that the same visitor's previous minute doesn't cover. The
+    changes are summed per event id and minute before the shuffle, and their running sum is
+    the count.
+    """
     d = page_events(_envelope(spark, data_dir), require_time=True)
+    minute = (F.unix_seconds("step") / 60).cast("long")
     steps = (add_tumble(d, "rt", micros(1, "min"), "step", "_se")
-             .groupBy("step", "event_id", "guid").agg(F.count(F.lit(1)).alias("_n")))
-    hops = hop_from_steps(steps, "step", micros(1, "min"), micros(10, "min"))
-    per_guid = hops.groupBy("window_start", "window_end", "event_id", "guid").agg(F.sum("_n").alias("_n"))
-    return per_guid.groupBy("window_start", "window_end", "event_id").agg(
-        F.sum("_n").cast("long").alias("cnt"), F.count("guid").alias("visitors"))
+             .groupBy("event_id", "guid", minute.alias("m")).agg(F.count(F.lit(1)).alias("n")))
+    before = F.lag("m").over(Window.partitionBy("event_id", "guid").orderBy("m"))
+    steps = steps.withColumns({"fresh": F.greatest(F.col("m") - 9, before + 1),
+                               "v": F.when(F.col("guid").isNotNull(), 1).otherwise(0)})
+    none = F.lit(0).cast("long")
+    change = F.explode(F.array(
+        F.struct((F.col("m") - 9).alias("at"), F.col("n").alias("events"), F.lit(0).alias("visitors")),
+        F.struct(F.col("fresh").alias("at"), none.alias("events"), F.col("v").alias("visitors")),
+        F.struct((F.col("m") + 1).alias("at"), (-F.col("n")).alias("events"), (-F.col("v")).alias("visitors"))))
+    changes = steps.select("event_id", change.alias("c")).groupBy("event_id", "c.at").agg(
+        F.sum("c.events").alias("events"), F.sum("c.visitors").alias("visitors"))
+    # One row per event id and minute at most.
+    in_time = Window.partitionBy("event_id").orderBy("at")
+    counts = changes.select("event_id", "at", F.lead("at").over(in_time).alias("until"),
+                            F.sum("events").over(in_time).alias("cnt"), F.sum("visitors").over(in_time).alias("visitors"))
+    each = F.explode(F.sequence(F.col("at"), F.col("until") - 1))
+    windows = counts.where("cnt > 0").withColumn("at", each).withColumn("window_start", F.timestamp_seconds(F.col("at") * 60))
+    return windows.select("window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+                          "event_id", "cnt", "visitors")
 
 
 def top_pages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
