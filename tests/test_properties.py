@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from eventide.sinks.files import FILE_BYTES
 from eventide.plans import pages, persons, spend, students
 from eventide.plans.pages import PAGE_HOURLY_VISITORS_EXACT_SQL
 from eventide.plans.persons import NICK_DISTINCT_USERS_EXACT_SQL
@@ -55,7 +56,7 @@ def test_rolled_files_hold_every_good_line(spark):
     files = spend.spend_file_rolling(spark, d).collect()
     good = parse_spend(spark.read.parquet(f"{d}/spend_lines.parquet")).count()
     assert sum(r.rows for r in files) == good
-    assert all(r.approx_bytes <= spend.FILE_TARGET_BYTES for r in files)
+    assert all(r.approx_bytes <= FILE_BYTES for r in files)
 
 
 def test_upper_function_is_callable_from_sql(spark):
