@@ -2,9 +2,10 @@
 
 Two Markov models of character pairs, one of random strings and one of ordinary
 identifiers, are trained from labelled samples. A long run of key characters is reported
-when the random model explains it better by more than a calibrated margin. Everything is
-built-in column functions; positions come from the lengths of matches and of the text
-between them.
+when the random model explains it better by more than a calibrated margin. In other runs,
+such as a long path that ends in a token, every stretch that looks random is reported.
+Everything is built-in column functions; positions come from the lengths of matches and of
+the text between them.
 """
 
 from __future__ import annotations
@@ -23,14 +24,20 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-# Runs that the models score.
-RUN = r"[A-Za-z0-9+/_=-]{16,}"
+# Runs that the models score, and the least length of a random string in them.
+LEAST = 16
+RUN = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
 # Documents whose words are the labelled sample of ordinary identifiers, at most.
 SAMPLE = 2_000
 # A secret must score above this share of the ordinary identifiers by the margin. The rest
 # leaves room for random strings that hide among the sampled words.
 ORDINARY = 0.99
 MARGIN = 0.1
+# A stretch of a run must be this many times likelier random, and so much ordinary text ends it.
+SURE = math.log(1_000)
+# What a pair with one of the characters +/_=- counts in a stretch: beside a random string they
+# must not draw in ordinary parts.
+BREAK = -1.0
 CODES = 128
 # Weight of a character's own frequency against that of its pairs.
 BACKOFF = 20
@@ -66,6 +73,55 @@ def score(run: Column, ratios: Column) -> Column:
     return F.aggregate(pairs(run), F.lit(0.0), lambda a, p: a + F.get(ratios, p), lambda a: a / (F.length(run) - 1))
 
 
+def stretches(run: Column, ratios: Column, threshold: float) -> Column:
+    """Start and end of all parts of a run that look random, however long the rest of it is.
+
+    A stretch begins where the sum of the ratios above ``threshold`` starts to rise by more than
+    ``SURE``, and ends at its peak before it falls by as much. It is widened to the next of the
+    characters ``+/_=-`` on both sides, since the ends of a random string can look ordinary.
+    """
+    span = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    state = lambda at, start, end, total, top, out: F.struct(
+        at.alias("at"), start.alias("start"), end.alias("end"), total.alias("total"), top.alias("top"), out.alias("out"))
+
+    def step(a: Column, gain: Column) -> Column:
+        at, total, found = a["at"] + 1, a["total"] + gain, a["top"] > SURE
+        fresh = lambda out: state(at, at, at, F.lit(0.0), F.lit(0.0), out)
+        return F.when(found & (total < a["top"] - SURE), fresh(F.concat(a["out"], span(a["start"], a["end"] + 1)))).when(
+            ~found & (total <= 0), fresh(a["out"])).when(
+            total > a["top"], state(at, a["start"], at, total, total, a["out"])).otherwise(
+            state(at, a["start"], a["end"], total, a["top"], a["out"]))
+
+    parts = F.translate(run, "+_=-", "////")
+    parting = lambda p: (p % CODES == ord("/")) | (F.shiftright(p, CODES.bit_length() - 1) == ord("/"))
+    gains = F.transform(pairs(parts), lambda p: F.when(parting(p), BREAK).otherwise(F.get(ratios, p) - threshold))
+    zero = state(F.lit(0), F.lit(0), F.lit(0), F.lit(0.0), F.lit(0.0), none)
+    found = F.aggregate(gains, zero, step, lambda a: F.when(
+        a["top"] > SURE, F.concat(a["out"], span(a["start"], a["end"] + 1))).otherwise(a["out"]))
+
+    def widen(out: Column, s: Column) -> Column:
+        start = s["start"] - F.length(F.substring_index(F.substring(parts, F.lit(1), s["start"]), "/", -1))
+        end = s["end"] + F.length(F.substring_index(F.substring(parts, s["end"] + 1, F.length(parts)), "/", 1))
+        last = F.get(out, F.size(out) - 1)
+        # Two stretches of one part are one string.
+        return F.when(last["end"] > start, F.concat(F.slice(out, 1, F.size(out) - 1), span(last["start"], end))).otherwise(
+            F.concat(out, span(start, end)))
+
+    return F.filter(F.aggregate(found, none, widen), lambda s: s["end"] - s["start"] >= LEAST)
+
+
+def random_spans(text: Column, ratios: Column, threshold: float) -> Column:
+    """Start and end of the random strings in a text: whole runs, or stretches of them."""
+    def within(m: Column) -> Column:
+        whole = F.array(F.struct(m["start"].alias("start"), m["end"].alias("end")))
+        some = F.transform(stretches(m["hit"], ratios, threshold), lambda s: F.struct(
+            (m["start"] + s["start"]).alias("start"), (m["start"] + s["end"]).alias("end")))
+        return F.when(score(m["hit"], ratios) > threshold, whole).otherwise(some)
+
+    return F.flatten(F.transform(matches(text, RUN, 0, 1), within))
+
+
 def train(samples: DataFrame) -> tuple[Column, float]:
     """Log ratios of all character pairs, and the threshold, from ``samples`` (``run``, ``random``).
 
@@ -114,18 +170,17 @@ def spans(hits: Column, rank: int, kind: str) -> Column:
 def find_secrets(docs: DataFrame, ratios: Column, threshold: float, text: str = "text") -> DataFrame:
     """Each row of ``docs``, packed as ``row``, with ``known`` and ``random``: arrays of spans.
 
-    ``known`` holds spans of the known forms, ``random`` what the models add to them: runs
-    that overlap no known span. A span has ``start`` and ``end`` (exclusive, in characters),
+    ``known`` holds spans of the known forms, ``random`` what the models add to them in the
+    text outside of these. A span has ``start`` and ``end`` (exclusive, in characters),
     ``rank`` (order of the kinds) and ``kind``. Null counts as an empty text.
     """
     body = F.coalesce(docs[text], F.lit(""))
     kinds = [spans(matches(body, pattern, group, least), rank, kind)
              for rank, (kind, pattern, group, least) in enumerate(FORMS)]
-    runs = F.filter(matches(body, RUN, 0, 1), lambda m: score(m["hit"], ratios) > threshold)
-    runs = spans(runs, len(FORMS), "random")
-    found = packed(docs, F.array_sort(F.concat(*kinds)).alias("known"), runs.alias("runs"))
-    return found.select("row", "known", F.filter("runs", lambda r: ~F.exists(
-        "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))).alias("random"))
+    found = packed(docs, body.alias("body"), F.array_sort(F.concat(*kinds)).alias("known"))
+    rest = F.aggregate("known", F.col("body"), lambda t, k: F.overlay(
+        t, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1))
+    return found.select("row", "known", spans(random_spans(rest, ratios, threshold), len(FORMS), "random").alias("random"))
 
 
 def joined(spans: Column) -> Column:
