@@ -23,8 +23,6 @@ REPEATS = 3
 SEED = 17
 # Slices of the hash order in which a set's words are summed before single rows are looked at.
 SLICES = 4096
-# The flow holds one node for each set of sources; more are refused rather than cut.
-SETS = 100_000
 
 
 def n_words(text):
@@ -53,56 +51,75 @@ def quotas(sizes: dict, weights: Sequence[float] = WEIGHTS, repeats: int = REPEA
 
 
 def route(sizes: dict[tuple, int], targets: dict, repeats: int = REPEATS) -> dict[tuple, int]:
-    """Words to take of each set of sources, by successive cheapest paths.
+    """Words to take of each set of sources: as many as the quotas allow, with the fewest repeats.
 
-    A set's k-th repetition costs k for each word, up to ``repeats`` times its size. The
-    paths fill the quotas of the sources as far as the words of their documents allow.
+    Each round lets every set give its size once more, up to ``repeats`` times, and fills the
+    quotas as far as that allows. Later rounds take nothing back from a set, so no repetition is
+    used where a lower one would do. A round sends words along all shortest paths at once.
     """
     ends: list[list[int]] = []
-    edges: list[list[float]] = []  # to, room, cost; the edge back stands beside each
+    to: list[int] = []  # where an edge leads; the edge back stands beside each
+    room: list[int] = []
 
     def node() -> int:
         ends.append([])
         return len(ends) - 1
 
-    def link(a: int, b: int, room: float, cost: int) -> int:
-        for start, edge in ((a, [b, room, cost]), (b, [a, 0, -cost])):
-            ends[start].append(len(edges))
-            edges.append(edge)
-        return len(edges) - 2
+    def link(a: int, b: int, most: int) -> int:
+        for start, end, free in ((a, b, most), (b, a, 0)):
+            ends[start].append(len(to))
+            to.append(end)
+            room.append(free)
+        return len(to) - 2
 
     start, goal = node(), node()
     wanted = {s: node() for s in targets}
     for s, n in wanted.items():
-        link(n, goal, round(targets[s]), 0)
-    layers = {}
+        link(n, goal, round(targets[s]))
+    gates = {}
     for names, size in sizes.items():
         n = node()
-        layers[names] = [link(start, n, size, k + 1) for k in range(repeats)]
+        gates[names] = link(start, n, 0)
         for s in names:
-            link(n, wanted[s], repeats * size, 0)
-    while True:
-        cost, by, queue, waiting = {start: 0}, {}, deque([start]), {start}
+            link(n, wanted[s], repeats * size)
+
+    def levels() -> list[int]:
+        """Number of edges from the start to each node, -1 where no room is left on the way."""
+        level, queue = [-1] * len(ends), deque([start])
+        level[start] = 0
         while queue:
             a = queue.popleft()
-            waiting.discard(a)
             for e in ends[a]:
-                b, room, price = edges[e]
-                if room > 0 and cost[a] + price < cost.get(b, float("inf")):
-                    cost[b], by[b] = cost[a] + price, e
-                    if b not in waiting:
-                        queue.append(b)
-                        waiting.add(b)
-        if goal not in cost:
-            return {names: int(sum(edges[e ^ 1][1] for e in layer)) for names, layer in layers.items()}
-        path, at = [], goal
-        while at != start:
-            path.append(by[at])
-            at = edges[by[at] ^ 1][0]
-        amount = min(edges[e][1] for e in path)
-        for e in path:
-            edges[e][1] -= amount
-            edges[e ^ 1][1] += amount
+                if room[e] > 0 and level[to[e]] < 0:
+                    level[to[e]] = level[a] + 1
+                    queue.append(to[e])
+        return level
+
+    for _ in range(repeats):
+        for names, e in gates.items():
+            room[e] += sizes[names]
+        while (level := levels())[goal] >= 0:
+            tried, path, at = [0] * len(ends), [], start
+            while True:
+                if at == goal:
+                    amount = min(room[e] for e in path)
+                    for e in path:
+                        room[e] -= amount
+                        room[e ^ 1] += amount
+                    path, at = [], start
+                elif tried[at] < len(ends[at]):
+                    e = ends[at][tried[at]]
+                    if room[e] > 0 and level[to[e]] == level[at] + 1:
+                        path.append(e)
+                        at = to[e]
+                    else:
+                        tried[at] += 1
+                elif path:
+                    at = to[path.pop() ^ 1]
+                    tried[at] += 1
+                else:
+                    break
+    return {names: room[e ^ 1] for names, e in gates.items()}
 
 
 def mix(docs: DataFrame, sources, text: str = "text", key: str = "doc_id", weights: Sequence[float] = WEIGHTS,
@@ -119,9 +136,7 @@ def mix(docs: DataFrame, sources, text: str = "text", key: str = "doc_id", weigh
                          n_words(docs[text]).alias("size"),
                          F.xxhash64(F.lit(seed), docs[key], docs[text]).alias("draw"),
                          F.monotonically_increasing_id().alias("number")), "sizes")
-    sums = rows.groupBy("sources").agg(F.sum("size").alias("words")).limit(SETS + 1).collect()
-    if len(sums) > SETS:
-        raise ValueError(f"documents lie in more than {SETS} different sets of sources")
+    sums = rows.groupBy("sources").agg(F.sum("size").alias("words")).collect()
     sets = {tuple(r["sources"]): r["words"] for r in sums}
     sizes: dict = {}
     for members, words in sets.items():
@@ -138,11 +153,11 @@ def mix(docs: DataFrame, sources, text: str = "text", key: str = "doc_id", weigh
     slice_ = F.shiftrightunsigned("draw", 64 - SLICES.bit_length() + 1).alias("slice")
     before = F.sum("words").over(Window.partitionBy("sources").orderBy("slice")) - F.col("words")
     slices = rows.groupBy("sources", slice_).agg(F.sum("size").alias("words")).select(
-        "sources", "slice", "words", before.alias("before")).join(F.broadcast(plan), "sources")
+        "sources", "slice", "words", before.alias("before")).join(sized(plan), "sources")
     slices = stored(slices, "slices")
     cut = slices.where("before < rest and before + words > rest").select("sources", "slice", "before", "rest")
     order = Window.partitionBy("sources", "slice").orderBy("draw", "number")
-    last = rows.select("sources", slice_, "draw", "number", "size").join(F.broadcast(cut), ["sources", "slice"]).select(
+    last = rows.select("sources", slice_, "draw", "number", "size").join(sized(cut), ["sources", "slice"]).select(
         "number", (F.col("before") + F.sum("size").over(order) - F.col("size") / 2 <= F.col("rest")).alias("again"))
     full = slices.select("sources", "slice", "whole", "targets", (F.col("before") + F.col("words") <= F.col("rest")).alias("all"))
     chosen = rows.withColumn("slice", slice_).join(sized(full), ["sources", "slice"]).join(
