@@ -16,13 +16,13 @@ SPACE = r"[\x20\x09-\x0D]"
 BROADCAST_ROWS = 200_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once into the shared folder and read it back.
 
     The copy outlives lost executors, and row numbers in it no longer change.
     """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

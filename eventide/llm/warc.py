@@ -163,7 +163,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.option("lineSep", MARK).text(path)
     pieces = stored(files.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                                 F.monotonically_increasing_id().alias("number")), "archive")
+                                 F.monotonically_increasing_id().alias("number")), "archive", compression="zstd")
     length = field("Content-Length").try_cast("bigint")
     rows = with_head(assembled(pieces)).select(
         "head", length.alias("length"), F.substring(F.col("value").cast("binary"), F.octet_length("head") + len(END) + 1, length.cast("int")).alias("block"))
