@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from eventide.operators.ranking import top_n
 from eventide.operators.running import running_aggregate
 from eventide.operators.windows import add_tumble, cumulate_from_steps, drop_late, hop_from_steps, micros
-from eventide.session import read_table
+from eventide.session import ensure_utc, read_table, run_dir
 from eventide.sources.lines import bid_quarantine, bids
+from eventide.streaming.loads import table_stream
+from eventide.streaming.windows import read_strict_windows, start_strict_windows
 
 TWO_MIN = micros(2, "min")
 FIVE_MIN = micros(5, "min")
@@ -73,6 +75,10 @@ def _top_suppliers(b: DataFrame, n: int = 2) -> DataFrame:
     per = (add_tumble(b, "bidtime", TEN_MIN)
            .groupBy("window_start", "window_end", "supplier_id")
            .agg(F.sum("price_dec").alias("amt"), F.count(F.lit(1)).alias("bid_cnt")))
+    return _ranked_suppliers(per, n)
+
+
+def _ranked_suppliers(per: DataFrame, n: int) -> DataFrame:
     ranked = top_n(per, ["window_start"], [F.col("amt").desc(), F.col("supplier_id").asc()], n)
     return ranked.select("window_start", "window_end", F.col("rn").cast("long").alias("rn"), "supplier_id",
                          F.col("amt").cast("double").alias("price_amt"), "bid_cnt")
@@ -89,22 +95,33 @@ def with_arrival_watermark(b: DataFrame, delay_us: int) -> DataFrame:
     return r.withColumn("wm", F.timestamp_micros(F.col("_maxt") - F.lit(delay_us))).drop("_maxt")
 
 
-def _kept_bids(spark: SparkSession, data_dir: str, size_us: int) -> DataFrame:
-    b = with_arrival_watermark(load_bids(spark, data_dir), ONE_SEC)
-    return drop_late(add_tumble(b, "bidtime", size_us), "window_end", "wm")
+def kept_tumble_sums(b: DataFrame) -> DataFrame:
+    """Two-minute sums over landed bids, without those a stream with a 1 s watermark drops."""
+    k = drop_late(add_tumble(with_arrival_watermark(b, ONE_SEC), "bidtime", TWO_MIN), "window_end", "wm")
+    return (k.groupBy("window_start", "window_end")
+            .agg(F.sum("price_dec").cast("double").alias("price_amt"), F.count(F.lit(1)).alias("bid_cnt")))
+
+
+def strict_bid_windows(lines: DataFrame, size_us: int, keys: list[str], target: str) -> DataFrame:
+    """Price sums and bid counts per window, from a stream of bid lines with a 1 s watermark."""
+    ensure_utc(lines.sparkSession)
+    sums = {"amt": F.col("price_dec"), "bid_cnt": F.lit(1).cast("long")}
+    start_strict_windows(bids(lines), "bidtime", ["recv_seq"], size_us, ONE_SEC, keys, sums, target,
+                         target + "_checkpoint").awaitTermination()
+    return read_strict_windows(lines.sparkSession, target)
 
 
 def bid_tumble_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-minute sums as a 1 s-watermark stream finally reports them: late bids left out."""
-    k = _kept_bids(spark, data_dir, TWO_MIN)
-    return (k.groupBy("window_start", "window_end")
-            .agg(F.sum("price_dec").cast("double").alias("price_amt"), F.count(F.lit(1)).alias("bid_cnt")))
+    """Two-minute sums from a stream with a 1 s watermark: each window once, late bids left out."""
+    w = strict_bid_windows(table_stream(spark, data_dir, "bid_lines"), TWO_MIN, [], run_dir(spark, "bid_sums"))
+    return w.select("window_start", "window_end", F.col("amt").cast("double").alias("price_amt"), "bid_cnt")
 
 
 def bid_window_top_suppliers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute top-two suppliers over the bids a 1 s-watermark stream keeps."""
-    k = _kept_bids(spark, data_dir, TEN_MIN).drop("window_start", "window_end", "wm")
-    return _top_suppliers(k)
+    """The two suppliers with the highest price sum of each ten-minute window that a stream with a
+    1 s watermark emitted; a window has all its suppliers by then, so it is ranked once."""
+    w = strict_bid_windows(table_stream(spark, data_dir, "bid_lines"), TEN_MIN, ["supplier_id"], run_dir(spark, "supplier_sums"))
+    return _ranked_suppliers(w, 2)
 
 
 def bid_supplier_running_total(spark: SparkSession, data_dir: str) -> DataFrame:

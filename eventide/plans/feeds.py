@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.joins import band_join, prefixed, window_join, window_not_in_join, window_semi_join
 from eventide.session import read_table, run_dir
-from eventide.streaming.joins import apply_changes, read_changes, start_left_join_changelog
-from eventide.streaming.loads import table_stream
+from eventide.streaming.joins import apply_changes, read_changes, retained_join, start_left_join_changelog
+from eventide.streaming.loads import start_load, table_stream
 
 COLS = ["f0", "f1", "f2"]
 TEN_SECONDS_MS = 10_000
@@ -69,12 +69,11 @@ def feed_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_join_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inner join where buffered rows expire one hour after arrival: |l.f2 - r.f2| < 1 h."""
-    left, right = _sides(spark, data_dir)
-    hour = 3_600_000
-    j = band_join(prefixed(left, "l_", COLS), prefixed(right, "r_", COLS), "l_f0", "r_f0", "l_f2", "r_f2",
-                  lower=-hour, upper=hour, strict=True)
-    return j.select(*OUT)
+    """Inner join of both feeds as streams whose rows are forgotten one hour after they arrived."""
+    target = run_dir(spark, "feed_retention_join")
+    left, right = (table_stream(spark, data_dir, f"{side}_feed") for side in ("left", "right"))
+    start_load(retained_join(left, right, 3_600_000), target, target + "_checkpoint").awaitTermination()
+    return spark.read.parquet(target).select(*OUT)
 
 
 def feed_window_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from eventide.operators.ranking import top_n
 from eventide.operators.running import running_aggregate
 from eventide.operators.windows import add_tumble, drop_late, micros
-from eventide.session import read_table, run_dir
-from eventide.sources.topic import page_events, page_quarantine
+from eventide.session import ensure_utc, read_table, run_dir
+from eventide.sources.topic import RECORD_ID, decode_page_events, page_events, page_quarantine
+from eventide.streaming.loads import table_stream
+from eventide.streaming.windows import read_strict_windows, start_strict_windows
+
+
+# Arrival order of topic records.
+ARRIVAL = ["rec_ts", "partition", "offset"]
 
 
 def arrival_order() -> list[Column]:
     """Arrival order of topic records: record time, then partition, then offset."""
-    return [F.col("rec_ts"), F.col("partition"), F.col("offset")]
+    return [F.col(c) for c in ARRIVAL]
 
 
 # Relative standard deviation for approximate distinct counts: 3% keeps 99% of estimates
@@ -55,7 +61,7 @@ def page_event_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded event with the 1 s-delay watermark in force when it arrived."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"))
+    t = with_watermark_trace(d.select(*ARRIVAL, "guid", "event_id", "page_id", "rt"), micros(1, "s"))
     return t.select("partition", "offset", "guid", "event_id", "page_id", "rt", "wm")
 
 
@@ -63,7 +69,7 @@ def page_event_monotonic_watermark(spark: SparkSession, data_dir: str) -> DataFr
     """Watermark 1 ms behind the largest event time seen so far, and whether each event is late."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "ms"))
+    t = with_watermark_trace(d.select(*ARRIVAL, "guid", "rt"), micros(1, "ms"))
     late = F.coalesce(F.col("wm").isNotNull() & (F.col("rt") <= F.col("wm")), F.lit(False))
     return t.select("partition", "offset", "guid", "rt", "wm", late.alias("late"))
 
@@ -84,13 +90,53 @@ def page_event_raw_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_page_values(spark, target)
 
 
+def page_event_table(envelope: DataFrame, name: str, delay: str) -> None:
+    """Register a stream of page events as the table ``name``: each record once, with its event
+    time ``rt`` and the watermark on it, which queries of the table inherit."""
+    once = envelope.select(*RECORD_ID, "timestamp", "value").dropDuplicates(RECORD_ID)
+    events = decode_page_events(once, dedupe=False).where("ok AND rt IS NOT NULL")
+    events.withWatermark("rt", delay).createOrReplaceTempView(name)
+
+
+def strict_minute_counts(envelope: DataFrame, delay_us: int, keys: list[str], target: str) -> DataFrame:
+    """Events per minute and ``keys`` that a stream reports which drops late events one by one."""
+    spark = envelope.sparkSession
+    ensure_utc(spark)
+    page_event_table(envelope, "page_event_stream", f"{delay_us} microseconds")
+    events = spark.sql("SELECT rec_ts, partition, `offset`, event_id, rt FROM page_event_stream")
+    start_strict_windows(events, "rt", ARRIVAL, micros(1, "min"), delay_us, keys,
+                         {"cnt": F.lit(1).cast("long")}, target, target + "_checkpoint").awaitTermination()
+    return read_strict_windows(spark, target)
+
+
 def event_type_minute_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event id and one-minute window, events not dropped as late by a 1 s watermark."""
-    env = _envelope(spark, data_dir)
-    d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"))
-    kept = drop_late(add_tumble(t, "rt", micros(1, "min")), "window_end", "wm")
-    return kept.groupBy("window_start", "window_end", "event_id").agg(F.count(F.lit(1)).alias("cnt"))
+    """Events per event id and minute from a stream with a 1 s watermark, late ones left out."""
+    w = strict_minute_counts(table_stream(spark, data_dir, "page_events"), micros(1, "s"), ["event_id"], run_dir(spark, "minute_counts"))
+    return w.select("window_start", "window_end", "event_id", "cnt")
+
+
+def insert_hourly_load(minutes: DataFrame, table: str, location: str) -> None:
+    """Insert events per hour and the busiest minute of each into a table of its own at ``location``.
+
+    ``minutes`` has ``window_start`` and ``cnt``. Columns are matched by position, so the names in
+    the query need not be the table's.
+    """
+    spark = minutes.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the entry of an earlier run; its files stay
+    spark.sql(f"CREATE TABLE {table} (hour_start TIMESTAMP, events BIGINT, peak_minute TIMESTAMP, peak_events BIGINT) "
+              f"USING parquet LOCATION '{location}'")
+    spark.sql(f"""
+        INSERT INTO {table}
+        SELECT date_trunc('HOUR', window_start), sum(cnt), min_by(window_start, struct(-cnt, window_start)), max(cnt)
+        FROM {{minutes}} GROUP BY 1""", minutes=minutes)
+
+
+def hourly_peak_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and the busiest minute, kept in the table ``hourly_page_load``."""
+    target = run_dir(spark, "page_load")
+    minutes = strict_minute_counts(table_stream(spark, data_dir, "page_events"), micros(1, "ms"), [], target)
+    insert_hourly_load(minutes, "hourly_page_load", target + "_table")
+    return spark.table("hourly_page_load")
 
 
 def page_event_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +144,7 @@ def page_event_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
     watermark drops as late (a monitoring view of how late the feed runs)."""
     env = _envelope(spark, data_dir)
     d = page_events(env, require_time=True)
-    t = with_watermark_trace(d, micros(1, "s"))
+    t = with_watermark_trace(d.select(*ARRIVAL, "rt"), micros(1, "s"))
     t = add_tumble(t, "rt", micros(1, "min"))
     dropped = F.col("wm").isNotNull() & (F.col("window_end") <= F.col("wm"))
     h = add_tumble(t, "rt", micros(1, "h"), "hour_start", "_he")
@@ -272,6 +318,16 @@ SELECT time_bucket(INTERVAL 1 MINUTE, rt) AS window_start,
 FROM kept GROUP BY 1, 2, 3
 """
 
+HOURLY_PEAK_LOAD_TABLE_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + _TRACE + """
+, m AS (SELECT time_bucket(INTERVAL 1 MINUTE, rt) AS minute, count(*) AS cnt FROM tr
+        WHERE maxrt IS NULL OR time_bucket(INTERVAL 1 MINUTE, rt) + INTERVAL 1 MINUTE > maxrt - INTERVAL 1 MILLISECOND
+        GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY time_bucket(INTERVAL 1 HOUR, minute) ORDER BY cnt DESC, minute) AS rn FROM m)
+SELECT time_bucket(INTERVAL 1 HOUR, minute) AS hour_start, sum(cnt) AS events,
+       min(minute) FILTER (WHERE rn = 1) AS peak_minute, max(cnt) AS peak_events
+FROM r GROUP BY 1
+"""
+
 EVENT_TYPE_COUNTS_HOP_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + """
 , w AS (SELECT time_bucket(INTERVAL 1 MINUTE, rt) - INTERVAL 1 MINUTE * k AS window_start, event_id, guid
         FROM d, range(0, 10) t(k) WHERE rt IS NOT NULL)

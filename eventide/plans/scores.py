@@ -10,7 +10,7 @@ interval top-N operator. Sums are exact decimals, cast to double at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.intervals import levels_for, stab_top_n
@@ -78,6 +78,49 @@ def score_gender_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("gender").agg(F.max("score").alias("max_score"))
 
 
+def daily_close(changes: DataFrame) -> DataFrame:
+    """Rows and mean score per gender in the score table as it stood at the end of every UTC day.
+
+    A day's closing row of an id is the latest change, by log position, among those committed by
+    then. It is added on the day from which it counts and taken away on the day from which
+    another one does, and sums over the days give each close; no row is copied for each day.
+    """
+    c = once_per_lsn(changes).withColumn("day", F.to_date("op_ts"))
+    last = c.agg(F.max("day")).first()[0]
+    key = row_key("id")
+    per_day = c.where(key.isNotNull()).groupBy(key.alias("id"), "day").agg(
+        F.max("lsn").alias("lsn"), F.max_by(F.struct("op", "after"), "lsn").alias("row"))
+    # An id has one row per day at most.
+    days = Window.partitionBy("id").orderBy("day")
+    before = F.max("lsn").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    valid = per_day.withColumn("before", before).where("before IS NULL OR lsn > before").withColumn("until", F.lead("day").over(days))
+    score = F.col("row.after.score")
+    exact = score.try_cast(EXACT)
+    exact = F.when(exact.cast("double") == score, exact)  # others are summed as they are
+    one = F.lit(1).cast("long")
+    none = F.lit(0).cast("long")
+    live = valid.where("row.op <> 'd'").select("day", "until", F.col("row.after.gender").alias("gender"), F.struct(
+        one.alias("rows"), F.when(score.isNotNull(), one).otherwise(none).alias("scores"), F.coalesce(exact, F.lit(0).cast(EXACT)).alias("exact"),
+        F.when(score.isNotNull() & exact.isNull(), one).otherwise(none).alias("wide"),
+        F.when(exact.isNull(), score).otherwise(F.lit(0.0)).alias("rest")).alias("v"))
+    parts = ["rows", "scores", "exact", "wide", "rest"]
+    added = live.select("gender", "day", *[F.col(f"v.{p}").alias(p) for p in parts])
+    taken = live.where("until IS NOT NULL").select("gender", F.col("until").alias("day"), *[(-F.col(f"v.{p}")).alias(p) for p in parts])
+    moved = added.union(taken).groupBy("gender", "day").agg(*[F.sum(p).alias(p) for p in parts])
+    in_time = Window.partitionBy("gender").orderBy("day")
+    closes = moved.select("gender", "day", F.lead("day").over(in_time).alias("until"), *[F.sum(p).over(in_time).alias(p) for p in parts])
+    # The last close of a gender holds until the log ends.
+    until = F.coalesce(F.date_sub("until", 1), F.lit(last).cast("date"))
+    closes = closes.where("rows > 0").withColumn("day", F.explode(F.sequence("day", until)))
+    total = F.col("exact").cast("double") + F.when(F.col("wide") > 0, F.col("rest")).otherwise(0.0)
+    return closes.select("day", "gender", F.col("rows").alias("row_cnt"), F.when(F.col("scores") > 0, total / F.col("scores")).alias("mean_score"))
+
+
+def score_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and gender, the rows in the score table at the day's end and their mean score."""
+    return daily_close(_changes(spark, data_dir).select("lsn", "op", "op_ts", "before", "after"))
+
+
 def top_two_order() -> list[Column]:
     """Rank order of (gender, name) totals: score_amt descending, then name, NULLs last."""
     return [F.col("score_amt").desc_nulls_last(), F.col("name").asc_nulls_last()]
@@ -268,3 +311,11 @@ UNION ALL SELECT s, '-U', gender, rn, b_name, CAST(b_amt AS DOUBLE) FROM j
 UNION ALL SELECT s, '+U', gender, rn, a_name, CAST(a_amt AS DOUBLE) FROM j
   WHERE a_has AND b_has AND (a_name IS DISTINCT FROM b_name OR a_amt IS DISTINCT FROM b_amt)
 """
+
+SCORE_DAILY_CLOSE_SQL = """
+WITH c AS (SELECT DISTINCT ON (lsn) *, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id FROM score_changes),
+d AS (SELECT CAST(unnest(generate_series(min(CAST(op_ts AS DATE)), max(CAST(op_ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+last AS (SELECT day, c.id, max_by({'op': op, 'row': after}, lsn) AS w FROM d JOIN c ON CAST(op_ts AS DATE) <= day WHERE c.id IS NOT NULL GROUP BY 1, 2)
+SELECT day, w.row.gender AS gender, count(*) AS row_cnt, CAST(sum(CAST(w.row.score AS DECIMAL(38,18))) AS DOUBLE) / count(w.row.score) AS mean_score
+FROM last WHERE w.op <> 'd' GROUP BY 1, 2
+"""

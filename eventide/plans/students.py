@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import read_table, run_dir
+from eventide.streaming.loads import table_stream
+from eventide.streaming.lookups import read_lookups, start_live_lookup
 
 STUDENT_SCHEMA = "id bigint, name string, gender string"
 CSV_QUOTE = "|"
@@ -24,9 +26,9 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_join(probe: DataFrame, dimension: DataFrame, key: str = "id") -> DataFrame:
     """Inner join of a (batch or streaming) probe to a static dimension on ``key``.
 
-    For a stream, Spark re-reads the dimension's files each micro-batch, so rows see the
-    dimension as it stands when they are processed. The planner broadcasts the dimension
-    only when its measured size is under the broadcast threshold.
+    The dimension is read as it stands when the job starts; ``streaming.lookups`` looks rows up in
+    a table that keeps changing. The planner broadcasts the dimension only when its measured
+    size is under the broadcast threshold.
     """
     return probe.where(F.col(key).isNotNull()).join(dimension, key, "inner")
 
@@ -37,6 +39,14 @@ def student_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(feed, _students(spark, data_dir)).select("recv_seq", "id", "feed_name", "name", "gender")
 
 
+def student_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name-feed row with its student as stored when the row arrived, while the gender feed changes the students."""
+    target = run_dir(spark, "student_lookups")
+    start_live_lookup(table_stream(spark, data_dir, "name_feed"), table_stream(spark, data_dir, "gender_feed"),
+                      _students(spark, data_dir), target, target + "_checkpoint").awaitTermination()
+    return read_lookups(spark, target)
+
+
 def _quoted(c: str) -> F.Column:
     # Every field between bars; a bar or backslash inside is escaped; NULL is the token.
     body = F.regexp_replace(F.col(c).cast("string"), r"([|\\])", r"\\$1")
@@ -95,4 +105,11 @@ SELECT f.recv_seq, f.id, f.name AS feed_name, s.name, s.gender
 FROM name_feed f JOIN student_dim s ON f.id = s.id
 """
 
+STUDENT_LOOKUP_LIVE_SQL = """
+SELECT f.recv_seq, f.id, f.name AS feed_name, s.name, CASE WHEN g.id IS NOT NULL THEN g.gender ELSE s.gender END AS gender
+FROM name_feed f ASOF LEFT JOIN (SELECT * FROM gender_feed WHERE id IS NOT NULL) g ON f.id = g.id AND f.recv_seq >= g.recv_seq
+LEFT JOIN student_dim s ON s.id = f.id
+WHERE g.id IS NOT NULL OR s.id IS NOT NULL
+"""
+
 STUDENT_CSV_SCAN_SQL = "SELECT id, name, gender FROM student_dim"

@@ -46,6 +46,25 @@ def time_bounded_join(left: DataFrame, right: DataFrame, lower_ms: int, upper_ms
     return j.drop("l_t", "r_t")
 
 
+def retained_join(left: DataFrame, right: DataFrame, hold_ms: int) -> DataFrame:
+    """Inner join of two keyed streams whose rows are forgotten ``hold_ms`` after they arrived.
+
+    ``f2`` is a row's time of arrival. Rows wait in Spark's join state, which drops them once the
+    watermark, ``hold_ms`` behind the newest arrival, says that no row can meet them any more. The
+    time, cut into pieces of ``hold_ms``, is part of the key, so the rows of a very common key wait
+    in many places; each right row waits in three.
+    """
+    delay = f"{hold_ms} milliseconds"
+    piece = lambda c: F.floor(F.col(c) / hold_ms)
+    lp = left.select(*[F.col(c).alias("l_" + c) for c in _FEED]).withColumns(
+        {"l_t": F.timestamp_millis("l_f2"), "l_piece": piece("l_f2")}).withWatermark("l_t", delay)
+    rp = right.select(*[F.col(c).alias("r_" + c) for c in _FEED]).withColumns(
+        {"r_t": F.timestamp_millis("r_f2"), "r_piece": F.explode(F.sequence(piece("r_f2") - 1, piece("r_f2") + 1))}).withWatermark("r_t", delay)
+    hold = F.expr(f"make_dt_interval(0, 0, 0, {hold_ms / 1000})")
+    near = (F.col("l_t") > F.col("r_t") - hold) & (F.col("l_t") < F.col("r_t") + hold)
+    return lp.join(rp, (F.col("l_f0") == F.col("r_f0")) & (F.col("l_piece") == F.col("r_piece")) & near).select(*JOINED)
+
+
 def start_left_join_changelog(left: DataFrame, right: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Write the change log of the left join of two keyed streams on f0 under ``target``.
 

@@ -9,6 +9,7 @@ that folder only, so a replay replaces its own output: nothing is lost or repeat
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,16 @@ def start_load(rows: DataFrame, target: str, checkpoint: str, available_now: boo
     return w.start()
 
 
+def load_one_batch(rows: DataFrame, target: str, checkpoint: str) -> None:
+    """Start a load, stop it after its first micro-batch, and leave the rest to the next start."""
+    query = start_load(rows, target, checkpoint, available_now=False, processing_time="1 day")
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.1)
+    query.stop()
+    if query.exception():
+        raise query.exception()
+
+
 def resumable_spend_load(spark: SparkSession, data_dir: str, target: str, checkpoint: str) -> None:
     """Load parsed spend lines (recv_seq, userid, order_amount, dt, hour) until caught up."""
     rows = spend(table_stream(spark, data_dir, "spend_lines")).select(

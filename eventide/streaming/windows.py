@@ -9,10 +9,16 @@ row per batch this equals the per-row rule of the batch jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ranking import top_n
+from eventide.operators.running import running_aggregate
+from eventide.operators.windows import add_tumble, drop_late
+from eventide.streaming.loads import stored_batch_ids
 
 
 def tumbling_sums(events: DataFrame, time_col: str, value_col: str, size: str, delay: str,
@@ -134,3 +140,53 @@ def event_minute_counts_stream(envelope: DataFrame, delay: str = "1 second") ->
     w = d.withWatermark("rt", delay).groupBy(F.window("rt", "1 minute").alias("w"), "event_id") \
         .agg(F.count(F.lit(1)).alias("cnt"))
     return w.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_id", "cnt")
+
+
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    earlier = [b for b in stored_batch_ids(spark, path) if b < batch_id]
+    return spark.read.parquet(os.path.join(path, f"batch_id={earlier[-1]}")) if earlier else None
+
+
+def start_strict_windows(rows: DataFrame, time: str, order: list[str], size_us: int, delay_us: int, keys: list[str],
+                         sums: dict[str, Column], target: str, checkpoint: str) -> StreamingQuery:
+    """Sums per tumbling window and ``keys``, with the watermark applied row by row.
+
+    A row's watermark is the largest ``time`` among the rows before it in ``order``, minus the
+    delay, also when these came in earlier batches; the row is dropped when its window ends by
+    then. Each window is emitted once, in the batch whose watermark passes its end. Batches must
+    arrive in ``order``.
+
+    A batch writes its windows with the mark ``closed``. Those still open are carried into the
+    next batch; the largest time is kept beside them. A replayed batch replaces its own files.
+    """
+    windows, largest = os.path.join(target, "windows"), os.path.join(target, "largest")
+    group = ["window_start", "window_end", *keys]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _latest_before(spark, largest, batch_id)
+        seen = before.first()["largest"] if before is not None else None
+        so_far = F.lit(seen).cast("long")
+        needed = batch.select(time, *order, *keys, *[c.alias(name) for name, c in sums.items()])
+        traced = running_aggregate(needed, [(F.unix_micros(time), "max", "_largest")], [F.col(c) for c in order], inclusive=False)
+        now = traced.agg(F.greatest(F.max(F.unix_micros(time)), so_far).alias("largest")).first()["largest"]
+        marked = traced.withColumn("_wm", F.timestamp_micros(F.greatest("_largest", so_far) - F.lit(delay_us)))
+        kept = drop_late(add_tumble(marked, time, size_us), "window_end", "_wm").select(*group, *sums)
+        carried = _latest_before(spark, windows, batch_id)
+        if carried is not None:
+            kept = kept.unionByName(carried.where("NOT closed").select(*group, *sums))
+        types = {f.name: f.dataType for f in needed.schema}
+        merged = kept.groupBy(*group).agg(*[F.sum(name).cast(types[name]).alias(name) for name in sums])
+        closed = F.coalesce(F.unix_micros("window_end") <= F.lit(now).cast("long") - F.lit(delay_us), F.lit(False))
+        merged.withColumn("closed", closed).write.mode("overwrite").parquet(os.path.join(windows, f"batch_id={batch_id}"))
+        spark.createDataFrame([(now,)], "largest long").coalesce(1).write.mode("overwrite").parquet(os.path.join(largest, f"batch_id={batch_id}"))
+
+    return rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_strict_windows(spark: SparkSession, target: str, still_open: bool = True) -> DataFrame:
+    """Windows that ``start_strict_windows`` emitted and, if asked for, those open where the input ended."""
+    path = os.path.join(target, "windows")
+    last = max(stored_batch_ids(spark, path))
+    found = spark.read.parquet(path)
+    return found.where(F.col("closed") | (F.lit(still_open) & (F.col("batch_id") == last))).drop("closed", "batch_id")

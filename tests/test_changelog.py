@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventide.plans import scores
 from eventide.sources.changelog import change_rows, signed_group_totals, snapshot, to_changelog
 from eventide.streaming.changelog import group_totals_stream, signed_rows_stream
 from eventide.streaming.loads import batch_folder_writer
@@ -87,3 +88,16 @@ def test_group_totals_stream_equals_batch(spark, tmp_path):
     cols = ["gender", "name", "rows", "nn", "amt"]
     ok, msg = same_rows(spark_rows(got, cols), spark_rows(want, cols))
     assert ok, msg
+
+
+def test_daily_closes_with_quiet_days_deletes_and_wide_scores(spark):
+    """Made-up changes: a day without any, an id deleted and added again, a score beyond exact decimals."""
+    image = "struct<id:bigint,name:string,gender:string,score:double>"
+    row = lambda i, g, s: (i, "n", g, s)
+    log = [(1, "r", "2026-03-01", None, row(1, "male", 1.5)), (2, "r", "2026-03-01", None, row(2, "male", 1e21)),
+           (3, "u", "2026-03-03", row(2, "male", 1e21), row(2, "male", 2.5)), (4, "d", "2026-03-04", row(1, "male", 1.5), None),
+           (4, "d", "2026-03-04", row(1, "male", 1.5), None), (5, "c", "2026-03-05", None, row(1, None, None))]
+    changes = spark.createDataFrame(log, f"lsn bigint, op string, t string, before {image}, after {image}").withColumn("op_ts", F.to_timestamp("t")).drop("t")
+    got = {(str(r["day"]), r["gender"]): (r["row_cnt"], r["mean_score"]) for r in scores.daily_close(changes).collect()}
+    assert got == {("2026-03-01", "male"): (2, 5e20), ("2026-03-02", "male"): (2, 5e20), ("2026-03-03", "male"): (2, 2.0),
+                   ("2026-03-04", "male"): (1, 2.5), ("2026-03-05", "male"): (1, 2.5), ("2026-03-05", None): (1, None)}

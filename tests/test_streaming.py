@@ -12,7 +12,7 @@ from eventide.sinks import upsert
 from eventide.sources.lines import bids as parse_bids
 from eventide.sources.topic import person_msgs
 from eventide.streaming import joins as sjoins
-from eventide.streaming import loads, upserts, windows
+from eventide.streaming import loads, lookups, upserts, windows
 from eventide.streaming.words import word_count_stream
 from tests.compare import same_rows, spark_rows
 from tests.conftest import data_dir
@@ -416,3 +416,48 @@ def test_spend_sink_of_no_lines_is_empty(spark, tables):
     folder = tables(spend_lines=spark.createDataFrame([], "recv_seq long, line string"))
     assert spend.spend_partitioned_json_sink(spark, folder).collect() == []
     assert spend.spend_partition_commit(spark, folder).collect() == []
+
+
+def test_late_bids_over_several_batches_are_dropped_one_by_one(spark, tmp_path):
+    schema = _split(spark, "bid_lines", ODD, str(tmp_path / "bids"), 4, "recv_seq")
+    stream = _file_stream(spark, schema, str(tmp_path / "bids"))
+    got = bids.strict_bid_windows(stream, bids.TWO_MIN, [], str(tmp_path / "out")).select(
+        "window_start", "window_end", F.col("amt").cast("double").alias("price_amt"), "bid_cnt")
+    want = bids.kept_tumble_sums(bids.load_bids(spark, ODD))
+    assert want.agg(F.sum("bid_cnt")).first()[0] < bids.load_bids(spark, ODD).count()
+    ok, msg = same_rows(spark_rows(got, want.columns), spark_rows(want, want.columns))
+    assert ok, msg
+    closed = windows.read_strict_windows(spark, str(tmp_path / "out"), still_open=False)
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+
+
+def test_lookups_see_students_as_they_stand(spark, tmp_path):
+    """Made-up students: one changes between two lookups, one is added later, one loses the gender."""
+    def feed(name, column, batches):
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, f"recv_seq bigint, id bigint, {column} string").coalesce(1).write.parquet(str(tmp_path / name / f"p{i}"))
+        return _file_stream(spark, f"recv_seq bigint, id bigint, {column} string", str(tmp_path / name))
+
+    students = spark.createDataFrame([(1, "Ann", "female"), (2, "Bo", "male")], "id bigint, name string, gender string")
+    names = feed("names", "name", [[(1, 1, "a"), (3, 1, "b"), (4, 3, "c"), (5, None, "d")], [(11, 1, "e"), (13, 3, "f"), (14, 2, "g"), (15, 9, "h")]])
+    genders = feed("genders", "gender", [[(2, 1, "male"), (3, 1, None), (6, 3, "female")], [(12, 3, "male"), (14, 2, None), (16, 9, "male"), (17, None, "male")]])
+    lookups.start_live_lookup(names, genders, students, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = sorted(tuple(r) for r in lookups.read_lookups(spark, str(tmp_path / "out")).collect())
+    assert got == [(1, 1, "a", "Ann", "female"), (3, 1, "b", "Ann", None), (11, 1, "e", "Ann", None), (13, 3, "f", None, "male"), (14, 2, "g", "Bo", None)]
+
+
+def test_rows_wait_an_hour_for_their_match(spark, tmp_path):
+    """Both feeds in three batches by time of arrival, and made-up rows that arrive much later and empty the state."""
+    for name in ("left_feed", "right_feed"):
+        schema = _split(spark, name, ODD, str(tmp_path / name), 3, "f2")
+        late = spark.createDataFrame([("none", "x", 10**13 + i) for i in range(2)], schema)
+        for i in range(2):
+            late.where(F.col("f2") == 10**13 + i).coalesce(1).write.parquet(str(tmp_path / name / f"part{8 + i}"))
+    left, right = (_file_stream(spark, schema, str(tmp_path / name)) for name in ("left_feed", "right_feed"))
+    query = loads.start_load(sjoins.retained_join(left, right, 3_600_000), str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).where("l_f0 <> 'none'")
+    whole = feeds.regular_join(*(spark.read.parquet(os.path.join(ODD, f"{n}_feed.parquet")) for n in ("left", "right")), "inner")
+    ok, msg = same_rows(spark_rows(got, feeds.OUT), spark_rows(whole.where("abs(l_f2 - r_f2) < 3600000"), feeds.OUT))
+    assert ok, msg
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 10
