@@ -85,14 +85,8 @@ def same_text(left: pa.Array, right: pa.Array) -> pa.Array:
                      for x, y in zip(left, right)], pa.bool_())
 
 
-def copies(docs: DataFrame, text: str = "text", key: str = "doc_id", marks=text_marks) -> DataFrame:
-    """Each row of ``docs``, packed as ``row``, with its class of equal texts.
-
-    Adds ``number`` (of the row), ``marks`` (with the digest), ``keep`` (``key`` and
-    ``number`` of the row that stays) and ``group_size``. Of a class, the row with the most
-    characters stays, then the smallest key (null last), then the first row. An empty table
-    gives an empty one.
-    """
+def classes(docs: DataFrame, text: str, key: str, marks) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Stored rows of ``docs``, their classes of equal texts, and the columns that join the two."""
     rows = stored(packed(docs, F.arrow_udf(marks, MARKS)(docs[text]).alias("marks"), F.monotonically_increasing_id().alias("number")),
                   "fingerprints").withColumn("variant", F.lit(0))
     group = ["n_bytes", "first", "second", "variant"]
@@ -111,15 +105,27 @@ def copies(docs: DataFrame, text: str = "text", key: str = "doc_id", marks=text_
             break
         rows = rows.join(differ.withColumn("next", F.lit(1)), "number", "left").withColumn(
             "variant", F.col("variant") + F.coalesce("next", F.lit(0))).drop("next")
-    rows = rows.select("row", "number", "marks", "variant", "marks.n_bytes", "marks.first", "marks.second")
+    return rows.select("row", "number", "marks", "variant", "marks.n_bytes", "marks.first", "marks.second"), best, group
+
+
+def copies(docs: DataFrame, text: str = "text", key: str = "doc_id", marks=text_marks) -> DataFrame:
+    """Each row of ``docs``, packed as ``row``, with its class of equal texts.
+
+    Adds ``number`` (of the row), ``marks`` (with the digest), ``keep`` (``key`` and
+    ``number`` of the row that stays) and ``group_size``. Of a class, the row with the most
+    characters stays, then the smallest key (null last), then the first row. An empty table
+    gives an empty one.
+    """
+    rows, best, group = classes(docs, text, key, marks)
     return rows.join(best, group).select("row", "number", "marks", "keep", "group_size")
 
 
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each class of equal texts, all columns as they were."""
-    found = copies(docs, text, key)
-    dropped = stored(found.where("number <> keep.number").select("number"), "copies")
-    return without(found.select("row", "number"), dropped, "number").select("row.*")
+    rows, best, group = classes(docs, text, key, text_marks)
+    # Only numbers and fingerprints are shuffled; the rows stay where they are.
+    dropped = stored(rows.join(best.where("group_size > 1"), group).where("number <> keep.number").select("number"), "copies")
+    return without(rows, dropped, "number").select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
