@@ -8,8 +8,10 @@ share one. Sets that share a tile are compared: the bit counts of their hashed b
 the overlap from above, and the sorted hashes of the rest are intersected exactly.
 
 Of the sets that share a tile, each is first compared with the smallest one. Where that
-doesn't join all of them, those still apart are compared with one another, in blocks. Links
-inside a component that is already joined are not looked for.
+doesn't join all of them, those still apart are compared with one another, in blocks. Such a
+comparison returns only links between components, fewer than it has sets, however many of them
+are similar. Those that the bitmaps suggest are checked exactly. Pairs that the bitmaps allow and
+whose components are still apart afterwards, because a suggestion failed, are checked one by one.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ BAND = 1.5
 # Bits of the bitmaps.
 BITS = 1024
 # Sets in one block where all sets of a shared tile are compared.
-BLOCK = 2_000
+BLOCK = 8_000
 # Bytes of text that are hashed at a time.
 SLICE = 4 << 20
 
@@ -95,7 +97,9 @@ def tiles(grams: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
     """Hashes of the tiles that a set shows, in its own band and in the next if a similar set can lie there.
 
     The fullest tiles come first, in an order that depends on their content alone. Two sets
-    that differ in at most k n-grams share one of their first k + 1 tiles in that order.
+    that differ in at most k n-grams share one of their first k + 1 tiles in that order. Empty
+    tiles would bring unrelated short sets together. A set that has to show one shows its first
+    k + 1 n-grams instead: two such sets share the first n-gram that they have in common.
     """
     size = len(grams)
     if not size:
@@ -113,7 +117,11 @@ def tiles(grams: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
         cut = np.searchsorted(tile, np.arange(number + 1, dtype=np.uint64))
         key = mixed(content[cut[1:]] - content[cut[:-1]] + mixed(np.arange(number, dtype=np.uint64) + np.uint64(band << 32)))
         rank = (np.minimum(np.diff(cut), 65535).astype(np.uint64) << np.uint64(48)) | (key >> np.uint64(16))
-        out.append(key[np.argpartition(rank, number - shown)[number - shown:]] if shown < number else key)
+        fullest = np.argpartition(rank, number - shown)[number - shown:] if shown < number else np.arange(number)
+        filled = fullest[np.diff(cut)[fullest] > 0]
+        out.append(key[filled])
+        if len(filled) < len(fullest):
+            out.append(mixed(grams[:shown] + mixed(np.array([band + 1], dtype=np.uint64))))
         band += 1
     return np.concatenate(out).view(np.int64)
 
@@ -158,32 +166,71 @@ def linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         F.arrow_udf(check, "boolean")("a_bits", "b_bits", "a_grams", "b_grams")).select("a", "b")
 
 
-def across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different components that share a tile and whose bitmaps allow a link.
+def meetings(table: pa.Table, percent: int) -> Iterator[tuple]:
+    """Each set of a block with those of other components that its bitmap allows a link with.
 
-    ``members`` has ``tile``, ``number``, ``root``, ``size`` and ``bits``. A tile with many
-    members is cut into blocks by number, and each pair of blocks is a task of its own.
+    Yields the set's place, the others' places and the components; the caller may join some of
+    these on the way, and links inside a joined one are not looked for.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        size, root, number, side = (table[c].to_numpy() for c in ("size", "root", "number", "side"))
-        bits = bits_of(table["bits"].combine_chunks())
-        left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
-        for i in left:
-            others = right[(root[right] != root[i]) & ((side[right] != side[i]) | (number[right] > number[i]))]
-            others = others[bounded(bits[i], bits[others], size[i], size[others], percent)]
-            if len(others):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(number[others], number[i])), pa.array(np.maximum(number[others], number[i]))], ["a", "b"])
+    size, number, side = (table[c].to_numpy() for c in ("size", "number", "side"))
+    root, bits, right = table["root"].to_numpy().copy(), bits_of(table["bits"].combine_chunks()), np.flatnonzero(side >= 1)
+    for i in np.flatnonzero(side <= 1):
+        others = right[(root[right] != root[i]) & ((side[right] != side[i]) | (number[right] > number[i]))]
+        others = others[bounded(bits[i], bits[others], size[i], size[others], percent)]
+        if len(others):
+            yield i, others, root
 
+
+def in_blocks(members: DataFrame, crossed: bool):
+    """Sets that share a tile, grouped into blocks, or into pairs of blocks if ``crossed``.
+
+    Only a tile with more members than a block holds is met more than once.
+    """
     blocks = members.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int")
     # side: 0 and 2 are the two blocks of a pair, 1 is a block compared with itself
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).alias("low"), F.greatest("block", other).alias("high"),
-        F.when(F.col("block") < other, 0).when(F.col("block") == other, 1).otherwise(2).alias("side")))
-    dealt = members.join(blocks, "tile").withColumn("block", block).withColumn("meet", F.explode(meets)).select(
-        "tile", "number", "root", "size", "bits", "meet.low", "meet.high", "meet.side")
-    return dealt.groupBy("tile", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1) if crossed else F.array("own"), lambda other: F.struct(
+        F.least("own", other).alias("low"), F.greatest("own", other).alias("high"),
+        F.when(F.col("own") < other, 0).when(F.col("own") == other, 1).otherwise(2).alias("side")))
+    dealt = members.join(blocks, "tile").withColumn("own", own).withColumn("meet", F.explode(meets))
+    return dealt.select(*members.columns, "meet.low", "meet.high", "meet.side").groupBy("tile", "low", "high")
+
+
+def pairs_of(number: pa.ChunkedArray, found: list[tuple[int, int]]) -> pa.Table:
+    places = np.array(found, dtype=np.int64).reshape(-1, 2)
+    both = np.sort(number.to_numpy()[places], axis=1)
+    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+
+def suggested(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that would join the components of each block if their bitmaps are right."""
+    def suggest(table: pa.Table) -> pa.Table:
+        found = []
+        for i, others, root in meetings(table, percent):
+            new, first = np.unique(root[others], return_index=True)
+            found += [(i, j) for j in others[first]]
+            root[np.isin(root, new)] = root[i]
+        return pairs_of(table["number"], found)
+
+    return in_blocks(members, crossed=False).applyInArrow(suggest, "a bigint, b bigint").distinct()
+
+
+def possible(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of different components that share a tile and whose bitmaps allow a link."""
+    def meet(table: pa.Table) -> pa.Table:
+        return pairs_of(table["number"], [(i, j) for i, others, _ in meetings(table, percent) for j in others])
+
+    return in_blocks(members, crossed=True).applyInArrow(meet, "a bigint, b bigint").distinct()
+
+
+def apart(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of tiles that still hold different components, with their ``root``, ``size`` and ``bits``."""
+    rest = members.join(joined.withColumnRenamed("node", "number"), "number", "left").select(
+        "tile", "number", F.coalesce("root", "number").alias("root"))
+    tiles = rest.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                     F.sum(F.xxhash64("number").cast("decimal(38,0)")).alias("who")).where("low < high")
+    tiles = stored(tiles.groupBy("who").agg(F.min("tile").alias("tile")).select("tile"), "apart")  # the same sets once
+    return rest.join(sized(tiles), "tile", "left_semi").join(sets.select("number", "size", "bits"), "number")
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -227,18 +274,14 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text
     asked = stored(members.select("number").distinct(), "asked")
     sets = stored(rows.join(sized(asked), "number", "left_semi").select(
         "number", "size", "bits", F.arrow_udf(hashed, "array<bigint>")(F.col(f"row.`{text}`")).alias("grams")), "grams")
-    links = stored(linked(sets, pairs, percent), "links")
-    joined = components(links)
-
-    # Tiles whose other members are still in different components.
-    rest = members.where("a <> number").join(joined.withColumnRenamed("node", "number"), "number", "left").select(
-        "tile", "number", F.coalesce("root", "number").alias("root"))
-    apart = rest.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                     F.sum(F.xxhash64("number").cast("decimal(38,0)")).alias("who")).where("low < high")
-    apart = stored(apart.groupBy("who").agg(F.min("tile").alias("tile")).select("tile"), "apart")  # the same sets once
-    rest = rest.join(sized(apart), "tile", "left_semi").join(sets.select("number", "size", "bits"), "number")
-    more = stored(linked(sets, stored(across(rest, percent), "pairs"), percent), "links")
-    return rows.select("row", "number", "size"), components(links.union(more).union(twins))
+    links = stored(linked(sets, pairs, percent), "links").union(twins)
+    joined, members = components(links), members.select("tile", "number")
+    for candidates in (suggested, possible):
+        more = stored(linked(sets, stored(candidates(apart(members, joined, sets), percent), "pairs"), percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            joined = components(links)
+    return rows.select("row", "number", "size"), joined
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:

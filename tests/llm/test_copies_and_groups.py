@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -116,3 +117,17 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(300, 301), (301, 300), (5, 5)], "a bigint, b bigint")
     found = {r["node"]: r["root"] for r in components.components(links).collect()}
     assert found == {i: 1 for i in range(2, 201)} | {301: 300}
+
+
+def test_links_of_a_large_group_stay_few(spark):
+    """Texts that drift apart step by step: similar to their neighbours, half similar to the others."""
+    sets = [near_duplicates.ngram_set(" ".join(f"w{k}" for k in range(i, i + 200)), 1) for i in range(0, 300, 4)]
+    rows = [(1, n, n, len(s), near_duplicates.bitmap(s)) for n, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "tile bigint, number bigint, root bigint, size bigint, bits binary")
+    assert near_duplicates.suggested(members, 80).count() == len(sets) - 1
+
+
+def test_unrelated_short_sets_share_no_tile():
+    r, edges = random.Random(8), near_duplicates.band_edges(80)
+    seen = [near_duplicates.tiles(near_duplicates.ngram_set(" ".join(str(r.random()) for _ in range(12)), 5), 80, edges) for _ in range(5000)]
+    assert np.unique(np.concatenate(seen), return_counts=True)[1].max() == 1
