@@ -8,6 +8,8 @@ visitor is processed by a single task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,13 +118,12 @@ def event_type_minute_counts_late_drop(spark: SparkSession, data_dir: str) -> Da
 
 
 def insert_hourly_load(minutes: DataFrame, table: str, location: str) -> None:
-    """Insert events per hour and the busiest minute of each into a table of its own at ``location``.
+    """Insert events per hour and the busiest minute of each into the new table ``table`` at ``location``.
 
     ``minutes`` has ``window_start`` and ``cnt``. Columns are matched by position, so the names in
     the query need not be the table's.
     """
     spark = minutes.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the entry of an earlier run; its files stay
     spark.sql(f"CREATE TABLE {table} (hour_start TIMESTAMP, events BIGINT, peak_minute TIMESTAMP, peak_events BIGINT) "
               f"USING parquet LOCATION '{location}'")
     spark.sql(f"""
@@ -132,11 +133,12 @@ def insert_hourly_load(minutes: DataFrame, table: str, location: str) -> None:
 
 
 def hourly_peak_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per hour and the busiest minute, kept in the table ``hourly_page_load``."""
+    """Events per hour and the busiest minute, kept in a table that each run names anew."""
     target = run_dir(spark, "page_load")
     minutes = strict_minute_counts(table_stream(spark, data_dir, "page_events"), micros(1, "ms"), [], target)
-    insert_hourly_load(minutes, "hourly_page_load", target + "_table")
-    return spark.table("hourly_page_load")
+    table = os.path.basename(target).replace("-", "_")
+    insert_hourly_load(minutes, table, target + "_table")
+    return spark.table(table)
 
 
 def page_event_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
