@@ -79,11 +79,15 @@ def train(paragraphs: DataFrame) -> dict:
     """Fit the classifier on rows of ``family`` and ``paragraph``.
 
     Four fifths fit the weights. On the rest the least probability is set: above that of
-    every ordinary paragraph that looks like a licence, and never below one half.
+    every ordinary paragraph that looks like a licence, and never below one half. Where there
+    is no ordinary paragraph, as in an empty table, made-up lines stand in for them.
     """
     rows = stored(paragraphs.select("family", "paragraph", grams(F.col("paragraph")).alias("grams")).where("size(grams) > 0")
                   .withColumn("held", F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0), "paragraphs")
     names = sorted(r["family"] for r in rows.select("family").distinct().collect())
+    if NONE not in names:
+        lines = [(NONE, f"line {i} of an ordinary text") for i in range(50)]
+        return train(paragraphs.union(paragraphs.sparkSession.createDataFrame(lines, "family string, paragraph string")))
     rows = rows.withColumn("label", F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1.0)
     words = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=VOCABULARY, minDF=5.0).fit(rows.where("not held"))
     fit = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.9, maxIter=60, standardization=False).fit(
