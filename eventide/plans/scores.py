@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.intervals import levels_for, stab_top_n
+from eventide.functions.exact import EXACT, exact, exact_sum
 from eventide.operators.ranking import top_n
+from eventide.operators.replay import ranking_changes, row_deltas, row_images, total, total_versions
 from eventide.operators.running import running_aggregate
 from eventide.session import cut_lineage, read_table, run_dir
 from eventide.sinks import upsert
 from eventide.sources.changelog import change_rows, once_per_lsn, row_key, snapshot
+from eventide.streaming.replay import read_ranking_changes, start_ranking_changes
 
 FIELDS = ["id", "name", "gender", "score"]
-EXACT = "decimal(38,18)"
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def score_gender_name_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact score sum and row count per (gender, name) over the current rows."""
     s = current_scores(_changes(spark, data_dir))
     return s.groupBy("gender", "name").agg(
-        F.sum(F.col("score").cast(EXACT)).cast("double").alias("score_amt"),
+        exact_sum(F.col("score")).alias("score_amt"),
         F.count(F.lit(1)).alias("row_cnt"))
 
 
@@ -69,7 +71,7 @@ def score_gender_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     s = current_scores(_changes(spark, data_dir))
     n = F.count("score")
     return s.groupBy("gender").agg(
-        F.when(n > 0, F.sum(F.col("score").cast(EXACT)).cast("double") / n).alias("avg_score"))
+        F.when(n > 0, exact_sum(F.col("score")) / n).alias("avg_score"))
 
 
 def score_gender_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,25 +125,26 @@ def score_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_two_order() -> list[Column]:
     """Rank order of (gender, name) totals: score_amt descending, then name, NULLs last."""
-    return [F.col("score_amt").desc_nulls_last(), F.col("name").asc_nulls_last()]
+    return [F.col("score_amt").desc_nulls_last(), F.col("exact_amt").desc_nulls_last(), F.col("name").asc_nulls_last()]
 
 
 def top_two_per_gender(scores_table: DataFrame) -> DataFrame:
     """The two (gender, name) groups with the highest exact score totals per gender."""
     s = scores_table.where(F.col("gender").isNotNull())
-    g = s.groupBy("gender", "name").agg(F.sum(F.col("score").cast(EXACT)).alias("score_amt"))
+    g = s.groupBy("gender", "name").agg(
+        exact_sum(F.col("score")).alias("score_amt"), F.sum(exact(F.col("score"))).alias("exact_amt"))
     r = top_n(g, ["gender"], top_two_order(), 2)
     return r.select("gender", F.col("rn").cast("long").alias("rn"), "name",
-                    F.col("score_amt").cast("double").alias("score_amt"))
+                    "score_amt")
 
 
 def top_two_from_totals(totals: DataFrame) -> DataFrame:
     """The two highest (gender, name) totals per gender from a totals table (rows, nn, amt)."""
     t = totals.where(F.col("gender").isNotNull() & (F.col("rows") > 0)) \
-        .withColumn("score_amt", F.when(F.col("nn") > 0, F.col("amt")))
+        .withColumn("exact_amt", F.when(F.col("nn") > 0, F.col("amt"))).withColumn("score_amt", F.col("exact_amt").cast("double"))
     r = top_n(t, ["gender"], top_two_order(), 2)
     return r.select("gender", F.col("rn").cast("long").alias("rn"), "name",
-                    F.col("score_amt").cast("double").alias("score_amt"))
+                    "score_amt")
 
 
 def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,82 +166,45 @@ def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
 
 
-def group_total_versions(changes: DataFrame) -> DataFrame:
-    """Per (gender, name) group, its state after each log position that changes it.
-
-    Returns gender, name, lsn, next_lsn (NULL if last), cnt (rows), nn (non-NULL scores),
-    amt (exact sum). Rows with NULL gender are left out.
-    """
-    c = once_per_lsn(changes).withColumn("_key", row_key("id")).where(F.col("_key").isNotNull())
-    c = c.withColumns({"_alive": F.col("op") != "d",
-                       "_img": F.when(F.col("op") != "d", F.col("after"))})
-    # The row an id held before this record: last image of the same id earlier in the log.
-    image = F.struct(F.col("_alive").alias("alive"), F.col("_img").alias("img"))
-    c = running_aggregate(c.select("lsn", "_key", "_alive", "_img"), [(image, "last", "_prev")], [F.col("lsn")],
-                          keys=["_key"], inclusive=False)
-
-    def delta(img: str, sign: int) -> list[Column]:
-        score = F.col(f"{img}.score").cast(EXACT)
-        return [F.col("lsn"), F.col(f"{img}.gender").alias("gender"), F.col(f"{img}.name").alias("name"),
-                (score if sign > 0 else -score).alias("d_amt"), F.lit(sign).alias("d_cnt"),
-                F.when(score.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("d_nn")]
-
-    minus = c.where(F.col("_prev.alive")).select(*delta("_prev.img", -1))
-    plus = c.where(F.col("_alive")).select(*delta("_img", 1))
-    ev = (minus.unionByName(plus).where(F.col("gender").isNotNull())
-          .groupBy("gender", "name", "lsn")
-          .agg(F.sum("d_amt").alias("d_amt"), F.sum("d_cnt").alias("d_cnt"), F.sum("d_nn").alias("d_nn")))
-    g = running_aggregate(ev, [(F.col("d_amt"), "sum", "amt"), (F.col("d_cnt"), "sum", "cnt"),
-                               (F.col("d_nn"), "sum", "nn")], [F.col("lsn")], keys=["gender", "name"])
-    g = running_aggregate(g, [(F.col("lsn"), "last", "next_lsn")], [F.col("lsn").desc()],
-                          keys=["gender", "name"], inclusive=False)
-    return g.select("gender", "name", "lsn", "next_lsn", "cnt", "nn", "amt")
+# What the top-two job returns of a (gender, name) group. Totals are compared exactly.
+TOP_TWO_COLUMNS = {"score_amt": total(), "exact_amt": F.when(F.col("nn") > 0, F.col("amt")), "name": F.col("name")}
 
 
 def score_top2_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows of the top-two-per-gender result, applying the log one record at a time."""
-    changes = _changes(spark, data_dir)
-    ends = changes.agg(F.coalesce(F.min("lsn"), F.lit(0)).alias("lo"), F.coalesce(F.max("lsn"), F.lit(0)).alias("hi")).first()
-    lo = ends["lo"]
-    span = ends["hi"] - lo + 2
-    levels = levels_for(span)
-    # The group versions feed both the intervals and the query points: materialise once.
-    versions = cut_lineage(group_total_versions(changes))
-    intervals = versions.where(F.col("cnt") > 0).select(
-        "gender", "name",
-        (F.col("lsn") - F.lit(lo)).alias("_start"),
-        F.coalesce(F.col("next_lsn") - F.lit(lo), F.lit(span)).alias("_end"),
-        F.when(F.col("nn") > 0, F.col("amt")).alias("score_amt"))
-    touched = versions.select("gender", "lsn").distinct()
-    # Each touched (record, gender) asks for the top two just after and just before it.
-    points = touched.select("gender", F.col("lsn").alias("_seq"),
-                            F.explode(F.array(F.struct(F.lit("a").alias("side"), (F.col("lsn") - F.lit(lo)).alias("pt")),
-                                              F.struct(F.lit("b").alias("side"),
-                                                       (F.col("lsn") - F.lit(lo) - 1).alias("pt")))).alias("q"))
-    points = points.select("gender", "_seq", F.col("q.side").alias("_side"), F.col("q.pt").alias("_pt"))
-    top = stab_top_n(intervals, points, group=["gender"], start="_start", end="_end", order=top_two_order(), n=2,
-                     levels=levels, payload=["name", "score_amt"], query_id=["_seq", "gender", "_side"],
-                     point="_pt")
-    a = top.where(F.col("_side") == "a").select("_seq", "gender", "rn", F.col("name").alias("a_name"),
-                                                F.col("score_amt").alias("a_amt"), F.lit(True).alias("a_has"))
-    b = top.where(F.col("_side") == "b").select(
-        F.col("_seq").alias("b_seq"), F.col("gender").alias("b_gender"), F.col("rn").alias("b_rn"),
-        F.col("name").alias("b_name"), F.col("score_amt").alias("b_amt"), F.lit(True).alias("b_has"))
-    j = a.join(b, (F.col("_seq") == F.col("b_seq")) & (F.col("gender") == F.col("b_gender"))
-               & (F.col("rn") == F.col("b_rn")), "full")
-    j = j.select(F.coalesce("_seq", "b_seq").alias("_seq"), F.coalesce("gender", "b_gender").alias("gender"),
-                 F.coalesce("rn", "b_rn").alias("rn"), "a_name", "a_amt", "a_has", "b_name", "b_amt", "b_has")
-    changed = ~(F.col("a_name").eqNullSafe(F.col("b_name")) & F.col("a_amt").eqNullSafe(F.col("b_amt")))
-    old = F.struct(F.col("b_name").alias("name"), F.col("b_amt").alias("score_amt"))
-    new = F.struct(F.col("a_name").alias("name"), F.col("a_amt").alias("score_amt"))
-    rows = (F.when(F.col("a_has") & F.col("b_has") & changed,
-                   F.array(F.struct(F.lit("-U").alias("_op"), old.alias("r")),
-                           F.struct(F.lit("+U").alias("_op"), new.alias("r"))))
-            .when(F.col("a_has") & F.col("b_has").isNull(), F.array(F.struct(F.lit("+I").alias("_op"), new.alias("r"))))
-            .when(F.col("b_has") & F.col("a_has").isNull(), F.array(F.struct(F.lit("-D").alias("_op"), old.alias("r")))))
-    out = j.select("_seq", "gender", "rn", F.explode(rows).alias("c"))
-    return out.select("_seq", "c._op", "gender", F.col("rn").cast("long").alias("rn"), "c.r.name",
-                      F.col("c.r.score_amt").cast("double").alias("score_amt"))
+    deltas = row_deltas(row_images(_changes(spark, data_dir), "id")).where("row.gender IS NOT NULL")
+    # The versions feed both the intervals and the query points: materialise once.
+    versions = cut_lineage(total_versions(deltas, ["gender", "name"], "score"))
+    moved = ranking_changes(versions.withColumns(TOP_TWO_COLUMNS), "gender", list(TOP_TWO_COLUMNS), top_two_order(), 2)
+    return moved.select("_seq", "_op", "gender", "rn", "name", "score_amt")
+
+
+def start_top_two_changes(changes: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """The top-two change rows as a stream over the change log; see ``read_top_two_changes``."""
+    return start_ranking_changes(changes, "id", ["gender", "name"], "score", F.expr("row.gender IS NOT NULL"), TOP_TWO_COLUMNS,
+                                 top_two_order(), 2, target, checkpoint)
+
+
+def read_top_two_changes(spark: SparkSession, target: str) -> DataFrame:
+    return read_ranking_changes(spark, target).select("_seq", "_op", "gender", "rn", "name", "score_amt")
+
+
+def start_records(changes: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Follow the highest score per gender, which falls when its row changes or is deleted.
+
+    Rows are counted per gender and score; the best score is the highest one with a row left.
+    """
+    return start_ranking_changes(changes, "id", ["gender", "score"], "score", F.expr("row.score IS NOT NULL"),
+                                 {"score": F.col("score")}, [F.col("score").desc()], 1, target, checkpoint)
+
+
+def read_record_history(spark: SparkSession, target: str) -> DataFrame:
+    """Which score stood as the highest of a gender from when to when."""
+    moved = read_ranking_changes(spark, target).where("_op <> '-U'").select("_seq", "_op", "op_ts", "gender", "score")
+    ended = running_aggregate(moved, [(F.struct("_seq", "op_ts"), "last", "end")], [F.col("_seq").desc()], keys=["gender"], inclusive=False)
+    return ended.where("_op <> '-D'").select(
+        "gender", F.col("_seq").alias("from_lsn"), F.col("end._seq").alias("to_lsn"), F.col("op_ts").alias("valid_from"),
+        F.col("end.op_ts").alias("valid_to"), F.col("score").alias("best_score"))
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.
