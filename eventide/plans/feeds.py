@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.joins import band_join, prefixed, window_join, window_not_in_join, window_semi_join
 from eventide.session import read_table, run_dir
 from eventide.streaming.joins import apply_changes, read_changes, retained_join, start_left_join_changelog
 from eventide.streaming.loads import start_load, table_stream
+from eventide.streaming.windows import read_strict_windows, start_strict_windows
 
 COLS = ["f0", "f1", "f2"]
 TEN_SECONDS_MS = 10_000
@@ -106,6 +108,33 @@ def feed_window_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_not_in_join(*_sides(spark, data_dir), "f0", "f2", TEN_SECONDS_MS, COLS)
 
 
+def start_match_windows(left: DataFrame, right: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Count, over two streams, the rows of each key per ten-second window; see ``read_match_hours``.
+
+    A window is emitted once, when a later row closes it.
+    """
+    side = lambda feed, l, r: feed.select("f0", "f2", F.timestamp_millis("f2").alias("rt"), F.lit(l).alias("l"), F.lit(r).alias("r"))
+    rows = side(left, 1, 0).unionByName(side(right, 0, 1)).withColumns({c: F.col(c).cast("long") for c in ("l", "r")})
+    return start_strict_windows(rows, "rt", ["f2"], TEN_SECONDS_MS * 1000, 0, ["f0"], {"lefts": F.col("l"), "rights": F.col("r")},
+                                target, checkpoint)
+
+
+def read_match_hours(spark: SparkSession, target: str) -> DataFrame:
+    """Left rows per hour whose key is, isn't, or may be among the right keys of their window.
+
+    NOT IN follows SQL: against a window with right rows, a NULL on either side leaves a row
+    without an equal key undecided. Keys are counted per window first, so a hot key is one row.
+    """
+    keys = read_strict_windows(spark, target)
+    windows = keys.where("rights > 0").groupBy("window_start").agg(F.max(F.col("f0").isNull()).alias("unknown"))
+    answer = (F.when(F.col("unknown").isNull(), "unmatched").when(F.col("f0").isNotNull() & (F.col("rights") > 0), "matched")
+              .when(F.col("f0").isNull() | F.col("unknown"), "undecided").otherwise("unmatched"))
+    told = keys.where("lefts > 0").join(windows, "window_start", "left").withColumn("answer", answer)
+    count = lambda name: F.coalesce(F.sum(F.when(F.col("answer") == name, F.col("lefts"))), F.lit(0)).alias(name)
+    return told.groupBy(F.date_trunc("hour", "window_start").alias("hour_start")).agg(
+        F.sum("lefts").alias("left_rows"), *[count(name) for name in ("matched", "unmatched", "undecided")])
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _PAIRS = "SELECT l.f0 AS l_f0, l.f1 AS l_f1, l.f2 AS l_f2, r.f0 AS r_f0, r.f1 AS r_f1, r.f2 AS r_f2 "
 

@@ -13,11 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import asof_join
 from eventide.operators.ranking import top_n
 from eventide.operators.running import running_aggregate
 from eventide.operators.windows import add_tumble, drop_late, micros
+from eventide.plans.persons import DECODED_PERSONS_SQL
 from eventide.session import ensure_utc, read_table, run_dir
-from eventide.sources.topic import RECORD_ID, decode_page_events, page_events, page_quarantine
+from eventide.sources.topic import RECORD_ID, decode_page_events, page_events, page_quarantine, person_msgs
 from eventide.streaming.loads import table_stream
 from eventide.streaming.windows import read_strict_windows, start_strict_windows
 
@@ -257,6 +259,33 @@ def visitor_daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day")))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which page visitors go on to which next page within 30 minutes, and how many do so."""
+    d = page_events(_envelope(spark, data_dir), require_time=True).where("guid IS NOT NULL AND page_id IS NOT NULL")
+    order = ["rt", "partition", "offset"]
+    steps = running_aggregate(d.select("guid", "page_id", *order), [(F.struct("page_id", "rt"), "last", "_from")],
+                              [F.col(c) for c in order], keys=["guid"], inclusive=False)
+    near = F.unix_micros("rt") - F.unix_micros("_from.rt") <= SESSION_GAP
+    made = steps.where(near).groupBy(F.col("_from.page_id").alias("from_page"), F.col("page_id").alias("to_page"), "guid").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return made.groupBy("from_page", "to_page").agg(F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("visitors"))
+
+
+def page_view_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views and visitors per gender, from each visitor's profile at the time of the view."""
+    views = page_events(_envelope(spark, data_dir), require_time=True).where("guid IS NOT NULL").select("guid", "rt")
+    people = person_msgs(read_table(spark, data_dir, "person_msgs")).where("id IS NOT NULL")
+    # Of a person's records with one time, the last one counts.
+    profiles = people.groupBy(F.col("id").alias("guid"), "record_ts").agg(
+        F.max_by(F.struct("gender"), F.struct("partition", "offset")).alias("profile"))
+    seen = asof_join(views, profiles, "guid", fact_time=F.col("rt"), version_time=F.col("record_ts"), version_order=F.lit(0),
+                     payload=F.col("profile"), out="profile")
+    each = seen.groupBy(F.to_date("rt").alias("day"), F.col("profile.gender").alias("gender"), "guid").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("profile").isNull()).alias("_none"))
+    return each.groupBy("day", "gender").agg(
+        F.sum("_n").alias("views"), F.count(F.lit(1)).alias("visitors"), F.sum("_none").alias("unprofiled"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 DECODED_PAGE_EVENTS_SQL = r"""
 e AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM page_events),
@@ -384,3 +413,20 @@ size AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
 SELECT c.cohort_day, CAST(days.day - c.cohort_day AS INTEGER) AS day_no, count(*) AS visitors, any_value(cohort_size) AS cohort_size
 FROM days JOIN c USING (guid) JOIN size ON size.cohort_day = c.cohort_day GROUP BY 1, 2
 """
+
+PAGE_TRANSITIONS_SQL = "WITH " + DECODED_PAGE_EVENTS_SQL + """
+, g AS (SELECT guid, page_id, rt, lag(rt) OVER w AS before, lag(page_id) OVER w AS from_page
+        FROM d WHERE guid IS NOT NULL AND rt IS NOT NULL AND page_id IS NOT NULL
+        WINDOW w AS (PARTITION BY guid ORDER BY rt, partition, "offset"))
+SELECT from_page, page_id AS to_page, count(*) AS transitions, count(DISTINCT guid) AS visitors
+FROM g WHERE rt - before <= INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
+PAGE_VIEW_AUDIENCE_SQL = "WITH views AS (WITH " + DECODED_PAGE_EVENTS_SQL + """
+SELECT guid, rt, "partition", "offset" FROM d WHERE guid IS NOT NULL AND rt IS NOT NULL), people AS (WITH """ + DECODED_PERSONS_SQL + """
+SELECT id, gender, record_ts, "partition" AS part, "offset" AS pos FROM d WHERE id IS NOT NULL),
+j AS (SELECT v.*, p.id, p.gender FROM views v LEFT JOIN people p ON p.id = v.guid AND p.record_ts <= v.rt
+      QUALIFY row_number() OVER (PARTITION BY v."partition", v."offset" ORDER BY record_ts DESC NULLS LAST, part DESC, pos DESC) = 1)
+SELECT CAST(rt AS DATE) AS day, gender, count(*) AS views, count(DISTINCT guid) AS visitors, count(*) FILTER (id IS NULL) AS unprofiled
+FROM j GROUP BY 1, 2
+"""

@@ -166,8 +166,9 @@ def score_top2_per_gender_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_table(spark, base + "_ranked", "gender string, rn bigint", "name string, score_amt double")
 
 
-# What the top-two job returns of a (gender, name) group. Totals are compared exactly.
-TOP_TWO_COLUMNS = {"score_amt": total(), "exact_amt": F.when(F.col("nn") > 0, F.col("amt")), "name": F.col("name")}
+def top_two_columns() -> dict[str, Column]:
+    """What a (gender, name) group is ranked by and shows. Totals are compared exactly."""
+    return {"score_amt": total(), "exact_amt": F.when(F.col("nn") > 0, F.col("amt")), "name": F.col("name")}
 
 
 def score_top2_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +176,14 @@ def score_top2_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas = row_deltas(row_images(_changes(spark, data_dir), "id")).where("row.gender IS NOT NULL")
     # The versions feed both the intervals and the query points: materialise once.
     versions = cut_lineage(total_versions(deltas, ["gender", "name"], "score"))
-    moved = ranking_changes(versions.withColumns(TOP_TWO_COLUMNS), "gender", list(TOP_TWO_COLUMNS), top_two_order(), 2)
+    columns = top_two_columns()
+    moved = ranking_changes(versions.withColumns(columns), "gender", list(columns), top_two_order(), 2)
     return moved.select("_seq", "_op", "gender", "rn", "name", "score_amt")
 
 
 def start_top_two_changes(changes: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """The top-two change rows as a stream over the change log; see ``read_top_two_changes``."""
-    return start_ranking_changes(changes, "id", ["gender", "name"], "score", F.expr("row.gender IS NOT NULL"), TOP_TWO_COLUMNS,
+    return start_ranking_changes(changes, "id", ["gender", "name"], "score", F.expr("row.gender IS NOT NULL"), top_two_columns(),
                                  top_two_order(), 2, target, checkpoint)
 
 
