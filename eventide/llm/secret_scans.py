@@ -39,18 +39,30 @@ SURE = math.log(1_000)
 # must not draw in ordinary parts.
 BREAK = -1.0
 CODES = 128
+# Matches whose places are summed up together.
+BLOCK = 500
+# Stands for a character of a known secret where random strings are sought. The patterns added to
+# the forms catch what is left of one that overlapped with an earlier form.
+BLANK = "\x01"
+RESTS = ["", r"|AKIA[A-Z0-9]*\x01", r"|[0-9a-f]{23}\x01|\x01[0-9a-f]+"]
 # Weight of a character's own frequency against that of its pairs.
 BACKOFF = 20
 
 
+def hits(text: Column, pattern: str, group: int) -> Column:
+    """The leftmost non-overlapping matches with the text before each; the last has no ``hit``."""
+    find = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), find(0).alias("hit"), find(group).alias("value"))
+
+
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
     """Start and end, in characters, of the leftmost non-overlapping matches, and their texts.
 
     Matches are found first; those whose ``group`` is shorter than ``least`` are dropped then.
+    Places are summed up within blocks of matches, then over the blocks, so that the lists that
+    grow stay short and time grows with the text.
     """
-    find = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), find(0).alias("hit"), find(group).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string>>").alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,hit:string>>")
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["at"] + F.length(x["gap"])
@@ -58,8 +70,28 @@ def matches(text: Column, pattern: str, group: int, least: int) -> Column:
         hit = F.array(F.struct(begin.alias("start"), end.alias("end"), x["hit"].alias("hit")))
         return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(acc["out"], hit)).otherwise(acc["out"]).alias("out"))
 
-    found = F.aggregate(steps, start, step, lambda acc: acc["out"])
-    return F.when(text.rlike(pattern), found).otherwise(start["out"])
+    def placed(steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda i: F.aggregate(F.slice(steps, i, BLOCK), F.struct(F.lit(0).alias("at"), none.alias("out")), step))
+        return let(blocks, shifted)
+
+    def shifted(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, x: F.concat(acc, F.array(F.get(acc, F.size(acc) - 1) + x["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), lambda x, at: F.transform(x["out"], lambda m: F.struct(
+            (m["start"] + at).alias("start"), (m["end"] + at).alias("end"), m["hit"].alias("hit")))))
+
+    return F.when(text.rlike(pattern), let(hits(text, pattern, group), placed)).otherwise(none)
+
+
+def blanked(text: Column) -> Column:
+    """``text`` with ``BLANK`` in place of every character of a known form, in one pass for each form."""
+    for (_, pattern, group, least), rest in zip(FORMS, RESTS):
+        # A form that overlaps with one already blanked has only a rest of itself left.
+        form = f"{pattern}{rest}"
+        long = lambda x: (F.length(x["value"]) >= least) | x["hit"].startswith(BLANK) | x["hit"].endswith(BLANK) if rest else F.length(x["value"]) >= least
+        part = lambda x: F.concat(x["gap"], F.when(long(x), F.repeat(F.lit(BLANK), F.length(x["hit"]))).otherwise(F.coalesce(x["hit"], F.lit(""))))
+        text = let(text, lambda t: F.when(t.rlike(form), F.array_join(F.transform(hits(t, form, group), part), "")).otherwise(t))
+    return text
 
 
 def pairs(run: Column) -> Column:
@@ -178,8 +210,7 @@ def find_secrets(docs: DataFrame, ratios: Column, threshold: float, text: str =
     kinds = [spans(matches(body, pattern, group, least), rank, kind)
              for rank, (kind, pattern, group, least) in enumerate(FORMS)]
     found = packed(docs, body.alias("body"), F.array_sort(F.concat(*kinds)).alias("known"))
-    rest = F.aggregate("known", F.col("body"), lambda t, k: F.overlay(
-        t, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1))
+    rest = blanked(F.col("body"))
     return found.select("row", "known", spans(random_spans(rest, ratios, threshold), len(FORMS), "random").alias("random"))
 
 
