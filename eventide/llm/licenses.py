@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import beside, drawn, let, packed, stored
+from eventide.llm.tables import beside, drawn, let, packed, stored, thinned
 from eventide.session import read_table
 
 # Statements by which texts name their licence, by family.
@@ -68,7 +68,7 @@ def examples(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: i
     near = spark.createDataFrame(TEMPLATES, "family string, paragraph string")
     copies = near.join(F.broadcast(spark.range(COPIES).withColumnRenamed("id", "copy"))).select("family", F.array_join(F.filter(
         F.split("paragraph", " "), lambda w, i: F.pmod(F.xxhash64(w, i, "copy"), F.lit(12)) > 0), " ").alias("paragraph"))
-    plain = drawn(docs.select(key, text), key, sample).select(F.explode(F.split(text, "\n")).alias("paragraph"))
+    plain = drawn(thinned(docs.select(key, text), key, sample), key, sample).select(F.explode(F.split(text, "\n")).alias("paragraph"))
     ours = spark.createDataFrame(TEMPLATES, "family string, paragraph string").select(F.explode(grams(F.col("paragraph"))).alias("g"))
     known = [r["g"] for r in ours.where("g like '% %'").distinct().collect()]
     plain = plain.where(F.size(F.array_intersect(grams(F.col("paragraph")), F.array(*map(F.lit, known)))) < 2)

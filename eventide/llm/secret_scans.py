@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import beside, drawn, let, packed, stored
+from eventide.llm.tables import beside, drawn, let, packed, stored, thinned
 from eventide.session import read_table
 
 # Known forms: kind, pattern, the group whose length counts, and its least length.
@@ -34,11 +34,33 @@ SAMPLE = 2_000
 ORDINARY = 0.99
 MARGIN = 0.1
 # A stretch of a run must be this many times likelier random, and so much ordinary text ends it.
-SURE = math.log(1_000)
+SURE = math.log(1_000_000)
 # What a pair with one of the characters +/_=- counts in a stretch: beside a random string they
 # must not draw in ordinary parts.
 BREAK = -1.0
 CODES = 128
+# Common words of names in code and of long ordinary words. Samples of identifiers join them.
+WORDS = """
+abstract access account action address application argument array attribute authentication available background balance
+base batch binary buffer build button cache callback category change channel character characteristic class client
+collection column command common communication component config connection constant constructor container content
+context control convention counter create current custom customer data database default definition delete description
+destination development device dictionary directory distribution document domain download driver dynamic element email
+empty encoding enterprise entity environment error event example exception execution expression extension external
+factory feature field file filter format foundation framework function general generate government group handler header
+history identifier image implementation import index information initial input install instance integration interface
+international internal invalid iterator javascript key knowledge language library limit listener local location logger
+maintenance management manager maximum message method minimum missing module monitor name national network node number
+object operation option order organization output package page parameter parent parser password path performance
+permission platform policy position previous private process processor product production project property protocol
+provider proxy public python query queue random reader record reference register relationship release remote request
+resource response responsibility result return route sample schedule schema search security select sequence server
+service session setting share singleton size source spark standard start statement static status storage stream string
+structure support switch system table target template temporary test text thread timeout token tool transaction
+transformation transport type understanding update upload usage user utility valid value variable version view virtual
+warning web when width window with worker workflow write
+""".split()
+JOINS = ["", "_", "-", "/"]
 # Matches whose places are summed up together.
 BLOCK = 500
 # Stands for a character of a known secret where random strings are sought. The patterns added to
@@ -157,9 +179,11 @@ def random_spans(text: Column, ratios: Column, threshold: float) -> Column:
 def train(samples: DataFrame) -> tuple[Column, float]:
     """Log ratios of all character pairs, and the threshold, from ``samples`` (``run``, ``random``).
 
-    Without ordinary samples long enough to be scored, the threshold is the margin itself.
+    The threshold is set on a fifth of the ordinary samples, which the ratios don't learn from.
+    Without ones long enough to be scored, it is the margin itself.
     """
-    counts = samples.where("length(run) > 1").select("random", F.explode(pairs(F.col("run"))).alias("pair")).groupBy(
+    held = F.pmod(F.xxhash64("run"), F.lit(5)) == 0
+    counts = samples.where("length(run) > 1").where(~held | F.col("random")).select("random", F.explode(pairs(F.col("run"))).alias("pair")).groupBy(
         "random", "pair").count().collect()
     seen = {(r["random"], r["pair"]): r["count"] for r in counts}
     used = sorted({p % CODES for _, p in seen} | {p // CODES for _, p in seen})
@@ -174,19 +198,31 @@ def train(samples: DataFrame) -> tuple[Column, float]:
             likely = {k: (seen.get((k, p), 0) + BACKOFF * share[k][b]) / (total[k] + BACKOFF) for k in (True, False)}
             table[p] = math.log(likely[True] / likely[False])
     ratios = F.expr(f"cast(split('{','.join(f'{x:.4f}' for x in table)}', ',') as array<double>)")
-    top = samples.where(~F.col("random") & F.col("run").rlike(f"^{RUN}$")).agg(
+    top = samples.where(held & ~F.col("random") & F.col("run").rlike(f"^{RUN}$")).agg(
         F.percentile_approx(score(F.col("run"), ratios), ORDINARY, 10_000)).first()[0]
     return ratios, max(top or 0.0, 0.0) + MARGIN
 
 
+def identifiers(spark: SparkSession, number: int = 5_000) -> DataFrame:
+    """Made-up ordinary names and paths (``run``), joined from ``WORDS``, and lines of one character."""
+    draw = lambda i, n: F.pmod(F.xxhash64("id", i), F.lit(n)).cast("int")
+    parts = F.transform(F.sequence(F.lit(1), draw(F.lit(0), 5) + 1), lambda i: F.get(F.array(*map(F.lit, WORDS)), draw(i, len(WORDS))))
+    join, case = F.get(F.array(*map(F.lit, JOINS)), draw(F.lit(-1), len(JOINS))), draw(F.lit(-2), 4)
+    camel = F.regexp_replace(F.initcap(F.array_join(parts, " ")), " ", "")
+    name = F.when(case == 0, camel).when(case == 1, F.upper(F.array_join(parts, "_"))).otherwise(F.call_function("array_join", parts, join))
+    ruler = F.repeat(F.substring(F.lit("=-_/+0aAxX"), draw(F.lit(-3), 10) + 1, F.lit(1)), F.lit(LEAST) + draw(F.lit(-4), 60))
+    return spark.range(number).select(F.when(draw(F.lit(-5), 20) == 0, ruler).otherwise(name).alias("run"))
+
+
 def labelled(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
-    """Samples to train from: digests in common spellings as random strings, words as ordinary ones.
+    """Samples to train from: digests in common spellings as random strings, words and names as ordinary ones.
 
     The words come from at most ``sample`` documents without a known form of secret.
     """
-    known = F.coalesce(docs[text], F.lit("")).rlike("|".join(pattern for _, pattern, _, _ in FORMS))
-    plain = drawn(docs.where(~known).select(key, text), key, sample)
+    known = F.coalesce(F.col(text), F.lit("")).rlike("|".join(pattern for _, pattern, _, _ in FORMS))
+    plain = drawn(thinned(docs.select(key, text), key, sample).where(~known), key, sample)
     words = plain.select(F.explode(F.split(text, r"[^A-Za-z0-9+/_=-]+")).alias("run")).where("length(run) > 5").distinct()
+    words = words.union(identifiers(docs.sparkSession))
     digest = lambda n: F.sha2(F.concat(F.lit(n), F.col("id").cast("string")), 256)
     spellings = [F.substring(digest("a"), 1, 40), F.regexp_replace(F.base64(F.unhex(digest("b"))), "\\s", ""),
                  F.upper(F.conv(F.substring(digest("c"), 1, 15), 16, 36))]

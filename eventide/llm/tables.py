@@ -62,3 +62,13 @@ def let(value: Column, body) -> Column:
 def drawn(rows: DataFrame, key: str, bound: int, seed: int = 0) -> DataFrame:
     """At most ``bound`` rows, the same ones each time: those with the smallest seeded hash of ``key``."""
     return rows.orderBy(F.xxhash64(F.lit(seed), rows[key]), key).limit(bound)
+
+
+def thinned(rows: DataFrame, key: str, bound: int, seed: int = 0) -> DataFrame:
+    """About twice ``bound`` of the rows, or all if there are fewer: those that ``drawn`` looks at first.
+
+    ``drawn`` sends up to ``bound`` rows of every split to one task. Where rows hold whole texts,
+    thin them out before, so that this task's share doesn't grow with the number of splits.
+    """
+    share = min(1.0, 2 * bound / max(rows.count(), 1))
+    return rows.where(F.xxhash64(F.lit(seed), rows[key]) <= min(int(share * 2**64) - 2**63, 2**63 - 1))
