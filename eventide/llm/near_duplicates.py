@@ -27,8 +27,8 @@ from eventide.llm.components import components
 from eventide.llm.tables import packed, sized, stored, without
 from eventide.session import read_table
 
-# Each band's largest size over its smallest.
-BAND = 1.5
+# Each band's largest size over its smallest. A set near its band's end shows tiles in the next one too.
+BAND = 2.0
 # Bits of the bitmaps.
 BITS = 1024
 # Sets in one block where all sets of a shared tile are compared.
@@ -105,12 +105,12 @@ def tiles(grams: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
     if not size:
         return np.zeros(0, np.int64)
     largest = size * 100 // percent
-    shown = differing(size, largest, percent) + 1
     content = np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams))])
     out = []
     band = int(np.searchsorted(edges, size, side="right")) - 1
     while edges[band] <= largest:
         top = int(edges[band + 1]) - 1
+        shown = differing(size, min(largest, top), percent) + 1
         number = differing(top, top * 100 // percent, percent) + 1
         number += max(1, number // 5)
         tile = ((grams >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)
@@ -123,7 +123,7 @@ def tiles(grams: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
         if len(filled) < len(fullest):
             out.append(mixed(grams[:shown] + mixed(np.array([band + 1], dtype=np.uint64))))
         band += 1
-    return np.concatenate(out).view(np.int64)
+    return (np.concatenate(out) >> np.uint64(16)).view(np.int64)  # 48 bits travel lighter, and tell apart enough
 
 
 def bitmap(grams: np.ndarray) -> bytes:
@@ -150,20 +150,27 @@ def bits_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64)
 
 
+def allowed(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (``a``, ``b``) of row numbers that can reach the threshold by their bitmaps."""
+    def check(a_bits: pa.Array, b_bits: pa.Array, a_size: pa.Array, b_size: pa.Array) -> pa.Array:
+        return pa.array(bounded(bits_of(a_bits), bits_of(b_bits), a_size.to_numpy(), b_size.to_numpy(), percent), pa.bool_())
+
+    sets = lambda c: rows.select(F.col("number").alias(c), F.col("bits").alias(f"{c}_bits"), F.col("size").alias(f"{c}_size"))
+    return sets("b").join(sized(pairs), "b").join(sets("a"), "a").where(
+        F.arrow_udf(check, "boolean")("a_bits", "b_bits", "a_size", "b_size")).select("a", "b")
+
+
 def linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the stored ``pairs`` (``a``, ``b``) of row numbers whose sets reach the threshold."""
-    def check(a_bits: pa.Array, b_bits: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+    def check(a: pa.Array, b: pa.Array) -> pa.Array:
         lists = [x.flatten().to_numpy().view(np.uint64) for x in (a, b)]
         ends = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())]) for x in (a, b)]
-        close = bounded(bits_of(a_bits), bits_of(b_bits), np.diff(ends[0]), np.diff(ends[1]), percent)
-        for i in np.flatnonzero(close):
-            close[i] = similar(*(x[e[i]:e[i + 1]] for x, e in zip(lists, ends)), percent)
-        return pa.array(close, pa.bool_())
+        return pa.array([similar(*(x[e[i]:e[i + 1]] for x, e in zip(lists, ends)), percent) for i in range(len(a))], pa.bool_())
 
-    sets = lambda c: rows.select(F.col("number").alias(c), F.col("bits").alias(f"{c}_bits"), F.col("grams").alias(f"{c}_grams"))
+    sets = lambda c: rows.select(F.col("number").alias(c), F.col("grams").alias(f"{c}_grams"))
     firsts = stored(pairs.select("a").distinct(), "firsts")
     return sets("b").join(sized(pairs), "b").join(sets("a").join(sized(firsts), "a", "left_semi"), "a").where(
-        F.arrow_udf(check, "boolean")("a_bits", "b_bits", "a_grams", "b_grams")).select("a", "b")
+        F.arrow_udf(check, "boolean")("a_grams", "b_grams")).select("a", "b")
 
 
 def meetings(table: pa.Table, percent: int) -> Iterator[tuple]:
@@ -260,22 +267,23 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text
 
     kind = "struct<size:bigint,bits:binary,one:bigint,two:bigint,tiles:array<bigint>>"
     rows = stored(packed(docs, F.arrow_udf(describe, kind)(docs[text]).alias("set"), F.monotonically_increasing_id().alias("number"))
-                  .select("row", "number", "set.*"), "sets")
+                  .select("row", "number", "set.*"), "sets", "zstd")
 
     # Equal sets: all but the first are linked with it and take no further part.
     equal = rows.where("size > 0").groupBy("one", "two", "size").agg(F.min("number").alias("a"), F.count("*").alias("n")).where("n > 1")
     twins = stored(rows.select("number", "one", "two", "size").join(sized(stored(equal, "equal")), ["one", "two", "size"]).where(
         "number <> a").select("a", F.col("number").alias("b")), "twins")
     shown = without(rows.select("number", F.explode("tiles").alias("tile")), twins.select(F.col("b").alias("number")), "number")
-    shared = stored(shown.groupBy("tile").agg(F.min("number").alias("a"), F.max("number").alias("z")).where("a < z").select("tile", "a"), "tiles")
-    members = stored(shown.join(shared, "tile").select("tile", "a", "number"), "members")
-    pairs = stored(members.where("a <> number").select("a", F.col("number").alias("b")).distinct(), "pairs")
+    shared = stored(shown.groupBy("tile").count().where("count > 1").select("tile"), "tiles")
+    members = stored(shown.join(shared, "tile", "left_semi").select("tile", "number"), "members")
+    firsts = members.groupBy("tile").agg(F.min("number").alias("a"))
+    pairs = stored(members.join(firsts, "tile").where("a <> number").select("a", F.col("number").alias("b")).distinct(), "pairs")
 
     asked = stored(members.select("number").distinct(), "asked")
     sets = stored(rows.join(sized(asked), "number", "left_semi").select(
         "number", "size", "bits", F.arrow_udf(hashed, "array<bigint>")(F.col(f"row.`{text}`")).alias("grams")), "grams")
-    links = stored(linked(sets, pairs, percent), "links").union(twins)
-    joined, members = components(links), members.select("tile", "number")
+    links = stored(linked(sets, stored(allowed(sets, pairs, percent), "allowed"), percent), "links").union(twins)
+    joined = components(links)
     for candidates in (suggested, possible):
         more = stored(linked(sets, stored(candidates(apart(members, joined, sets), percent), "pairs"), percent), "links")
         if not more.isEmpty():
