@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -99,38 +100,38 @@ def _exact_sum(values: pd.Series):
 
 
 class MeanAggregate(PandasAggregate):
-    """Mean of a decimal column from a running count and exact sum (NULLs skipped)."""
+    """Mean from a running count and sums (NULLs skipped).
+
+    ``column`` has the values that a decimal holds exactly, ``rest`` the others as doubles;
+    a row has at most one of them (see ``functions.exact``).
+    """
 
     arrow_partial = True
 
-    def __init__(self, column: str, scale: int = 18):
-        self.inputs = [column]
-        self.column = column
-        self.state_schema = f"cnt bigint, total decimal(38,{scale})"
+    def __init__(self, column: str, rest: str, scale: int = 18):
+        self.inputs = [column, rest]
+        self.column, self.rest = column, rest
+        self.state_schema = f"cnt bigint, total decimal(38,{scale}), rest double"
         self.output_schema = "avg double"
 
     def partial_arrow(self, table, keys):
-        # Exact decimal sums and non-NULL counts per key, computed by Arrow.
-        g = table.group_by(keys, use_threads=False).aggregate([(self.column, "sum"), (self.column, "count")])
+        # Sums and non-NULL counts per key, computed by Arrow.
+        g = table.group_by(keys, use_threads=False).aggregate([(c, how) for c in self.inputs for how in ("sum", "count")])
         total = g[f"{self.column}_sum"].fill_null(pa.scalar(decimal.Decimal(0), g[f"{self.column}_sum"].type))
-        return pa.table([*[g[k] for k in keys], g[f"{self.column}_count"], total], names=[*keys, "cnt", "total"])
+        count = pc.add(g[f"{self.column}_count"], g[f"{self.rest}_count"])
+        return pa.table([*[g[k] for k in keys], count, total, g[f"{self.rest}_sum"].fill_null(0.0)], names=[*keys, "cnt", "total", "rest"])
 
     def partial_arrow_merge(self, table, keys):
-        g = table.group_by(keys, use_threads=False).aggregate([("cnt", "sum"), ("total", "sum")])
-        return pa.table([*[g[k] for k in keys], g["cnt_sum"], g["total_sum"]], names=[*keys, "cnt", "total"])
-
-    def partial(self, pdf, keys):
-        g = pdf.groupby(keys, dropna=False, sort=False)[self.column]
-        out = g.agg(cnt="count", total=_exact_sum).reset_index()
-        return out
+        g = table.group_by(keys, use_threads=False).aggregate([("cnt", "sum"), ("total", "sum"), ("rest", "sum")])
+        return pa.table([*[g[k] for k in keys], g["cnt_sum"], g["total_sum"], g["rest_sum"]], names=[*keys, "cnt", "total", "rest"])
 
     def combine(self, states, keys):
         g = states.groupby(keys, dropna=False, sort=False)
-        return g.agg(cnt=("cnt", "sum"), total=("total", _exact_sum)).reset_index()
+        return g.agg(cnt=("cnt", "sum"), total=("total", _exact_sum), rest=("rest", "sum")).reset_index()
 
     def emit(self, states, keys):
         out = states[keys].copy()
-        out["avg"] = [float(_EXACT.divide(t, c)) if c else None for t, c in zip(states["total"], states["cnt"])]
+        out["avg"] = [float(_EXACT.divide(t, c)) + r / c if c else None for t, c, r in zip(states["total"], states["cnt"], states["rest"])]
         return out
 
 

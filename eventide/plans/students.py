@@ -4,9 +4,6 @@ custom quote, comment lines and a null token, and a SQL-registered scalar functi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,29 +50,25 @@ def _quoted(c: str) -> F.Column:
     return F.concat(F.lit(CSV_QUOTE), F.coalesce(body, F.lit(CSV_NULL)), F.lit(CSV_QUOTE))
 
 
-def _with_comments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Each output file starts with a comment line and has another after its first rows.
-    yield pd.DataFrame({"value": ["# students: id, name, gender"]})
-    first = True
-    for pdf in batches:
-        if first and len(pdf):
-            mid = max(1, len(pdf) // 2)
-            pdf = pd.concat([pdf.iloc[:mid], pd.DataFrame({"value": ["# continued"]}), pdf.iloc[mid:]],
-                            ignore_index=True)
-            first = False
-        yield pdf
-
-
 def write_bar_quoted_csv(df: DataFrame, path: str) -> None:
-    """Write rows as comma-separated text, fields in bars, NULL as the token, with comments."""
-    line = F.concat_ws(",", *[_quoted(c) for c in df.columns]).alias("value")
-    df.select(line).mapInPandas(_with_comments, "value string").write.mode("overwrite").text(path)
+    """Write rows as comma-separated text, fields in bars, NULL as the token.
+
+    Each file starts with a comment line and has another after every thousand rows.
+    """
+    lines = df.select(F.concat_ws(",", *[_quoted(c) for c in df.columns]).alias("line"),
+                      F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"))
+    comment = F.when(F.col("place") == 0, "# " + ", ".join(df.columns)).when(F.col("place") % 1000 == 0, "# continued")
+    lines.select(F.explode(F.array_compact(F.array(comment, "line"))).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_bar_quoted_csv(spark: SparkSession, path: str, schema: str = STUDENT_SCHEMA) -> DataFrame:
-    """Read it back: bar quotes, ``#`` comments skipped, the token as NULL, bad fields as NULL."""
+    """Read it back: bar quotes, ``#`` comments skipped, the token as NULL, bad fields as NULL.
+
+    A quoted field may hold line feeds, so a file is read by one task. A text equal to the
+    token can't be told from NULL.
+    """
     return (spark.read.schema(schema).option("quote", CSV_QUOTE).option("comment", "#")
-            .option("nullValue", CSV_NULL).option("mode", "PERMISSIVE").csv(path))
+            .option("nullValue", CSV_NULL).option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
 
 
 def student_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,27 +13,33 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_TOKEN = "\\N"
-# Text is kept exactly: no trimming on either side, NULL as its own token.
+# Text is kept exactly: no trimming on either side, NULL as its own token. Text that starts with
+# a backslash gets one more, so that no text reads as the token.
 _OPTS = {"nullValue": NULL_TOKEN, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def encode(cols: list[str], fmt: str) -> Column:
-    """Columns packed into CSV or JSON text."""
-    s = F.struct(*[F.col(c) for c in cols])
+def encode(rows: DataFrame, cols: list[str], fmt: str) -> Column:
+    """Columns of ``rows`` packed into CSV or JSON text."""
     if fmt == "csv":
-        return F.to_csv(s, _OPTS)
+        texts = [c for c in cols if rows.schema[c].dataType == StringType()]
+        return F.to_csv(F.struct(*[
+            F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+            for c in cols]), _OPTS)
     if fmt == "json":
-        return F.to_json(s, {"ignoreNullFields": "false"})
+        return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     raise ValueError(fmt)
 
 
-def decode(text: Column, schema: str, fmt: str) -> Column:
-    """Inverse of ``encode`` for a DDL schema."""
-    if fmt == "csv":
-        return F.from_csv(text, schema, _OPTS)
-    return F.from_json(text, schema)
+def decode(records: DataFrame, schemas: dict[str, str], fmt: str) -> DataFrame:
+    """Inverse of ``encode``: the fields of the text columns named in ``schemas``, by their DDL schemas."""
+    if fmt == "json":
+        return records.select(*[F.from_json(c, ddl).alias(c) for c, ddl in schemas.items()]).select(*[f"{c}.*" for c in schemas])
+    fields = [(f"{c}.`{f.name}`", f) for c, ddl in schemas.items() for f in StructType.fromDDL(ddl)]
+    return records.select(*[F.from_csv(c, ddl, _OPTS).alias(c) for c, ddl in schemas.items()]).select(*[
+        (F.regexp_replace(path, r"^\\", "") if f.dataType == StringType() else F.col(path)).alias(f.name) for path, f in fields])
 
 
 def upsert_records(rows: DataFrame, keys: list[str], values: list[str], fmt: str = "csv",
@@ -43,10 +49,10 @@ def upsert_records(rows: DataFrame, keys: list[str], values: list[str], fmt: str
     ``deleted`` marks rows whose key is removed (value NULL); ``seq`` orders records of one
     key within a batch (later wins).
     """
-    value = encode(values, fmt)
+    value = encode(rows, values, fmt)
     if deleted is not None:
         value = F.when(~deleted, value)
-    return rows.select(encode(keys, fmt).alias("key"), value.alias("value"),
+    return rows.select(encode(rows, keys, fmt).alias("key"), value.alias("value"),
                        (seq if seq is not None else F.lit(0)).cast("long").alias("_seq"))
 
 
@@ -74,7 +80,4 @@ def read_table(spark: SparkSession, path: str, key_schema: str, value_schema: st
         log = log.where(F.col("batch_id") < before_batch)
     pos = F.struct("batch_id", "_seq") if order == "batch" else F.struct("_seq", "batch_id")
     last = log.groupBy("key").agg(F.max_by(F.col("value"), pos).alias("value"))
-    live = last.where(F.col("value").isNotNull())
-    k = decode(F.col("key"), key_schema, fmt)
-    v = decode(F.col("value"), value_schema, fmt)
-    return live.select(k.alias("k"), v.alias("v")).select("k.*", "v.*")
+    return decode(last.where(F.col("value").isNotNull()), {"key": key_schema, "value": value_schema}, fmt)
