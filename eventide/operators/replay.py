@@ -1,16 +1,26 @@
 """Replay a change log record by record: how the totals of groups and their ranking move.
 
-Nothing is applied one by one. Every record gives signed deltas (the old row out, the new one
-in), running sums of these give each group's totals as versions with a span of log positions,
-and the best groups before and after a record are those whose spans cover its position.
+The log is never replayed as a whole. Every record gives signed deltas (the old row out, the new
+one in), running sums of these give each group's totals as versions with a span of log positions,
+and the ranking is replayed in short slices of the log, all at the same time.
 
 Rows and totals from before the records can be given, so that a log may be replayed in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_left, insort
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import groupby, zip_longest
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.exact import EXACT, exact, rest
 from eventide.operators.intervals import levels_for, stab_top_n
@@ -18,6 +28,8 @@ from eventide.operators.running import running_aggregate
 from eventide.sources.changelog import once_per_lsn, row_key
 
 TOTALS = ["cnt", "nn", "amt", "wide", "rest"]
+# Versions that one slice of the log has when it is replayed.
+SLICE = 10_000
 
 
 def row_images(changes: DataFrame, key: str) -> DataFrame:
@@ -77,22 +89,84 @@ def ranking_changes(versions: DataFrame, group: str, payload: list[str], order:
     that appears gives ``+I``, one that vanishes ``-D`` with the old row, and one whose
     ``payload`` changes ``-U`` with the old and ``+U`` with the new row. Returns ``_seq``, ``_op``,
     ``group``, ``rn`` and the payload. ``versions`` is read several times: store it before.
+
+    The log is cut into slices of about ``SLICE`` versions, each replayed by itself. A slice gets
+    the versions that begin or end in it and, of those that stand all through it, the best ``n``.
     """
-    ends = versions.agg(F.coalesce(F.min("lsn"), F.lit(0)).alias("lo"), F.coalesce(F.max("lsn"), F.lit(0)).alias("hi")).first()
-    lo, span = ends["lo"], ends["hi"] - ends["lo"] + 2
-    intervals = versions.where("cnt > 0").select(
-        group, *payload, (F.col("lsn") - lo).alias("_start"), F.coalesce(F.col("next_lsn") - lo, F.lit(span)).alias("_end"))
-    touched = versions if after is None else versions.where(F.col("lsn") > after)
-    # Each touched (record, group) asks for the ranking just after and just before it.
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), (F.col("lsn") - lo - back).alias("pt")) for side, back in (("a", 0), ("b", 1))])
-    points = touched.select(group, "lsn").distinct().select(group, F.col("lsn").alias("_seq"), F.explode(sides).alias("q"))
-    points = points.select(group, "_seq", F.col("q.side").alias("_side"), F.col("q.pt").alias("_pt"))
-    top = stab_top_n(intervals, points, group=[group], start="_start", end="_end", order=order, n=n, levels=levels_for(span),
-                     payload=payload, query_id=["_seq", group, "_side"], point="_pt")
-    at = lambda side: F.max(F.when(F.col("_side") == side, F.struct(*payload)))
-    both = top.groupBy("_seq", group, "rn").agg(at("b").alias("old"), at("a").alias("new"))
+    parts = versions.count() // SLICE + 1
+    shares = [i / parts for i in range(1, parts)]
+    cuts = versions.agg(F.percentile_approx("lsn", shares, max(10_000, 20 * parts))).first()[0] if shares else []
+    find = _slice_finder(sorted(set(cuts)))
+    live = versions.where("cnt > 0").select(group, *payload, "lsn", "next_lsn", find("lsn").alias("_first"),
+                                            find(F.coalesce("next_lsn", "lsn")).alias("_ends"))
+    live = live.withColumn("_last", F.when(F.col("next_lsn").isNull(), F.lit(parts)).otherwise(F.col("_ends")))
+    never = F.lit(None).cast("long")
+    visit = lambda part, begin, end: F.struct(F.col(part).alias("_slice"), begin.alias("_begin"), end.alias("_end"))
+    begun, ended = F.col("lsn"), F.col("next_lsn")
+    visits = (F.when(F.col("_first") == F.col("_last"), F.array(visit("_first", begun, ended)))
+              .when(ended.isNull(), F.array(visit("_first", begun, never)))
+              .otherwise(F.array(visit("_first", begun, never), visit("_last", never, ended))))
+    moving = live.select(F.explode(visits).alias("v"), group, *payload).select("v.*", group, *payload)
+    points = moving.select("_slice", group).distinct().withColumn("_at", F.col("_slice"))
+    through = live.where("_last > _first + 1").withColumn("_first", F.col("_first") + 1)
+    standing = stab_top_n(through, points, group=[group], start="_first", end="_last", order=order, n=n, levels=levels_for(parts + 1),
+                          payload=payload, query_id=["_slice", group], point="_at").drop("rn")
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    rows = moving.unionByName(standing, allowMissingColumns=True).withColumn("_place", place)
+    image = T.StructType([T.StructField(p, versions.schema[p].dataType) for p in payload])
+    found = T.StructType([T.StructField("_seq", T.LongType()), T.StructField(group, versions.schema[group].dataType),
+                          T.StructField("rn", T.LongType()), T.StructField("old", image), T.StructField("new", image)])
+    both = rows.groupBy("_slice").applyInArrow(lambda part: _replay_slice(part, group, payload, n), found)
+    both = both if after is None else both.where(F.col("_seq") > after)
     row = lambda op, side: F.struct(F.lit(op).alias("_op"), F.col(side).alias("row"))
     changes = (F.when(F.col("old").isNull(), F.array(row("+I", "new"))).when(F.col("new").isNull(), F.array(row("-D", "old")))
                .when(~F.col("old").eqNullSafe(F.col("new")), F.array(row("-U", "old"), row("+U", "new"))))
-    return both.select("_seq", group, F.col("rn").cast("long").alias("rn"), F.explode(changes).alias("c")).select(
+    return both.select("_seq", group, "rn", F.explode(changes).alias("c")).select(
         "_seq", "c._op", group, "rn", *[F.col(f"c.row.{p}").alias(p) for p in payload])
+
+
+def _slice_finder(cuts: list[int]) -> Callable[..., Column]:
+    """The slice of a log position: how many ``cuts`` lie below it."""
+    @F.pandas_udf("long")
+    def find(position: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(np.array(cuts, "int64"), position))
+
+    return find
+
+
+def _replay_slice(rows: pa.Table, group: str, payload: list[str], n: int) -> pa.Table:
+    """Ranks whose row changes within one slice, with the old and the new row.
+
+    ``_place`` is a row's place in the rank order, ``_begin`` and ``_end`` are NULL where the row
+    stands before or after the slice.
+    """
+    rows = rows.sort_by("_place").combine_chunks()
+    groups = rows[group].combine_chunks().dictionary_encode("encode").indices.to_pylist()
+    ranked, steps = defaultdict(list), []
+    for i, (who, begin, end) in enumerate(zip(groups, rows["_begin"].to_pylist(), rows["_end"].to_pylist())):
+        if begin is None:
+            ranked[who].append(i)
+        else:
+            steps.append((begin, who, i, True))
+        if end is not None:
+            steps.append((end, who, i, False))
+    moved = []
+    for (seq, who), record in groupby(sorted(steps), itemgetter(0, 1)):
+        now = ranked[who]
+        before = now[:n]
+        for _, _, i, enters in record:
+            if enters:
+                insort(now, i)
+            else:
+                del now[bisect_left(now, i)]
+        moved += [(seq, rn, old, new) for rn, (old, new) in enumerate(zip_longest(before, now[:n]), 1) if old != new]
+    seqs, ranks, old, new = zip(*moved) if moved else ((), (), (), ())
+
+    def images(at: tuple) -> pa.Array:
+        found = rows.select(payload).take(pa.array(at, "int64"))
+        return pa.StructArray.from_arrays([c.combine_chunks() for c in found.columns], names=payload,
+                                          mask=pa.array([i is None for i in at], "bool"))
+
+    either = pa.array([b if a is None else a for a, b in zip(old, new)], "int64")
+    return pa.table({"_seq": pa.array(seqs, "int64"), group: rows[group].take(either), "rn": pa.array(ranks, "int64"),
+                     "old": images(old), "new": images(new)})

@@ -1,9 +1,11 @@
 """Rankings that follow a change log as a stream equal a plain replay, record by record."""
 
 import datetime as dt
+import random
 
 import pytest
 
+from eventide.operators import replay
 from eventide.plans import feeds, orders, scores
 
 SCHEMA = ("lsn long, op string, op_ts timestamp, before struct<id:long,name:string,gender:string,score:double>, "
@@ -61,14 +63,9 @@ def follow(spark, tmp_path, batches, start):
     return target
 
 
-@pytest.mark.parametrize("cuts", [[0, 20], [0, 5, 9, 20]])
-def test_top_two_changes(spark, tmp_path, cuts):
-    # Each batch after the first brings a copy of the record before it.
-    batches = [LOG[max(a - 1, 0):b] for a, b in zip(cuts, cuts[1:])]
-    target = follow(spark, tmp_path, batches, scores.start_top_two_changes)
-    found = {(r["_seq"], r["_op"], r["gender"], r["rn"]): (r["name"], r["score_amt"]) for r in scores.read_top_two_changes(spark, target).collect()}
+def top_two_changes(log):
     want, old = {}, {}
-    for lsn, _, rows in tables_after_each(LOG):
+    for lsn, _, rows in tables_after_each(log):
         new = top_two(rows)
         for key in old.keys() | new.keys():
             if key not in old:
@@ -78,7 +75,56 @@ def test_top_two_changes(spark, tmp_path, cuts):
             elif old[key] != new[key]:
                 want[lsn, "-U", *key], want[lsn, "+U", *key] = old[key], new[key]
         old = new
-    assert found == want
+    return want
+
+
+def by_key(changes):
+    return {(r["_seq"], r["_op"], r["gender"], r["rn"]): (r["name"], r["score_amt"]) for r in changes.collect()}
+
+
+@pytest.mark.parametrize("cuts", [[0, 20], [0, 5, 9, 20]])
+def test_top_two_changes(spark, tmp_path, cuts):
+    # Each batch after the first brings a copy of the record before it.
+    batches = [LOG[max(a - 1, 0):b] for a, b in zip(cuts, cuts[1:])]
+    target = follow(spark, tmp_path, batches, scores.start_top_two_changes)
+    assert by_key(scores.read_top_two_changes(spark, target)) == top_two_changes(LOG)
+
+
+def made_up_log(records):
+    """Random changes of 40 rows with 25 names; most names stand unchanged for long."""
+    rnd, rows, log = random.Random(5), {}, []
+    for lsn in range(1, records + 1):
+        key = rnd.randint(1, 40)
+        if key in rows and rnd.random() < 0.3:
+            log.append(change(3 * lsn, "d", before=rows.pop(key)))
+            continue
+        new = (key, f"n{rnd.randint(1, 25)}", rnd.choice(["f", "m", None]), rnd.choice([None, 1.0, 2.0, 5.5, 9.0]))
+        log.append(change(3 * lsn, "u" if key in rows else "c", rows.get(key), new))
+        rows[key] = new
+    return log
+
+
+@pytest.fixture
+def asked(monkeypatch):
+    """Replay in slices of 20 versions; lists how many rankings were looked up from all versions."""
+    counts, look_up = [], replay.stab_top_n
+    monkeypatch.setattr(replay, "SLICE", 20, raising=False)
+    monkeypatch.setattr(replay, "stab_top_n", lambda versions, points, **kw: (counts.append(points.count()), look_up(versions, points, **kw))[1])
+    return counts
+
+
+def test_rankings_are_looked_up_per_slice_not_per_record(spark, tables, asked):
+    log = made_up_log(300)
+    found = scores.score_top2_changelog(spark, tables(score_changes=spark.createDataFrame(log, SCHEMA)))
+    assert by_key(found) == top_two_changes(log)
+    assert 0 < asked[0] < len(log) / 3
+
+
+def test_stream_looks_up_rankings_per_slice(spark, tmp_path, asked):
+    log = made_up_log(300)
+    target = follow(spark, tmp_path, [log[:150], log[140:]], scores.start_top_two_changes)
+    assert by_key(scores.read_top_two_changes(spark, target)) == top_two_changes(log)
+    assert len(asked) == 2 and 0 < sum(asked) < len(log) / 3
 
 
 def test_record_history(spark, tmp_path):
