@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from eventide.operators import copies
 from eventide.operators.intervals import levels_for, stab_top_n
 from eventide.operators.running import in_order, running_aggregate
 
@@ -85,3 +86,11 @@ def test_stab_top_n_equals_brute_force(spark):
         cover.sort(key=lambda x: (x[4] is None, -(x[4] or 0), x[1], x[2]))
         want = [(i + 1, x[1], x[4], x[2]) for i, x in enumerate(cover[:2])]
         assert sorted(got.get(q, [])) == want, (q, g, p)
+
+
+def test_drop_copies_makes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(copies, "TASK_ROWS", 50)
+    rows = spark.range(1_000).selectExpr("id % 900 AS k", "CAST(NULL AS STRING) AS v")
+    once = copies.drop_copies(rows, ["k"])
+    assert once.rdd.getNumPartitions() == 21
+    assert sorted(r.k for r in once.collect()) == list(range(900))

@@ -56,3 +56,11 @@ def test_band_join_uses_time_bucket_key(spark):
     from eventide.plans import feeds
     plan = _plan(feeds.feed_interval_join(spark, data_dir("sf0.001")))
     assert re.search(r"Join \[l_f0#\d+, _lb#\d+L?\], \[r_f0#\d+, _rb#\d+L?\], Inner", plan), plan
+
+
+def test_rows_are_dealt_out_before_copies_are_dropped(spark):
+    from eventide.plans import pages, scores
+    for job, table in ((pages.page_event_topic_decode, "page_events"), (scores.score_cdc_changelog, "score_changes")):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        # Children follow their parents: nothing below the shuffle collects rows.
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):].split("FileScan")[0], table
