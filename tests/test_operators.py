@@ -94,3 +94,15 @@ def test_drop_copies_makes_more_tasks_for_more_rows(spark, monkeypatch):
     once = copies.drop_copies(rows, ["k"])
     assert once.rdd.getNumPartitions() == 21
     assert sorted(r.k for r in once.collect()) == list(range(900))
+
+
+def test_drop_copies_keeps_tasks_small_with_many_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(copies, "TASK_ROWS", 50)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        once = copies.drop_copies(spark.range(1_000).selectExpr("id % 900 AS k"), ["k"])
+        assert once.rdd.getNumPartitions() == 21
+        assert once.count() == 900
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
