op7_secret_scan: search each text fewer times

Symptom: Scanning documents for secrets took 656 CPU seconds per GB, nearly all of it in one stage that only reads and projects.
Evidence: The text with known secrets blanked out was an inlined expression, worked out again for each of the four times the search for random strings reads it, with three pattern searches each time, although few texts hold a known secret.
Fix: The blanked text is a column of its own, made once and only for texts that need it; matches without a group are extracted once; two patterns pass over places where no match can start.
Effect: at 0.6 GB of input CPU 1026 -> 371 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 76 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7073 -> 1856 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 156 -> 38 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 287 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import beside, drawn, let, packed, stored, thinned
 from eventide.session import read_table
 
-# Known forms: kind, pattern, the group whose length counts, and its least length.
+# Known forms: kind, pattern, the group whose length counts, and its least length. The first
+# starts with a look at one character, which passes over most places faster than five words do.
 FORMS = [
-    ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", r"""(?=[PSTApsta])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-# Runs that the models score, and the least length of a random string in them.
+# Runs that the models score, and the least length of a random string in them. A run is only
+# looked for where one can start, not again at each character of a shorter word.
 LEAST = 16
-RUN = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
+RUN = rf"(?<![\w+/=-])[\w+/=-]{{{LEAST},}}"
 # Documents whose words are the labelled sample of ordinary identifiers, at most.
 SAMPLE = 2_000
 # A secret must score above this share of the ordinary identifiers by the margin. The rest
@@ -74,7 +76,8 @@ BACKOFF = 20
 def hits(text: Column, pattern: str, group: int) -> Column:
     """The leftmost non-overlapping matches with the text before each; the last has no ``hit``."""
     find = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
-    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), find(0).alias("hit"), find(group).alias("value"))
+    zipped = lambda hit, value: F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hit.alias("hit"), value.alias("value"))
+    return zipped(find(0), find(group)) if group else let(find(0), lambda hit: zipped(hit, hit))
 
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -246,8 +249,11 @@ def find_secrets(docs: DataFrame, ratios: Column, threshold: float, text: str =
     kinds = [spans(matches(body, pattern, group, least), rank, kind)
              for rank, (kind, pattern, group, least) in enumerate(FORMS)]
     found = packed(docs, body.alias("body"), F.array_sort(F.concat(*kinds)).alias("known"))
-    rest = blanked(F.col("body"))
-    return found.select("row", "known", spans(random_spans(rest, ratios, threshold), len(FORMS), "random").alias("random"))
+    # Few texts hold a known form, and only these need blanking. As a column of its own, the rest
+    # is made once, though the search for runs reads it several times.
+    plain = (F.size("known") == 0) & ~F.contains("body", F.lit(BLANK))
+    rest = found.select("row", "known", F.when(plain, F.col("body")).otherwise(blanked(F.col("body"))).alias("rest"))
+    return rest.select("row", "known", spans(random_spans(F.col("rest"), ratios, threshold), len(FORMS), "random").alias("random"))
 
 
 def joined(spans: Column) -> Column:
