@@ -163,35 +163,43 @@ def _distinct_visitor_counts(rows: DataFrame, group: list[str], count_name: str,
     return per_guid.groupBy(*group).agg(F.sum("_n").alias(count_name), F.count("guid").alias(visitor_name))
 
 
+# Minutes of a visitor's events that one task looks at together.
+SPAN = 180
+
+
 def event_type_counts_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct visitors per event id in ten-minute windows sliding every minute.
 
     An event in minute m lies in the windows that start in minutes m - 9 to m. Instead of a copy
     per window, it adds to the counts where these begin and takes away where they end; a
-    visitor adds only the windows that the same visitor's previous minute doesn't cover. The
-    changes are summed per event id and minute before the shuffle, and their running sum is
-    the count.
+    visitor does so only once for events less than ten minutes apart. The events are summed per
+    event id and minute before the shuffle, and the running sum of the changes is the count.
     """
     d = page_events(_envelope(spark, data_dir), require_time=True)
     minute = (F.unix_seconds("step") / 60).cast("long")
-    steps = (add_tumble(d, "rt", micros(1, "min"), "step", "_se")
-             .groupBy("event_id", "guid", minute.alias("m")).agg(F.count(F.lit(1)).alias("n")))
-    before = F.lag("m").over(Window.partitionBy("event_id", "guid").orderBy("m"))
-    steps = steps.withColumns({"fresh": F.greatest(F.col("m") - 9, before + 1),
-                               "v": F.when(F.col("guid").isNotNull(), 1).otherwise(0)})
-    none = F.lit(0).cast("long")
+    events = add_tumble(d, "rt", micros(1, "min"), "step", "_se").select("event_id", "guid", minute.alias("m"))
+    # Only events at most nine minutes away matter to an event. So a visitor's events are dealt out
+    # by span, and those near its border go to both sides; a busy visitor has many spans.
+    span = lambda m: F.floor(m / SPAN)
+    near = F.explode(F.array_distinct(F.array(span(F.col("m") - 9), span(F.col("m") + 9))))
+    in_span = Window.partitionBy("event_id", "guid", "span").orderBy("m")
+    alone = lambda other: F.col("guid").isNotNull() & F.coalesce(F.abs(F.col("m") - other) > 9, F.lit(True))
+    events = events.withColumn("span", near).withColumns({
+        "comes": alone(F.lag("m").over(in_span)), "goes": alone(F.lead("m").over(in_span))})
+    minutes = events.where(F.col("span") == span(F.col("m"))).groupBy("event_id", "m").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("comes").alias("come"), F.count_if("goes").alias("go"))
+    # Sent to the running sums before a minute's two changes become rows.
+    minutes = minutes.repartition("event_id")
     change = F.explode(F.array(
-        F.struct((F.col("m") - 9).alias("at"), F.col("n").alias("events"), F.lit(0).alias("visitors")),
-        F.struct(F.col("fresh").alias("at"), none.alias("events"), F.col("v").alias("visitors")),
-        F.struct((F.col("m") + 1).alias("at"), (-F.col("n")).alias("events"), (-F.col("v")).alias("visitors"))))
-    changes = steps.select("event_id", change.alias("c")).groupBy("event_id", "c.at").agg(
-        F.sum("c.events").alias("events"), F.sum("c.visitors").alias("visitors"))
-    # One row per event id and minute at most.
+        F.struct((F.col("m") - 9).alias("at"), F.col("n").alias("events"), F.col("come").alias("visitors")),
+        F.struct((F.col("m") + 1).alias("at"), (-F.col("n")).alias("events"), (-F.col("go")).alias("visitors"))))
+    changes = minutes.select("event_id", change.alias("c")).select("event_id", "c.*")
+    # Two rows per event id and minute at most. They have the same sums, and the last one lasts until the next minute.
     in_time = Window.partitionBy("event_id").orderBy("at")
     counts = changes.select("event_id", "at", F.lead("at").over(in_time).alias("until"),
                             F.sum("events").over(in_time).alias("cnt"), F.sum("visitors").over(in_time).alias("visitors"))
     each = F.explode(F.sequence(F.col("at"), F.col("until") - 1))
-    windows = counts.where("cnt > 0").withColumn("at", each).withColumn("window_start", F.timestamp_seconds(F.col("at") * 60))
+    windows = counts.where("cnt > 0 AND until > at").withColumn("at", each).withColumn("window_start", F.timestamp_seconds(F.col("at") * 60))
     return windows.select("window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
                           "event_id", "cnt", "visitors")
 

@@ -64,3 +64,9 @@ def test_rows_are_dealt_out_before_copies_are_dropped(spark):
         plan = _plan(job(spark, data_dir("sf0.001")))
         # Children follow their parents: nothing below the shuffle collects rows.
         assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):].split("FileScan")[0], table
+
+
+def test_sliding_counts_deal_visitors_out_once(spark):
+    from eventide.plans import pages
+    plan = _plan(pages.event_type_counts_hop(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning\(event_id#\d+, guid#", plan)) == 1

@@ -2,6 +2,9 @@
 processing-time tag, sized output files."""
 
 import datetime as dt
+import json
+import random
+from collections import defaultdict
 
 import pytest
 
@@ -62,3 +65,22 @@ def test_rolled_files_hold_every_good_line(spark):
 def test_upper_function_is_callable_from_sql(spark):
     students.register_name_upper(spark)
     assert spark.sql("SELECT name_upper('straße') AS u").first().u == "STRASSE"
+
+
+def test_sliding_counts_equal_brute_force_around_span_borders(spark, tables):
+    """Made-up events, many at one minute or just ten minutes apart, some without visitor or event id."""
+    r = random.Random(3)
+    minutes = [k * pages.SPAN + d for k in (-1, 0, 1, 2) for d in (-19, -10, -9, -1, 0, 1, 9, 10, 11)]
+    events = [(r.choice([None, 1, 2, 3]), r.choice([None, "a", "b"]), r.choice(minutes)) for _ in range(150)]
+    value = lambda guid, event, m: json.dumps({"guid": guid, "eventId": event, "eventTime": m * 60_000 + r.randrange(60_000)}).encode()
+    records = [("t", 0, i, dt.datetime(2024, 1, 1), None, value(*e), None) for i, e in enumerate(events)]
+    data = tables(page_events=spark.createDataFrame(
+        records + records[:20], "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
+        "headers array<struct<key:string,value:binary>>"))
+    windows = defaultdict(list)
+    for guid, event, m in events:
+        for start in range(m - 9, m + 1):
+            windows[start, event].append(guid)
+    found = pages.event_type_counts_hop(spark, data).selectExpr("unix_seconds(window_start) div 60 AS m", "event_id", "cnt", "visitors").collect()
+    assert len(found) == len(windows)
+    assert {(x.m, x.event_id): (x.cnt, x.visitors) for x in found} == {k: (len(v), len({*v} - {None})) for k, v in windows.items()}
