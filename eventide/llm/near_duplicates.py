@@ -282,10 +282,14 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text
     asked = stored(members.select("number").distinct(), "asked")
     sets = stored(rows.join(sized(asked), "number", "left_semi").select(
         "number", "size", "bits", F.arrow_udf(hashed, "array<bigint>")(F.col(f"row.`{text}`")).alias("grams")), "grams")
-    links = stored(linked(sets, stored(allowed(sets, pairs, percent), "allowed"), percent), "links").union(twins)
+    compared = stored(allowed(sets, pairs, percent), "allowed")
+    links = stored(linked(sets, compared, percent), "links").union(twins)
     joined = components(links)
     for candidates in (suggested, possible):
-        more = stored(linked(sets, stored(candidates(apart(members, joined, sets), percent), "pairs"), percent), "links")
+        # A pair that was compared and is still apart is not similar. Its sets don't travel again.
+        fresh = stored(candidates(apart(members, joined, sets), percent).join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(fresh)
+        more = stored(linked(sets, fresh, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             joined = components(links)

@@ -131,3 +131,18 @@ def test_unrelated_short_sets_share_no_tile():
     r, edges = random.Random(8), near_duplicates.band_edges(80)
     seen = [near_duplicates.tiles(near_duplicates.ngram_set(" ".join(str(r.random()) for _ in range(12)), 5), 80, edges) for _ in range(5000)]
     assert np.unique(np.concatenate(seen), return_counts=True)[1].max() == 1
+
+
+def test_sets_of_a_pair_are_compared_once(spark, monkeypatch):
+    """Made-up long texts that share most words but are not similar enough, though their bitmaps allow it."""
+    r = random.Random(6)
+    word = lambda: f"w{r.randrange(10**9)}"
+    base = [word() for _ in range(6_000)]
+    texts = [" ".join(base[:4_800] + [word() for _ in range(1_200)]) for _ in range(4)] + [" ".join(base), " ".join(base[:-9])]
+    asked, linked = [], near_duplicates.linked
+    monkeypatch.setattr(near_duplicates, "linked", lambda rows, pairs, percent: asked.append([tuple(x) for x in pairs.collect()]) or linked(rows, pairs, percent))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    kept = near_duplicates.drop_near_duplicates(docs, width=3, percent=80)
+    assert sorted(x.doc_id for x in kept.collect()) == [0, 1, 2, 3, 4]
+    pairs = [p for some in asked for p in some]
+    assert len(asked) == 3 and len(pairs) > 1 and len(pairs) == len(set(pairs))
